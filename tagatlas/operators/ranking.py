@@ -28,6 +28,17 @@ def top_k_per_group(df: DataFrame, k: int, group: Sequence[str] | str = "country
               .withColumn(rank, F.col(rank).cast("int")))
 
 
+def rank_rows(df: DataFrame, group: Sequence[str] | str = "country", by: str = "cnt",
+              tiebreak: str = "tag", rank: str = "rnk") -> DataFrame:
+    """Number every row of each group 1.. by ``by`` descending, ties by ``tiebreak``.
+
+    For small groups only, such as an already limited report.
+    """
+    group = [group] if isinstance(group, str) else list(group)
+    w = Window.partitionBy(*group).orderBy(F.col(by).desc(), F.col(tiebreak).asc())
+    return df.withColumn(rank, F.row_number().over(w).cast("int"))
+
+
 def sort_by_key(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Order rows by a simple or composite key; strings compare as UTF-8 bytes."""
     return df.orderBy(*keys)
@@ -60,3 +71,17 @@ def with_position(df: DataFrame, order: Sequence[str | Column], name: str = "pos
                    .join(F.broadcast(offsets), "_part")
                    .withColumn(name, (F.col("_offset") + ordinal + 1).cast("bigint"))
                    .drop("_part", "_offset", "_row_tag"))
+
+
+def with_group_position(df: DataFrame, group: str, order: Sequence[str | Column],
+                        name: str = "pos") -> DataFrame:
+    """1-based position of each row within its ``group`` in the order ``order``.
+
+    Built on ``with_position`` over ``(group, *order)``, so a large group is
+    spread over many tasks instead of being sorted in one.
+    """
+    pos = with_position(df, [F.col(group), *order], "_gpos")
+    first = pos.groupBy(group).agg(F.min("_gpos").alias("_first"))
+    return (pos.join(first, group)
+               .withColumn(name, (F.col("_gpos") - F.col("_first") + 1).cast("bigint"))
+               .drop("_gpos", "_first"))

@@ -51,3 +51,29 @@ def top_k_sql(source: str, k: int, group: str = "country", item: str = "tag",
     return (f"SELECT {cols}, CAST(rnk AS INTEGER) AS rnk FROM ("
             f"SELECT *, row_number() OVER (PARTITION BY {group} ORDER BY cnt DESC, {item}) AS rnk "
             f"FROM {source}) WHERE rnk <= {k}")
+
+
+def strip_sql(expr: str) -> str:
+    """Drop surrounding white space of the record format."""
+    return f"regexp_replace({expr}, '^{WS}+|{WS}+$', '', 'g')"
+
+
+DECIMAL_RE = "^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)$"
+
+
+def decimal_sql(expr: str) -> str:
+    """Decimal text (NaN and Infinity allowed) to DOUBLE, else NULL."""
+    s = strip_sql(expr)
+    return f"CASE WHEN regexp_matches({s}, '{DECIMAL_RE}') THEN TRY_CAST({s} AS DOUBLE) END"
+
+
+def integer_sql(expr: str, type_name: str = "BIGINT") -> str:
+    """Optionally signed digits to an integer, else NULL."""
+    s = strip_sql(expr)
+    return f"CASE WHEN regexp_matches({s}, '^[+-]?[0-9]+$') THEN TRY_CAST({s} AS {type_name}) END"
+
+
+# Raw lines cut at tabs with trailing empty fields dropped.
+LINE_FIELDS_CTE = ("fielded AS (SELECT *, CASE WHEN line <> '' AND rtrim(line, chr(9)) = '' "
+                   "THEN []::VARCHAR[] ELSE string_split(rtrim(line, chr(9)), chr(9)) END AS x "
+                   "FROM photo_lines)")

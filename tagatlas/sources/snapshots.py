@@ -1,0 +1,87 @@
+"""Tables updated in place, as numbered snapshots plus a commit log.
+
+Plain Parquet folders cannot be changed atomically, so an updatable table is
+kept as a folder of full snapshots and a ``_commits`` log.  A merge writes the
+next snapshot to a new folder and only then appends one commit row naming
+it; readers take the newest committed snapshot.  A merge that fails part way
+leaves no commit, so the table stays as it was.  Each commit records the
+batch it merged, which lets callers skip a batch that was merged already.
+Snapshots are never deleted here; old ones can be removed by retention jobs.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+_COMMIT_SCHEMA = "version long, batch_id string, snapshot string"
+
+
+class SnapshotTable:
+    """A table at ``path`` with the given schema, updated by whole snapshots."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
+                 partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    @property
+    def _log(self) -> str:
+        return f"{self.path}/_commits"
+
+    def commits(self) -> list:
+        """Commit rows, oldest first (one small row per merge)."""
+        try:
+            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+            return sorted(log.collect(), key=lambda r: r["version"])
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return []
+            raise
+
+    def merged_batches(self) -> set[str]:
+        return {r["batch_id"] for r in self.commits()}
+
+    def current(self) -> DataFrame:
+        """The newest committed snapshot, or an empty table before the first commit."""
+        commits = self.commits()
+        if not commits:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
+
+    def commit(self, df: DataFrame, batch_id: str) -> int:
+        """Write ``df`` as the next snapshot and record it; returns its version."""
+        commits = self.commits()
+        version = commits[-1]["version"] + 1 if commits else 1
+        snapshot = f"{self.path}/v{version:06d}-{uuid.uuid4().hex}"
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(snapshot)
+        row = self.spark.createDataFrame([(version, batch_id, snapshot)], _COMMIT_SCHEMA)
+        row.coalesce(1).write.mode("append").json(self._log)
+        return version
+
+
+def merge_batch(table: SnapshotTable, batch: DataFrame, batch_id: str, combine) -> int | None:
+    """Merge ``batch`` into ``table`` with ``combine(current, batch)``.
+
+    A batch id already committed is skipped (returns None), so replaying a
+    batch changes nothing.
+    """
+    if batch_id in table.merged_batches():
+        return None
+    return table.commit(combine(table.current(), batch), batch_id)
+
+
+def batch_fingerprint(df: DataFrame) -> str:
+    """An id for a batch from its content: row count and an order-free hash sum."""
+    row = df.select(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{row['n']}-{row['h']}"
