@@ -18,6 +18,7 @@ from tagatlas.plans.photo_queries import located_tag_counts
 from tagatlas.plans.reference_sql import LOCATED_TAGS_CTE, top_k_sql
 from tagatlas.sources.count_tables import COUNTS_SCHEMA, load_counts, save_counts
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch
+from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.text_files import read_lines, read_shards, write_kv_text, write_sharded
 
@@ -65,17 +66,20 @@ def counts_round_trip(counts: DataFrame, path: str, mode: str = "errorifexists")
     return load_counts(counts.sparkSession, path)
 
 
-def counts_checkpoint(spark: SparkSession, tables_dir: str, path: str,
+def counts_checkpoint(spark: SparkSession, tables_dir: str, path: str | None = None,
                       mode: str = "errorifexists") -> DataFrame:
     """``tag_count_parts`` counts saved at ``path`` and read back unchanged."""
+    path = path or fresh_path(spark, "counts")
     return counts_round_trip(_parts(spark, tables_dir).select("country", "tag", "cnt"), path, mode)
 
 
 COUNTS_CHECKPOINT_SQL = "SELECT country, tag, cnt FROM tag_count_parts"
 
 
-def kv_text_sink(spark: SparkSession, tables_dir: str, path: str, mode: str = "errorifexists") -> DataFrame:
+def kv_text_sink(spark: SparkSession, tables_dir: str, path: str | None = None,
+                 mode: str = "errorifexists") -> DataFrame:
     """Write ``country<TAB>tag, cnt`` per row of ``tag_count_parts``; return the lines read back."""
+    path = path or fresh_path(spark, "kv-text")
     write_kv_text(_parts(spark, tables_dir), path, "country", ["tag", "cnt"], mode)
     return read_lines(spark, path)
 
@@ -93,13 +97,14 @@ def parse_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
         F.regexp_extract(line, LINE_PATTERN, 3).cast("bigint").alias("cnt"))
 
 
-def sharded_sorted_sink(spark: SparkSession, tables_dir: str, path: str, shards: int = SINK_SHARDS,
-                        mode: str = "errorifexists") -> DataFrame:
+def sharded_sorted_sink(spark: SparkSession, tables_dir: str, path: str | None = None,
+                        shards: int = SINK_SHARDS, mode: str = "errorifexists") -> DataFrame:
     """Write ``tag_count_parts`` as at most ``shards`` files keyed by country.
 
     Each file is ordered by country, then count descending, then tag.  The
     result lists every written line with its shard and 1-based line number.
     """
+    path = path or fresh_path(spark, "sharded")
     write_sharded(_parts(spark, tables_dir), path, "country", ["tag", "cnt"], shards,
                   order_by=[F.col("cnt").desc(), F.col("tag")], mode=mode)
     lines = parse_count_lines(read_shards(spark, path))
@@ -132,13 +137,13 @@ def upsert_tag_counts(table: SnapshotTable, batch_counts: DataFrame, batch_id: s
     return table.current()
 
 
-def tag_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+def tag_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Saved totals from ``tag_count_parts``, then the located photo records added in.
 
     Both steps commit a new snapshot of the table at ``table_path``; running
     the query again over the same table changes nothing.
     """
-    table = SnapshotTable(spark, table_path, COUNTS_SCHEMA)
+    table = SnapshotTable(spark, table_path or fresh_path(spark, "tag-totals"), COUNTS_SCHEMA)
     merge_batch(table, merge(_parts(spark, tables_dir)), f"saved:{tables_dir}", lambda cur, b: b)
     batch = located_tag_counts(read_table(spark, tables_dir, "photos"),
                                read_table(spark, tables_dir, "country_boxes"))

@@ -23,6 +23,7 @@ from tagatlas.sources.photo_records import (
 from tagatlas.functions.parsing import parse_decimal, parse_integer
 from tagatlas.functions.splitting import split_fields
 from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
+from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.photo_records import PHOTO_FIELDS
 from tagatlas.plans.reference_sql import (
@@ -92,9 +93,11 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     return located.current()
 
 
-def locate_photo_lines(spark: SparkSession, tables_dir: str, located_path: str,
-                       quarantine_path: str) -> DataFrame:
+def locate_photo_lines(spark: SparkSession, tables_dir: str, located_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
     """``photo_lines`` loaded into located and quarantine tables; returns the located one."""
+    located_path = located_path or fresh_path(spark, "located")
+    quarantine_path = quarantine_path or fresh_path(spark, "quarantine")
     return load_photo_lines(_lines(spark, tables_dir), _regions(spark, tables_dir),
                             located_path, quarantine_path).select(*LOCATED_COLUMNS)
 
@@ -134,9 +137,9 @@ def upsert_photo_batch(table: SnapshotTable, lines: DataFrame, batch_id: str | N
     return table.current()
 
 
-def photo_table_upsert(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+def photo_table_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """``photo_lines`` merged into the photo table at ``table_path``; returns it."""
-    table = SnapshotTable(spark, table_path, PHOTO_TABLE_SCHEMA)
+    table = SnapshotTable(spark, table_path or fresh_path(spark, "photo-table"), PHOTO_TABLE_SCHEMA)
     return upsert_photo_batch(table, _lines(spark, tables_dir))
 
 
@@ -250,8 +253,10 @@ def top_tags_job(spark: SparkSession, input_path: str, regions: DataFrame, outpu
     return top_tags_report(read_lines(spark, input_path), regions, output_path, k)
 
 
-def top_tags_from_lines(spark: SparkSession, tables_dir: str, output_path: str, k: int = DEFAULT_K) -> DataFrame:
+def top_tags_from_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None,
+                        k: int = DEFAULT_K) -> DataFrame:
     """The one-pass top-tags job over every line of ``photo_lines``."""
+    output_path = output_path or fresh_path(spark, "top-tags")
     return top_tags_report(_lines(spark, tables_dir), _regions(spark, tables_dir), output_path, k)
 
 
@@ -277,8 +282,10 @@ def top_tags_staged_job(spark: SparkSession, input_path: str, regions: DataFrame
     return staged_top_tags_report(read_lines(spark, input_path), regions, counts_path, output_path, k)
 
 
-def top_tags_staged_from_lines(spark: SparkSession, tables_dir: str, counts_path: str,
-                               output_path: str, k: int = DEFAULT_K) -> DataFrame:
+def top_tags_staged_from_lines(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
+                               output_path: str | None = None, k: int = DEFAULT_K) -> DataFrame:
     """The two-stage top-tags job over every line of ``photo_lines``."""
+    counts_path = counts_path or fresh_path(spark, "tag-counts")
+    output_path = output_path or fresh_path(spark, "top-tags")
     return staged_top_tags_report(_lines(spark, tables_dir), _regions(spark, tables_dir),
                                   counts_path, output_path, k)

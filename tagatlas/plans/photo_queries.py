@@ -351,3 +351,33 @@ FROM (SELECT photo_id, count(*) AS copies FROM photos GROUP BY photo_id HAVING c
 JOIN (SELECT photo_id, count(*) AS variants, count(DISTINCT user_tags) AS tag_variants
       FROM variants GROUP BY photo_id) v USING (photo_id)
 """
+
+# ---------------------------------------------------------------- staged ranking
+
+def rank_saved_counts(spark: SparkSession, counts_path: str, k: int = DEFAULT_K) -> DataFrame:
+    """Top ``k`` tags per country from a saved counts table alone."""
+    from tagatlas.sources.count_tables import load_counts
+    return top_k_per_group(load_counts(spark, counts_path), k).select("country", "tag", "cnt", "rnk")
+
+
+def staged_top_tags(photos: DataFrame, regions: DataFrame, counts_path: str, k: int = DEFAULT_K,
+                    mode: str = "errorifexists") -> DataFrame:
+    """Save every located (country, tag) count at ``counts_path``, then rank from it.
+
+    Later runs call ``rank_saved_counts`` for any other ``k`` without
+    reading photo records again.
+    """
+    from tagatlas.sources.count_tables import save_counts
+    save_counts(located_tag_counts(photos, regions), counts_path, mode)
+    return rank_saved_counts(photos.sparkSession, counts_path, k)
+
+
+def top_tags_staged(spark: SparkSession, tables_dir: str, counts_path: str | None = None,
+                    k: int = DEFAULT_K) -> DataFrame:
+    """Top ``k`` tags per country by way of a saved (country, tag, cnt) table."""
+    from tagatlas.session import fresh_path
+    return staged_top_tags(_photos(spark, tables_dir), _regions(spark, tables_dir),
+                           counts_path or fresh_path(spark, "tag-counts"), k)
+
+
+TOP_TAGS_STAGED_SQL = TOP_TAGS_BY_COUNTRY_SQL

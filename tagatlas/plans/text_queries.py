@@ -15,6 +15,7 @@ from tagatlas.operators.counting import word_count as count_words
 from tagatlas.operators.ranking import with_group_position
 from tagatlas.operators.tokens import tokenize_words as tokenize
 from tagatlas.plans.reference_sql import split_words_sql
+from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.text_files import read_lines, read_shards, write_kv_text, write_sharded
 
@@ -124,8 +125,9 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
                         F.regexp_extract("line", m, 2).cast("bigint").alias("cnt"))
 
 
-def word_count_report(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+def word_count_report(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """Word counts of the ``text_lines`` table written as a text report, then read back."""
+    output_path = output_path or fresh_path(spark, "word-counts")
     write_word_counts(_lines(spark, tables_dir), output_path)
     return read_word_counts(spark, output_path)
 
@@ -146,7 +148,9 @@ def read_sharded_word_counts(spark: SparkSession, path: str) -> DataFrame:
     return with_group_position(rows, "shard", ["word"], "pos").select("shard", "pos", "word", "cnt")
 
 
-def word_count_sharded_report(spark: SparkSession, tables_dir: str, output_path: str) -> DataFrame:
+def word_count_sharded_report(spark: SparkSession, tables_dir: str,
+                              output_path: str | None = None) -> DataFrame:
     """Sharded word counts of ``text_lines`` written, then read back line by line."""
+    output_path = output_path or fresh_path(spark, "word-shards")
     write_sharded_word_counts(_lines(spark, tables_dir), output_path)
     return read_sharded_word_counts(spark, output_path)
