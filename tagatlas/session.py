@@ -48,3 +48,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for this run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions used in ``mapInPandas`` and similar calls are then carried in
+    the task itself, so executors need not have this package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -69,6 +69,21 @@ class SnapshotTable:
         return version
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str, recursive: bool = False) -> DataFrame:
+    """Parquet at ``path`` with ``schema``, or an empty table when nothing is there yet."""
+    try:
+        reader = spark.read.schema(schema)
+        if recursive:
+            reader = reader.option("recursiveFileLookup", True)
+        df = reader.parquet(path)
+        df.schema  # resolves the path now, so a missing folder is reported here
+        return df
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def merge_batch(table: SnapshotTable, batch: DataFrame, batch_id: str, combine) -> int | None:
     """Merge ``batch`` into ``table`` with ``combine(current, batch)``.
 
