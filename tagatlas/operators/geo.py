@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.functions.evaluation import with_evaluated_once
 from tagatlas.sources.regions import BOX_COLUMNS
 
 GRID_DEG = 10.0            # grid cell edge in degrees
@@ -105,7 +106,7 @@ def reverse_geocode(df: DataFrame, regions: DataFrame, lat: str = "latitude",
     winner's distance under that name.
     """
     best = F.array_min(F.col("_cands"))
-    out = with_candidates(df, regions, lat, lon, cell_deg).withColumn("_best", best)
+    out = with_evaluated_once(with_candidates(df, regions, lat, lon, cell_deg), best, "_best")
     cols = [F.col("_best.country").alias("country"), F.col("_best.country_id").alias("country_id")]
     if distance:
         cols.append(F.col("_best.distance").alias(distance))

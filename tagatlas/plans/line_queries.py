@@ -18,10 +18,10 @@ from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.count_queries import parse_count_lines
 from tagatlas.sources.count_tables import load_counts, save_counts
 from tagatlas.sources.photo_records import (
-    field, parse_photo_lines, quarantine, rejection_reason, require_all_readable, usable_geotags,
+    field, parse_photo_lines, quarantine, require_all_readable, usable_geotags, with_fields,
 )
 from tagatlas.functions.parsing import parse_decimal, parse_integer
-from tagatlas.functions.splitting import split_fields
+from tagatlas.functions.evaluation import spread
 from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
 from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
@@ -44,7 +44,7 @@ PHOTO_TABLE_SCHEMA = ("photo_id bigint, user_id string, user_tags string, longit
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "photo_lines")
+    return spread(read_table(spark, tables_dir, "photo_lines"))
 
 
 def _regions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +87,9 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     batch_id = batch_fingerprint(lines.select("line_id", "line"))
     located = SnapshotTable(spark, located_path, LOCATED_SCHEMA, partition_by=("country",))
     rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA)
-    bad = lines.select("line_id", "source_file", rejection_reason(F.col("line")).alias("reason"), "line")
-    merge_batch(rejected, bad.where(F.col("reason").isNotNull()), batch_id, _replace_lines)
+    bad = quarantine(lines, "line", keep=("line_id", "source_file", "line")).select(
+        "line_id", "source_file", "reason", "line")
+    merge_batch(rejected, bad, batch_id, _replace_lines)
     merge_batch(located, readable_located(lines, regions), batch_id, _replace_lines)
     return located.current()
 
@@ -106,15 +107,16 @@ def locate_photo_lines(spark: SparkSession, tables_dir: str, located_path: str |
 
 def deliveries(lines: DataFrame) -> DataFrame:
     """Lines with an integer photo id as (photo_id, fields..., received_at, line_id)."""
-    fields = split_fields(F.col("line"))
-    return (lines.where(F.size(fields) >= 12)
-                 .select(parse_integer(field(fields, "photo_id")).alias("photo_id"),
-                         field(fields, "user_id").alias("user_id"),
-                         field(fields, "user_tags").alias("user_tags"),
-                         parse_decimal(field(fields, "longitude")).alias("longitude"),
-                         parse_decimal(field(fields, "latitude")).alias("latitude"),
-                         "received_at", "line_id")
-                 .where(F.col("photo_id").isNotNull()))
+    fields = F.col("_fields")
+    parsed = with_fields(lines).select(
+        F.size(fields).alias("_n"),
+        parse_integer(field(fields, "photo_id")).alias("photo_id"),
+        field(fields, "user_id").alias("user_id"),
+        field(fields, "user_tags").alias("user_tags"),
+        parse_decimal(field(fields, "longitude")).alias("longitude"),
+        parse_decimal(field(fields, "latitude")).alias("latitude"),
+        "received_at", "line_id")
+    return parsed.where((F.col("_n") >= 12) & F.col("photo_id").isNotNull()).drop("_n")
 
 
 def keep_latest(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagatlas.functions.evaluation import spread
 from tagatlas.operators.counting import word_count as count_words
 from tagatlas.operators.ranking import with_group_position
 from tagatlas.operators.tokens import tokenize_words as tokenize
@@ -87,7 +88,7 @@ def document_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def document_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts over the documents table, each document cut into lines first."""
-    return count_words(document_lines(read_table(spark, tables_dir, "documents")), "line")
+    return count_words(document_lines(spread(read_table(spark, tables_dir, "documents").select("text"))), "line")
 
 
 DOCUMENT_WORD_COUNT_SQL = f"""

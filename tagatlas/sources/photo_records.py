@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagatlas.functions.evaluation import with_evaluated_once
 from tagatlas.functions.parsing import (
     is_decimal_text, parse_decimal, parse_finite_decimal, parse_integer,
 )
@@ -66,10 +67,15 @@ def typed_field(fields: Column, name: str, type_name: str) -> Column:
     return parse_integer(raw, type_name)
 
 
+def with_fields(df: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``_fields``: the line cut at tabs, computed once per row."""
+    return with_evaluated_once(df, split_fields(F.col(line)), "_fields")
+
+
 def parse_photo_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed 23-field records from a column of raw lines, one row per line."""
-    fields = split_fields(F.col(line))
-    return df.select(*keep, *[typed_field(fields, n, t).alias(n) for n, t in PHOTO_FIELDS])
+    fields = F.col("_fields")
+    return with_fields(df, line).select(*keep, *[typed_field(fields, n, t).alias(n) for n, t in PHOTO_FIELDS])
 
 
 def read_photo_records(spark: SparkSession, path: str) -> DataFrame:
@@ -77,9 +83,12 @@ def read_photo_records(spark: SparkSession, path: str) -> DataFrame:
     return parse_photo_lines(spark.read.text(path), "value")
 
 
-def rejection_reason(line: Column) -> Column:
-    """Why strict reading rejects a line, or null when it is accepted."""
-    fields = split_fields(line)
+def rejection_reason(line: Column, fields: Column | None = None) -> Column:
+    """Why strict reading rejects a line, or null when it is accepted.
+
+    ``fields`` may pass the line already cut at tabs.
+    """
+    fields = split_fields(line) if fields is None else fields
     lon, lat = field(fields, "longitude"), field(fields, "latitude")
     return (F.when(F.coalesce(F.size(fields), F.lit(0)) < MIN_FIELDS, F.lit(TOO_FEW_FIELDS))
             .when((lon == "") | (lat == ""), F.lit(MISSING_COORDINATE))
@@ -94,7 +103,7 @@ def usable_geotags(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()
     ``extra`` named fields.  With ``finite`` the coordinates must also be
     finite numbers; otherwise NaN and Infinity are kept (they lie in no box).
     """
-    fields = split_fields(F.col(line))
+    fields = F.col("_fields")
     parse = parse_finite_decimal if finite else parse_decimal
     lon = parse(field(fields, "longitude"))
     lat = parse(field(fields, "latitude"))
@@ -102,16 +111,18 @@ def usable_geotags(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()
             parse_integer(field(fields, "photo_id")).alias("photo_id"),
             *[typed_field(fields, n, dict(PHOTO_FIELDS)[n]).alias(n) for n in extra],
             field(fields, "user_tags").alias("user_tags"),
-            lon.alias("longitude"), lat.alias("latitude")]
-    return (df.where(F.size(fields) >= MIN_FIELDS)
-              .select(*cols)
-              .where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull()))
+            lon.alias("longitude"), lat.alias("latitude"), F.size(fields).alias("_n")]
+    parsed = with_evaluated_once(with_fields(df, line).select(*cols), F.struct("longitude", "latitude"), "_xy")
+    return (parsed.where((F.col("_n") >= MIN_FIELDS) & F.col("_xy.longitude").isNotNull()
+                         & F.col("_xy.latitude").isNotNull())
+                  .drop("_n", "_xy"))
 
 
 def quarantine(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Rejected lines with their reason; accepted lines are left out."""
-    return (df.select(*keep, rejection_reason(F.col(line)).alias("reason"))
-              .where(F.col("reason").isNotNull()))
+    judged = with_evaluated_once(with_fields(df, line), rejection_reason(F.col(line), F.col("_fields")),
+                                 "reason")
+    return judged.where(F.col("reason").isNotNull()).select(*keep, "reason")
 
 
 def require_all_readable(df: DataFrame, line: str = "line") -> DataFrame:

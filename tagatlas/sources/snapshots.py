@@ -30,20 +30,27 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._commits: list | None = None
 
     @property
     def _log(self) -> str:
         return f"{self.path}/_commits"
 
-    def commits(self) -> list:
-        """Commit rows, oldest first (one small row per merge)."""
-        try:
-            log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
-            return sorted(log.collect(), key=lambda r: r["version"])
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
+    def commits(self, refresh: bool = False) -> list:
+        """Commit rows, oldest first (one small row per merge).
+
+        The log is read once per table object and kept up to date by
+        ``commit``; pass ``refresh`` when another writer may have committed.
+        """
+        if self._commits is None or refresh:
+            try:
+                log = self.spark.read.schema(_COMMIT_SCHEMA).json(self._log)
+                self._commits = sorted(log.collect(), key=lambda r: r["version"])
+            except Exception as err:
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._commits = []
+        return self._commits
 
     def merged_batches(self) -> set[str]:
         return {r["batch_id"] for r in self.commits()}
@@ -57,15 +64,18 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame, batch_id: str) -> int:
         """Write ``df`` as the next snapshot and record it; returns its version."""
-        commits = self.commits()
+        commits = self.commits(refresh=True)
         version = commits[-1]["version"] + 1 if commits else 1
         snapshot = f"{self.path}/v{version:06d}-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
         if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(snapshot)
+            # rebalance: output partitions sized by the adaptive planner, hot keys split
+            df.hint("rebalance", *self.partition_by).write.mode("errorifexists") \
+              .partitionBy(*self.partition_by).parquet(snapshot)
+        else:
+            df.write.mode("errorifexists").parquet(snapshot)
         row = self.spark.createDataFrame([(version, batch_id, snapshot)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(self._log)
+        self._commits = [*commits, row.first()]
         return version
 
 

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.functions.parsing import parse_integer
-from tagatlas.functions.splitting import split_fields
+from tagatlas.functions.evaluation import with_evaluated_once
 from tagatlas.operators import geo
 from tagatlas.operators.counting import merge_counts
 from tagatlas.operators.tokens import explode_tags
-from tagatlas.sources.photo_records import field, usable_geotags
+from tagatlas.sources.photo_records import field, usable_geotags, with_fields
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch, read_or_empty
 from tagatlas.streaming.common import arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
@@ -33,9 +33,10 @@ LATE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, day da
 
 def upload_day(lines: DataFrame) -> DataFrame:
     """Add ``day`` (UTC date of field 5, whole seconds) and ``close_at``; drop other lines."""
-    secs = parse_integer(field(split_fields(F.col("line")), "date_uploaded"))
+    secs = parse_integer(field(F.col("_fields"), "date_uploaded"))
     days = F.floor(secs / F.lit(DAY_SECONDS)).try_cast("int")
-    return (lines.withColumn("_days", days).where(F.col("_days").isNotNull())
+    return (with_evaluated_once(with_fields(lines), days, "_days").drop("_fields")
+                 .where(F.col("_days").isNotNull())
                  .withColumn("day", F.date_from_unix_date("_days"))
                  .withColumn("close_at", F.timestamp_seconds(
                      (F.col("_days").cast("bigint") + 1) * DAY_SECONDS + SETTLE_SECONDS))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators import geo
-from tagatlas.sources.photo_records import rejection_reason, usable_geotags
+from tagatlas.sources.photo_records import quarantine, usable_geotags
 from tagatlas.streaming.common import arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
 
@@ -32,8 +32,8 @@ def stream_located_lines(spark: SparkSession, source_dir: str, regions: DataFram
     records = usable_geotags(lines, "line", keep=("line_id",), finite=False)
     located = geo.reverse_geocode(records, regions).select(
         "line_id", "photo_id", "user_tags", "longitude", "latitude", "country_id", "country")
-    rejected = (lines.select("line_id", "source_file", rejection_reason(F.col("line")).alias("reason"), "line")
-                     .where(F.col("reason").isNotNull()))
+    rejected = quarantine(lines, "line", keep=("line_id", "source_file", "line")).select(
+        "line_id", "source_file", "reason", "line")
     q1 = (located.writeStream.format("parquet").partitionBy("country")
                  .option("checkpointLocation", f"{checkpoint}/located")
                  .trigger(availableNow=True).start(located_path))

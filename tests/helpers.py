@@ -60,3 +60,8 @@ def assert_matches_sql(df, folder: str, sql: str) -> None:
     assert cols == dcols, f"columns {cols} vs {dcols}"
     ok, msg = same_multiset(rows, drows)
     assert ok, msg
+
+
+def sorted_rows(df) -> list[tuple]:
+    """Collected rows, NaN made comparable, in a stable order."""
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)

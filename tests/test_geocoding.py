@@ -35,8 +35,8 @@ def test_reverse_geocode_hand_made(spark):
 def test_flagship_hand_made_k2(spark):
     photos, boxes = _frames(spark)
     got = sorted(tuple(r) for r in top_tags(photos, boxes, 2).collect())
-    assert got == [("DOT", "pin", 1, 1), ("EAST", "", 1, 1), ("EAST", "Sun", 1, 2),
-                   ("WEST", "sea", 3, 1), ("WEST", "", 1, 2)]
+    assert got == sorted([("DOT", "pin", 1, 1), ("EAST", "", 1, 1), ("EAST", "Sun", 1, 2),
+                          ("WEST", "sea", 3, 1), ("WEST", "", 1, 2)])
 
 
 def test_k_zero_gives_nothing(spark):

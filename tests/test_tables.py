@@ -11,7 +11,7 @@ from tagatlas.sources.count_tables import COUNTS_SCHEMA
 from tagatlas.sources.photo_records import parse_photo_lines, quarantine
 from tagatlas.sources.regions import read_regions
 from tagatlas.sources.snapshots import SnapshotTable
-from tests.helpers import tables_dir
+from tests.helpers import sorted_rows, tables_dir
 
 LINE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, line string"
 
@@ -65,13 +65,13 @@ def test_reload_replaces_rows(spark, scratch):
 
 def test_photo_table_batches_and_order(spark, scratch):
     lines = spark.read.parquet(f"{tables_dir('sf0.01')}/photo_lines.parquet")
-    whole = sorted(tuple(r) for r in lq.photo_table_upsert(spark, tables_dir("sf0.01"), os.path.join(scratch, "a")).collect())
+    whole = sorted_rows(lq.photo_table_upsert(spark, tables_dir("sf0.01"), os.path.join(scratch, "a")))
     table = SnapshotTable(spark, os.path.join(scratch, "b"), lq.PHOTO_TABLE_SCHEMA)
     late, early = lines.where("received_at >= '2010-01-01'"), lines.where("received_at < '2010-01-01'")
     lq.upsert_photo_batch(table, late)
     lq.upsert_photo_batch(table, early)
     lq.upsert_photo_batch(table, late)
-    assert sorted(tuple(r) for r in table.current().collect()) == whole
+    assert sorted_rows(table.current()) == whole
 
 
 def test_tag_totals_upsert_is_idempotent_and_safe(spark, scratch):
