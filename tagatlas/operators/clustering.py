@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import top_k_per_group
 
-_CENTRES = "country string, hotspot int, cx double, cy double"
-
 
 def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> DataFrame:
     gx, gy = F.floor(F.col(x) / resolution), F.floor(F.col(y) / resolution)
@@ -28,9 +26,19 @@ def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> D
                           (F.col("_sy") / F.col("w")).alias("y")))
 
 
+_CENTRE_ARRAYS = "country string, _c array<struct<hotspot:int, cx:double, cy:double>>"
+
+
+def _centre_table(spark, centres: list) -> DataFrame:
+    """One row per group with the array of its current centres (built on the driver)."""
+    per_group: dict = {}
+    for r in centres:
+        per_group.setdefault(r["country"], []).append((r["hotspot"], r["cx"], r["cy"]))
+    return spark.createDataFrame(sorted(per_group.items()), _CENTRE_ARRAYS)
+
+
 def _assign(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
-    per_group = centres.groupBy(F.col("country").alias(group)).agg(
-        F.collect_list(F.struct("hotspot", "cx", "cy")).alias("_c"))
+    per_group = centres.withColumnRenamed("country", group)
     near = F.array_min(F.transform("_c", lambda c: F.struct(
         ((c["cx"] - F.col("x")) * (c["cx"] - F.col("x"))
          + (c["cy"] - F.col("y")) * (c["cy"] - F.col("y"))).alias("d2"),
@@ -41,11 +49,28 @@ def _assign(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
                          F.sqrt(F.col("_n.d2")).alias("dist")))
 
 
+def _shift(old: list, new: list) -> float:
+    before = {(r["country"], r["hotspot"]): (r["cx"], r["cy"]) for r in old}
+    moves = [abs(r["cx"] - before[(r["country"], r["hotspot"])][0])
+             + abs(r["cy"] - before[(r["country"], r["hotspot"])][1])
+             for r in new if (r["country"], r["hotspot"]) in before]
+    return max(moves, default=0.0) if len(new) == len(old) else float("inf")
+
+
+def _keep_empty(old: list, new: list) -> list:
+    """Centres that won no cell this round stay where they were."""
+    seen = {(r["country"], r["hotspot"]) for r in new}
+    return [*new, *[r for r in old if (r["country"], r["hotspot"]) not in seen]]
+
+
 def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "longitude",
              y: str = "latitude", iterations: int = 10, resolution: float = 0.01,
-             seed_resolution: float = 1.0) -> DataFrame:
+             seed_resolution: float = 1.0, tolerance: float = 1e-7) -> DataFrame:
     """Up to ``k`` hotspots per group: centre, number of points and mean distance.
 
+    Iterates until no centre moves more than ``tolerance`` degrees, or
+    ``iterations`` times.
+
     Output: group, hotspot (1 = largest), centre_lon, centre_lat, photos, spread.
     """
     spark = points.sparkSession
@@ -62,16 +87,16 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
     seeds = top_k_per_group(coarse, k, group, "cnt", "tag", "hotspot")
     centres = seeds.select(F.col(group).alias("country"), "hotspot", "cx", "cy").collect()
     for _ in range(iterations):
-        current = spark.createDataFrame(centres, _CENTRES)
-        moved = (_assign(cells, current, group)
+        moved = (_assign(cells, _centre_table(spark, centres), group)
                  .groupBy(F.col(group).alias("country"), "hotspot")
                  .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
                       (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"))).collect()
-        moved = sorted(moved, key=lambda r: (r["country"], r["hotspot"]))
-        if moved == sorted(centres, key=lambda r: (r["country"], r["hotspot"])):
-            break
+        moved = _keep_empty(centres, moved)
+        done = _shift(centres, moved) <= tolerance
         centres = moved
-    final = _assign(cells, spark.createDataFrame(centres, _CENTRES), group)
+        if done:
+            break
+    final = _assign(cells, _centre_table(spark, centres), group)
     sized = final.groupBy(group, "hotspot").agg(
         F.sum("w").alias("photos"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("centre_lon"),
         (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("centre_lat"),

@@ -381,3 +381,75 @@ def top_tags_staged(spark: SparkSession, tables_dir: str, counts_path: str | Non
 
 
 TOP_TAGS_STAGED_SQL = TOP_TAGS_BY_COUNTRY_SQL
+
+# ---------------------------------------------------------------- residents and local tags
+
+MIN_LOCAL_COUNT = 5
+
+
+def user_home_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's home country: where most of their located records lie, and that share.
+
+    Counts are first aggregated per (owner, country), so even a bulk uploader
+    reaches the per-owner window as at most one row per country.  Ties go to
+    the country code in byte order.
+    """
+    from pyspark.sql import Window
+    located = locate(_photos(spark, tables_dir), _regions(spark, tables_dir), ("user_id",))
+    per_place = located.groupBy("user_id", "country").agg(F.count(F.lit(1)).alias("photos"))
+    owner = Window.partitionBy("user_id")
+    ranked = (per_place.withColumn("located", F.sum("photos").over(owner))
+                       .withColumn("_r", F.row_number().over(owner.orderBy(F.desc("photos"), "country"))))
+    return ranked.where("_r = 1").select(
+        "user_id", "country", "photos", F.col("located").cast("bigint").alias("located"),
+        (F.col("photos") / F.col("located")).alias("share"))
+
+
+USER_HOME_COUNTRY_SQL = f"""
+WITH {LOCATED_PHOTOS_CTE},
+per_place AS (SELECT user_id, country, count(*) AS photos FROM located WHERE country IS NOT NULL
+              GROUP BY user_id, country),
+ranked AS (SELECT *, sum(photos) OVER (PARTITION BY user_id) AS located,
+                  row_number() OVER (PARTITION BY user_id ORDER BY photos DESC, country) AS r FROM per_place)
+SELECT user_id, country, photos, CAST(located AS BIGINT) AS located, photos / located AS share
+FROM ranked WHERE r = 1
+"""
+
+
+def distinctive_tags(counts: DataFrame, k: int = DEFAULT_K, min_count: int = MIN_LOCAL_COUNT) -> DataFrame:
+    """Per country, the ``k`` tags with the highest lift among tags used ``min_count`` times there.
+
+    lift = (cnt / country's tag occurrences) / (tag's occurrences / all
+    occurrences).  Country totals are one row per country (bounded by the box
+    table) and broadcast; tag totals join on the tag key.
+    """
+    country_totals = counts.groupBy("country").agg(F.sum("cnt").alias("n_country"))
+    all_total = country_totals.agg(F.sum("n_country").alias("n")).first()["n"] or 0
+    tag_totals = counts.groupBy("tag").agg(F.sum("cnt").alias("n_tag"))
+    lift = (F.col("cnt") / F.col("n_country")) / (F.col("n_tag") / F.lit(float(all_total)))
+    scored = (counts.where(F.col("cnt") >= min_count)
+                    .join(F.broadcast(country_totals), "country")
+                    .join(tag_totals, "tag")
+                    .withColumn("lift", lift))
+    from pyspark.sql import Window
+    w = Window.partitionBy("country").orderBy(F.desc("lift"), F.desc("cnt"), "tag")
+    return (scored.withColumn("rnk", F.row_number().over(w).cast("int")).where(F.col("rnk") <= k)
+                  .select("country", "tag", "cnt", "lift", "rnk"))
+
+
+def distinctive_tags_by_country(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Tags used far more in a country than overall: the local vocabulary of each place."""
+    return distinctive_tags(located_tag_counts(_photos(spark, tables_dir), _regions(spark, tables_dir)), k)
+
+
+DISTINCTIVE_TAGS_BY_COUNTRY_SQL = f"""
+WITH {LOCATED_TAGS_CTE},
+ct AS (SELECT country, sum(cnt) AS n_country FROM tag_totals GROUP BY country),
+tt AS (SELECT tag, sum(cnt) AS n_tag FROM tag_totals GROUP BY tag),
+n AS (SELECT CAST(sum(cnt) AS DOUBLE) AS n FROM tag_totals),
+scored AS (
+  SELECT t.country, t.tag, t.cnt, (t.cnt / ct.n_country) / (tt.n_tag / n.n) AS lift
+  FROM tag_totals t JOIN ct USING (country) JOIN tt USING (tag), n WHERE t.cnt >= {MIN_LOCAL_COUNT}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY lift DESC, cnt DESC, tag) AS rnk FROM scored)
+SELECT country, tag, cnt, lift, CAST(rnk AS INTEGER) AS rnk FROM ranked WHERE rnk <= {DEFAULT_K}
+"""

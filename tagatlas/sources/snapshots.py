@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,11 @@ _COMMIT_SCHEMA = "version long, batch_id string, snapshot string"
 
 
 class SnapshotTable:
-    """A table at ``path`` with the given schema, updated by whole snapshots."""
+    """A table at ``path`` with the given schema, updated by whole snapshots.
+
+    One writer at a time: the commit log is read when the object first needs
+    it and then kept in step with this object's own commits.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
                  partition_by: Sequence[str] = ()):
@@ -64,7 +68,7 @@ class SnapshotTable:
 
     def commit(self, df: DataFrame, batch_id: str) -> int:
         """Write ``df`` as the next snapshot and record it; returns its version."""
-        commits = self.commits(refresh=True)
+        commits = self.commits()
         version = commits[-1]["version"] + 1 if commits else 1
         snapshot = f"{self.path}/v{version:06d}-{uuid.uuid4().hex}"
         if self.partition_by:
@@ -73,9 +77,9 @@ class SnapshotTable:
               .partitionBy(*self.partition_by).parquet(snapshot)
         else:
             df.write.mode("errorifexists").parquet(snapshot)
-        row = self.spark.createDataFrame([(version, batch_id, snapshot)], _COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(self._log)
-        self._commits = [*commits, row.first()]
+        row = Row(version=version, batch_id=batch_id, snapshot=snapshot)
+        self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
+        self._commits = [*commits, row]
         return version
 
 

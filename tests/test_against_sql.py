@@ -28,6 +28,8 @@ CASES = {
     "ambiguous_locations": (pq.ambiguous_locations, pq.AMBIGUOUS_LOCATIONS_SQL),
     "region_hit_counts": (pq.region_hit_counts, pq.REGION_HIT_COUNTS_SQL),
     "repeated_photo_records": (pq.repeated_photo_records, pq.REPEATED_PHOTO_RECORDS_SQL),
+    "user_home_country": (pq.user_home_country, pq.USER_HOME_COUNTRY_SQL),
+    "distinctive_tags_by_country": (pq.distinctive_tags_by_country, pq.DISTINCTIVE_TAGS_BY_COUNTRY_SQL),
     "photo_scan": (lq.photo_scan, lq.PHOTO_SCAN_SQL),
     "photo_line_quarantine": (lq.photo_line_quarantine, lq.PHOTO_LINE_QUARANTINE_SQL),
     "locate_photo_lines": (lq.locate_photo_lines, lq.LOCATE_PHOTO_LINES_SQL),
