@@ -55,7 +55,8 @@ class TagCountryModel:
 
     def predict(self, records: DataFrame, key: str, tags: str = "user_tags") -> DataFrame:
         """Best country per record: ``key``, country, country_id, log_score."""
-        rec = records.select(key, tags).withColumn("_rid", F.monotonically_increasing_id())
+        # numbered and saved once, so every branch below sees the same ids
+        rec = records.select(key, tags).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
         tokens = tag_tokens(rec, tags, ("_rid",))
         length = tokens.groupBy("_rid").agg(F.count(F.lit(1)).alias("_len"))
         rec = rec.join(length, "_rid", "left").fillna(0, subset=["_len"])

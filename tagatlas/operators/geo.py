@@ -123,6 +123,28 @@ def box_join(df: DataFrame, regions: DataFrame, lat: str = "latitude", lon: str
                        F.col("_c.distance").alias("distance")))
 
 
+def project_geotags(df: DataFrame, tags: str = "user_tags", lat: str = "latitude", lon: str = "longitude",
+                    keep: tuple[str, ...] = (), strict: bool = False) -> DataFrame:
+    """Keep ``keep`` columns, the tag list and the coordinates as doubles.
+
+    Text coordinates are parsed strictly (decimal spelling, NaN, Infinity);
+    anything else becomes null, or fails the job with ``strict``.  Null
+    coordinates stay null either way.
+    """
+    from tagatlas.functions.parsing import parse_decimal
+
+    def as_double(name: str) -> Column:
+        c = F.col(name)
+        if dict(df.dtypes)[name] == "string":
+            parsed = parse_decimal(c)
+            if strict:
+                return F.when(c.isNotNull() & parsed.isNull(),
+                              F.raise_error(F.concat(F.lit(f"not a number in {name}: "), c))).otherwise(parsed)
+            return parsed
+        return c.cast("double")
+    return df.select(*keep, F.col(tags), as_double(lon).alias(lon), as_double(lat).alias(lat))
+
+
 def drop_unlocated(df: DataFrame, country: str = "country") -> DataFrame:
     """Keep only rows that were given a country."""
     return df.where(F.col(country).isNotNull())

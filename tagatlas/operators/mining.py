@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 def tag_sets(df: DataFrame, col: str = "user_tags") -> DataFrame:
     """One transaction per record with a non-empty tag: its distinct non-empty tags."""
     tags = F.array_distinct(F.filter(F.split(F.col(col), ",", -1), lambda t: t != ""))
-    return (df.select(tags.alias("items"))
-              .where(F.size("items") > 0)
-              .withColumn("txn", F.monotonically_increasing_id()))
+    numbered = (df.select(tags.alias("items"))
+                  .where(F.size("items") > 0)
+                  .withColumn("txn", F.monotonically_increasing_id()))
+    # saved once, so every later branch sees the same transaction ids
+    return numbered.checkpoint(eager=True)
 
 
 def pair_rules(transactions: DataFrame, min_support: float, min_confidence: float) -> DataFrame:

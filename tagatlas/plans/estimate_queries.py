@@ -45,7 +45,8 @@ def heavy_hitters(df: DataFrame, item: str, share: float, capacity: int) -> Data
     if its upper bound reaches the share, so its exact count is at least
     the share minus the summary's error bound.
     """
-    summary = frequent_items(df, item, (), capacity)
+    # bounded (capacity counters per task); saved so the scalars and the rows come from one pass
+    summary = frequent_items(df, item, (), capacity).checkpoint(eager=True)
     bound = summary.select("slack", "total").limit(1).collect()
     if not bound:
         return summary.select(item, F.col("cnt").alias("cnt_estimate")).limit(0)

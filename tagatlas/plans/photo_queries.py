@@ -423,15 +423,16 @@ def distinctive_tags(counts: DataFrame, k: int = DEFAULT_K, min_count: int = MIN
     occurrences).  Country totals are one row per country (bounded by the box
     table) and broadcast; tag totals join on the tag key.
     """
-    country_totals = counts.groupBy("country").agg(F.sum("cnt").alias("n_country"))
-    all_total = country_totals.agg(F.sum("n_country").alias("n")).first()["n"] or 0
+    from pyspark.sql import Window
+    # one row per country, so the overall total is a window over a bounded table
+    country_totals = (counts.groupBy("country").agg(F.sum("cnt").alias("n_country"))
+                            .withColumn("n_all", F.sum("n_country").over(Window.partitionBy()).cast("double")))
     tag_totals = counts.groupBy("tag").agg(F.sum("cnt").alias("n_tag"))
-    lift = (F.col("cnt") / F.col("n_country")) / (F.col("n_tag") / F.lit(float(all_total)))
+    lift = (F.col("cnt") / F.col("n_country")) / (F.col("n_tag") / F.col("n_all"))
     scored = (counts.where(F.col("cnt") >= min_count)
                     .join(F.broadcast(country_totals), "country")
                     .join(tag_totals, "tag")
                     .withColumn("lift", lift))
-    from pyspark.sql import Window
     w = Window.partitionBy("country").orderBy(F.desc("lift"), F.desc("cnt"), "tag")
     return (scored.withColumn("rnk", F.row_number().over(w).cast("int")).where(F.col("rnk") <= k)
                   .select("country", "tag", "cnt", "lift", "rnk"))

@@ -78,9 +78,16 @@ def parse_photo_lines(df: DataFrame, line: str = "line", keep: tuple[str, ...] =
     return with_fields(df, line).select(*keep, *[typed_field(fields, n, t).alias(n) for n, t in PHOTO_FIELDS])
 
 
-def read_photo_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless tab-separated record files into the 23 typed fields."""
-    return parse_photo_lines(spark.read.text(path), "value")
+def read_photo_records(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Read headerless tab-separated record files into the 23 typed fields.
+
+    With ``strict`` the read fails at the first line that strict reading
+    rejects (see ``rejection_reason``) instead of giving nulls.
+    """
+    lines = spark.read.text(path)
+    if strict:
+        lines = require_all_readable(lines, "value")
+    return parse_photo_lines(lines, "value")
 
 
 def rejection_reason(line: Column, fields: Column | None = None) -> Column:

@@ -103,3 +103,16 @@ def test_plan_is_broadcast_hash_join_without_python(spark, data_root):
     assert "Python" not in plan and "ArrowEval" not in plan
     scan = photos.select("user_tags", "longitude", "latitude")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<user_tags:string,longitude:double,latitude:double>" in scan
+
+
+def test_project_geotags_parses_text_coordinates(spark):
+    import pytest
+    # made-up text coordinates, one malformed
+    df = spark.createDataFrame([("a", " 1.5", "2"), ("b", None, "NaN"), ("c", "1,5", "3")],
+                               "user_tags string, longitude string, latitude string")
+    rows = {r["user_tags"]: r for r in geo.project_geotags(df).collect()}
+    assert rows["a"]["longitude"] == 1.5 and rows["a"]["latitude"] == 2.0
+    assert rows["b"]["longitude"] is None and math.isnan(rows["b"]["latitude"])
+    assert rows["c"]["longitude"] is None
+    with pytest.raises(Exception, match="not a number"):
+        geo.project_geotags(df, strict=True).collect()
