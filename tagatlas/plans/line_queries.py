@@ -68,8 +68,18 @@ def readable_located(lines: DataFrame, regions: DataFrame) -> DataFrame:
         "line_id", "photo_id", "user_id", "user_tags", "longitude", "latitude", "country", "country_id")
 
 
-def _replace_lines(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return current.join(batch.select("line_id"), "line_id", "left_anti").unionByName(batch)
+def _replacing(line_ids: DataFrame, table: SnapshotTable):
+    """Merge function: the batch's rows replace every row of a line in ``line_ids``.
+
+    The keys come from the raw lines (one cheap column), not from the parsed
+    batch, so parsing runs once; a first load into an empty table is a plain
+    write.
+    """
+    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
+        if not table.commits():
+            return batch
+        return current.join(line_ids, "line_id", "left_anti").unionByName(batch)
+    return combine
 
 
 def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
@@ -89,8 +99,9 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA)
     bad = quarantine(lines, "line", keep=("line_id", "source_file", "line")).select(
         "line_id", "source_file", "reason", "line")
-    merge_batch(rejected, bad, batch_id, _replace_lines)
-    merge_batch(located, readable_located(lines, regions), batch_id, _replace_lines)
+    line_ids = lines.select("line_id")
+    merge_batch(rejected, bad, batch_id, _replacing(line_ids, rejected))
+    merge_batch(located, readable_located(lines, regions), batch_id, _replacing(line_ids, located))
     return located.current()
 
 

@@ -72,8 +72,10 @@ class SnapshotTable:
         version = commits[-1]["version"] + 1 if commits else 1
         snapshot = f"{self.path}/v{version:06d}-{uuid.uuid4().hex}"
         if self.partition_by:
-            # rebalance: output partitions sized by the adaptive planner, hot keys split
-            df.hint("rebalance", *self.partition_by).write.mode("errorifexists") \
+            # rebalance on the partition keys over every task slot; the adaptive
+            # planner still splits a hot key's partition into several tasks
+            slots = self.spark.sparkContext.defaultParallelism
+            df.hint("rebalance", slots, *self.partition_by).write.mode("errorifexists") \
               .partitionBy(*self.partition_by).parquet(snapshot)
         else:
             df.write.mode("errorifexists").parquet(snapshot)
