@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch
 
+# Process every file available now, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
+CATCH_UP = {"availableNow": True}
+
 
 def arriving_files(spark: SparkSession, source_dir: str, schema: StructType | str,
                    files_per_batch: int | None = None) -> DataFrame:

@@ -21,7 +21,9 @@ from tagatlas.operators.counting import merge_counts
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.sources.photo_records import field, usable_geotags, with_fields
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch, read_or_empty
-from tagatlas.streaming.common import arriving_files, run_until_caught_up
+from pyspark.sql.streaming import StreamingQuery
+
+from tagatlas.streaming.common import CATCH_UP, arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
 
 SETTLE_SECONDS = 48 * 3600
@@ -53,9 +55,10 @@ def daily_tag_counts(lines: DataFrame, regions: DataFrame) -> DataFrame:
             .groupBy("day", "country", "tag").agg(F.count(F.lit(1)).alias("cnt")))
 
 
-def stream_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
-                        checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Run the daily job over the files in ``source_dir``; returns closed plus open counts."""
+def start_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
+                       checkpoint: str, files_per_batch: int | None = None,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Start the daily job over files landing in ``source_dir``; returns the running query."""
     stream = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
     clock_table = SnapshotTable(spark, f"{table_path}/clock", CLOCK_SCHEMA)
     open_table = SnapshotTable(spark, f"{table_path}/open", DAILY_SCHEMA)
@@ -86,9 +89,14 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame
         totals.unpersist()
         batch.unpersist()
 
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or CATCH_UP)).start())
+
+
+def stream_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
+                        checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Catch up on every available file; returns closed plus still-open day counts."""
+    run_until_caught_up(start_daily_counts(spark, source_dir, regions, table_path, checkpoint, files_per_batch))
     return read_daily_counts(spark, table_path)
 
 

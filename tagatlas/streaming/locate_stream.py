@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators import geo
 from tagatlas.sources.photo_records import quarantine, usable_geotags
-from tagatlas.streaming.common import arriving_files, run_until_caught_up
+from pyspark.sql.streaming import StreamingQuery
+
+from tagatlas.streaming.common import CATCH_UP, arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
 
 LOCATED_STREAM_SCHEMA = ("line_id bigint, photo_id bigint, user_tags string, longitude double, "
@@ -21,12 +23,12 @@ LOCATED_STREAM_SCHEMA = ("line_id bigint, photo_id bigint, user_tags string, lon
 QUARANTINE_STREAM_SCHEMA = "line_id bigint, source_file string, reason string, line string"
 
 
-def stream_located_lines(spark: SparkSession, source_dir: str, regions: DataFrame, located_path: str,
-                         quarantine_path: str, checkpoint: str,
-                         files_per_batch: int | None = None) -> DataFrame:
-    """Append readable arriving lines with their country; set rejected lines aside.
+def start_located_lines(spark: SparkSession, source_dir: str, regions: DataFrame, located_path: str,
+                        quarantine_path: str, checkpoint: str, files_per_batch: int | None = None,
+                        trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start appending readable arriving lines with their country, and rejected lines aside.
 
-    Returns the located table as committed so far.
+    Returns the two running queries (located records, quarantine).
     """
     lines = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
     records = usable_geotags(lines, "line", keep=("line_id",), finite=False)
@@ -36,12 +38,20 @@ def stream_located_lines(spark: SparkSession, source_dir: str, regions: DataFram
         "line_id", "source_file", "reason", "line")
     q1 = (located.writeStream.format("parquet").partitionBy("country")
                  .option("checkpointLocation", f"{checkpoint}/located")
-                 .trigger(availableNow=True).start(located_path))
+                 .trigger(**(trigger or CATCH_UP)).start(located_path))
     q2 = (rejected.writeStream.format("parquet")
                   .option("checkpointLocation", f"{checkpoint}/quarantine")
-                  .trigger(availableNow=True).start(quarantine_path))
-    run_until_caught_up(q1)
-    run_until_caught_up(q2)
+                  .trigger(**(trigger or CATCH_UP)).start(quarantine_path))
+    return q1, q2
+
+
+def stream_located_lines(spark: SparkSession, source_dir: str, regions: DataFrame, located_path: str,
+                         quarantine_path: str, checkpoint: str,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """Catch up on every available file, then return the located table."""
+    for query in start_located_lines(spark, source_dir, regions, located_path, quarantine_path,
+                                     checkpoint, files_per_batch):
+        run_until_caught_up(query)
     return read_located(spark, located_path)
 
 

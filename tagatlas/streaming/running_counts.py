@@ -4,12 +4,18 @@ Totals live in Spark's state store (checkpointed with the query); after
 every micro-batch the pairs whose totals changed are upserted into a counts
 table, and for the top-tags job the ranking of every country that changed
 is recomputed from that table.
+
+Each job comes as ``start_*``, which starts the query with any trigger (a
+``processingTime`` trigger keeps it running as files land) and returns the
+running query, and as a catch-up function that processes everything
+available, stops, and returns the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tagatlas.operators import geo
 from tagatlas.operators.ranking import top_k_per_group
@@ -17,7 +23,7 @@ from tagatlas.operators.tokens import explode_tags, tokenize_words
 from tagatlas.sources.photo_records import usable_geotags
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch
 from tagatlas.streaming.common import (
-    arriving_files, replace_by_key, run_until_caught_up, upsert_each_batch,
+    CATCH_UP, arriving_files, replace_by_key, run_until_caught_up, upsert_each_batch,
 )
 
 TEXT_LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -34,46 +40,60 @@ def located_line_tags(lines: DataFrame, regions: DataFrame) -> DataFrame:
     return explode_tags(located, "user_tags", keep=["country"])
 
 
-def stream_word_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                       files_per_batch: int | None = None) -> DataFrame:
-    """Keep a word-count table current over text lines arriving in ``source_dir``."""
+def _running_tag_totals(spark: SparkSession, source_dir: str, regions: DataFrame,
+                        files_per_batch: int | None) -> DataFrame:
+    lines = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
+    return located_line_tags(lines, regions).groupBy("country", "tag").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def start_word_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+                      files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping a word-count table current over text lines landing in ``source_dir``."""
     lines = arriving_files(spark, source_dir, TEXT_LINE_SCHEMA, files_per_batch)
     totals = tokenize_words(lines, "line").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     table = SnapshotTable(spark, table_path, WORD_COUNTS_SCHEMA)
-    query = (totals.writeStream.outputMode("update")
-                   .foreachBatch(upsert_each_batch(table, ["word"]))
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    run_until_caught_up(query)
-    return table.current()
+    return (totals.writeStream.outputMode("update")
+                  .foreachBatch(upsert_each_batch(table, ["word"]))
+                  .option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or CATCH_UP)).start())
+
+
+def stream_word_counts(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
+                       files_per_batch: int | None = None) -> DataFrame:
+    """Catch up on every available file, then return the word-count table."""
+    run_until_caught_up(start_word_counts(spark, source_dir, table_path, checkpoint, files_per_batch))
+    return SnapshotTable(spark, table_path, WORD_COUNTS_SCHEMA).current()
+
+
+def start_tag_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
+                     checkpoint: str, files_per_batch: int | None = None,
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping a (country, tag) count table current over arriving record lines."""
+    totals = _running_tag_totals(spark, source_dir, regions, files_per_batch)
+    table = SnapshotTable(spark, table_path, TAG_COUNTS_SCHEMA)
+    return (totals.writeStream.outputMode("update")
+                  .foreachBatch(upsert_each_batch(table, ["country", "tag"]))
+                  .option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or CATCH_UP)).start())
 
 
 def stream_tag_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
                       checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
-    """Keep a (country, tag) count table current over arriving photo record lines."""
-    lines = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
-    totals = (located_line_tags(lines, regions).groupBy("country", "tag")
-                                               .agg(F.count(F.lit(1)).alias("cnt")))
-    table = SnapshotTable(spark, table_path, TAG_COUNTS_SCHEMA)
-    query = (totals.writeStream.outputMode("update")
-                   .foreachBatch(upsert_each_batch(table, ["country", "tag"]))
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    run_until_caught_up(query)
-    return table.current()
+    """Catch up on every available file, then return the (country, tag) count table."""
+    run_until_caught_up(start_tag_counts(spark, source_dir, regions, table_path, checkpoint, files_per_batch))
+    return SnapshotTable(spark, table_path, TAG_COUNTS_SCHEMA).current()
 
 
-def stream_top_tags(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
-                    checkpoint: str, k: int = 5, files_per_batch: int | None = None) -> DataFrame:
-    """Keep the ``k`` most used tags of every country current over arriving lines.
+def start_top_tags(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
+                   checkpoint: str, k: int = 5, files_per_batch: int | None = None,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """Start keeping the ``k`` most used tags of every country current.
 
     ``table_path`` holds two tables: ``counts`` (every pair's total) and
     ``ranking`` (the top ``k`` per country).  Only countries touched by a
     micro-batch are ranked again.
     """
-    lines = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
-    totals = (located_line_tags(lines, regions).groupBy("country", "tag")
-                                               .agg(F.count(F.lit(1)).alias("cnt")))
+    totals = _running_tag_totals(spark, source_dir, regions, files_per_batch)
     counts = SnapshotTable(spark, f"{table_path}/counts", TAG_COUNTS_SCHEMA)
     ranking = SnapshotTable(spark, f"{table_path}/ranking", RANKING_SCHEMA)
     upsert_counts = replace_by_key(["country", "tag"])
@@ -88,8 +108,13 @@ def stream_top_tags(spark: SparkSession, source_dir: str, regions: DataFrame, ta
         kept = ranking.current().join(changed, "country", "left_anti")
         ranking.commit(kept.unionByName(fresh.select("country", "tag", "cnt", "rnk")), batch_name)
 
-    query = (totals.writeStream.outputMode("update").foreachBatch(handle)
-                   .option("checkpointLocation", checkpoint)
-                   .trigger(availableNow=True).start())
-    run_until_caught_up(query)
-    return ranking.current()
+    return (totals.writeStream.outputMode("update").foreachBatch(handle)
+                  .option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or CATCH_UP)).start())
+
+
+def stream_top_tags(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str,
+                    checkpoint: str, k: int = 5, files_per_batch: int | None = None) -> DataFrame:
+    """Catch up on every available file, then return the ranking table."""
+    run_until_caught_up(start_top_tags(spark, source_dir, regions, table_path, checkpoint, k, files_per_batch))
+    return SnapshotTable(spark, f"{table_path}/ranking", RANKING_SCHEMA).current()

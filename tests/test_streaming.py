@@ -85,3 +85,19 @@ def test_daily_counts_close_days_and_set_late_lines_aside(spark, scratch):
     assert _rows(got) == _rows(daily_tag_counts(on_time, boxes))
     late = read_late_lines(spark, table)
     assert late.where(F.col("received_at") <= F.to_timestamp(F.date_add("day", 3))).count() == 0
+
+
+def test_word_counts_keep_running_as_files_land(spark, scratch):
+    from tagatlas.sources.snapshots import SnapshotTable
+    from tagatlas.streaming.running_counts import WORD_COUNTS_SCHEMA, start_word_counts
+    _, _, text = _inputs(spark)
+    src, table, ck = (os.path.join(scratch, x) for x in ("src", "table", "ck"))
+    _land(text.where("line_id % 2 = 0"), src, "line_id", 1)
+    query = start_word_counts(spark, src, table, ck, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _land(text.where("line_id % 2 = 1"), src, "line_id", 1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert _rows(SnapshotTable(spark, table, WORD_COUNTS_SCHEMA).current()) == _rows(word_count(text))
