@@ -274,15 +274,17 @@ def top_tags_from_lines(spark: SparkSession, tables_dir: str, output_path: str |
 
 
 def staged_top_tags_report(lines: DataFrame, regions: DataFrame, counts_path: str,
-                           output_path: str, k: int = DEFAULT_K) -> DataFrame:
+                           output_path: str, k: int = DEFAULT_K,
+                           counts_mode: str = "errorifexists") -> DataFrame:
     """Two stages: save every located (country, tag) count, then rank from the saved table.
 
     The count stage must finish before ranking starts; a failure there stops
-    the job.  The report is one text file ordered by country, then count
-    descending, then tag, replacing earlier output.
+    the job.  The saved table fails on an existing path unless ``counts_mode``
+    says otherwise.  The report is one text file ordered by country, then
+    count descending, then tag, replacing earlier output.
     """
     spark = lines.sparkSession
-    save_counts(line_tag_counts(lines, regions), counts_path, mode="overwrite")
+    save_counts(line_tag_counts(lines, regions), counts_path, mode=counts_mode)
     ranked = top_k_per_group(load_counts(spark, counts_path), k)
     write_sharded(ranked, output_path, "country", ["tag", "cnt"], 1,
                   order_by=[F.col("cnt").desc(), F.col("tag")], mode="overwrite")
@@ -290,9 +292,10 @@ def staged_top_tags_report(lines: DataFrame, regions: DataFrame, counts_path: st
 
 
 def top_tags_staged_job(spark: SparkSession, input_path: str, regions: DataFrame, counts_path: str,
-                        output_path: str, k: int = DEFAULT_K) -> DataFrame:
+                        output_path: str, k: int = DEFAULT_K, counts_mode: str = "errorifexists") -> DataFrame:
     """Whole two-stage job over raw record files under ``input_path``."""
-    return staged_top_tags_report(read_lines(spark, input_path), regions, counts_path, output_path, k)
+    return staged_top_tags_report(read_lines(spark, input_path), regions, counts_path, output_path, k,
+                                  counts_mode)
 
 
 def top_tags_staged_from_lines(spark: SparkSession, tables_dir: str, counts_path: str | None = None,

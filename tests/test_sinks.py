@@ -103,3 +103,45 @@ def test_counts_round_trip_keeps_values_and_types(spark, scratch):
     with pytest.raises(Exception):
         counts_round_trip(df, os.path.join(scratch, "c"))
     assert counts_round_trip(df.limit(1), os.path.join(scratch, "c"), mode="overwrite").count() == 1
+
+
+def _country_of(line):
+    return line.split("\t")[0]
+
+
+def test_top_tags_jobs_over_record_files(spark, scratch):
+    from tagatlas.operators.ranking import top_k_per_group
+    from tagatlas.plans import line_queries as lq
+    d = tables_dir("sf0.01")
+    lines = spark.read.parquet(f"{d}/photo_lines.parquet")
+    boxes = spark.read.parquet(f"{d}/country_boxes.parquet")
+    src = os.path.join(scratch, "records")
+    lines.select("line").repartition(4).write.text(src)
+    expected = sorted(tuple(r) for r in top_k_per_group(lq.line_tag_counts(lines, boxes), 5)
+                      .select("country", "tag", "cnt", "rnk").collect())
+    out = os.path.join(scratch, "report")
+    write_kv_text(spark.createDataFrame([("old", "x", 1)], "country string, tag string, cnt bigint"),
+                  out, "country", ["tag", "cnt"])
+    got = lq.top_tags_job(spark, src, boxes, out, 5)
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    files = _files(out)
+    assert 1 <= len(files) <= 3
+    owner = {}
+    for f in files:
+        per_country = {}
+        for ln in _file_lines(f):
+            assert owner.setdefault(_country_of(ln), f) == f
+            per_country.setdefault(_country_of(ln), []).append(ln)
+        for country, lns in per_country.items():
+            ranked = [ln for ln in sorted((r for r in expected if r[0] == country), key=lambda r: r[3])]
+            assert lns == [f"{c}\t{t}, {n}" for c, t, n, _ in ranked]
+    counts = os.path.join(scratch, "counts")
+    staged_out = os.path.join(scratch, "staged")
+    staged = lq.top_tags_staged_job(spark, src, boxes, counts, staged_out, 5)
+    assert sorted(tuple(r) for r in staged.collect()) == expected
+    (only,) = _files(staged_out)
+    keys = [(ln.split("\t")[0].encode(), -int(ln.rsplit(", ", 1)[1]), ln.split("\t", 1)[1].rsplit(", ", 1)[0].encode())
+            for ln in _file_lines(only)]
+    assert keys == sorted(keys)
+    with pytest.raises(Exception):
+        lq.top_tags_staged_job(spark, src, boxes, counts, staged_out, 5)
