@@ -11,25 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagatlas.functions.evaluation import spread
+from tagatlas.functions.parsing import parse_decimal, parse_integer
 from tagatlas.operators import geo
 from tagatlas.operators.counting import tag_counts
 from tagatlas.operators.ranking import rank_rows, top_k_per_group
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.plans.count_queries import parse_count_lines
+from tagatlas.plans.reference_sql import (
+    LINE_FIELDS_CTE, DECIMAL_RE, decimal_sql, integer_sql, split_tags_sql, strip_sql, top_k_sql,
+)
+from tagatlas.session import fresh_path
 from tagatlas.sources.count_tables import load_counts, save_counts
 from tagatlas.sources.photo_records import (
-    field, parse_photo_lines, quarantine, require_all_readable, usable_geotags, with_fields,
+    PHOTO_FIELDS, field, parse_photo_lines, quarantine, require_all_readable, usable_geotags, with_fields,
 )
-from tagatlas.functions.parsing import parse_decimal, parse_integer
-from tagatlas.functions.evaluation import spread
 from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
-from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
-from tagatlas.sources.photo_records import PHOTO_FIELDS
-from tagatlas.plans.reference_sql import (
-    LINE_FIELDS_CTE, DECIMAL_RE, decimal_sql, integer_sql, split_tags_sql, strip_sql, top_k_sql,
-)
-from tagatlas.sources.text_files import read_lines, write_kv_text, write_sharded
+from tagatlas.sources.text_files import read_lines, write_sharded
 
 DEFAULT_K = 5
 JOB_SHARDS = 3

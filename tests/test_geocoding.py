@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from tagatlas.operators import geo
 from tagatlas.plans.photo_queries import top_tags

@@ -63,3 +63,17 @@ def test_sort_by_key_uses_byte_order(spark):
     rows = sort_by_key(spark, tables_dir("sf0.01")).collect()
     keys = [(r["country"].encode(), r["tag"].encode()) for r in sorted(rows, key=lambda r: r["pos"])]
     assert keys == sorted(keys)
+
+
+def test_histogram_matches_counts_and_max_items_keeps_the_top(spark):
+    photos, boxes = _tables(spark)
+    counts = pq.located_tag_counts(photos, boxes).cache()
+    exact = {}
+    for r in counts.collect():
+        exact.setdefault(r["country"], {})[r["tag"]] = r["cnt"]
+    full = {r["country"]: (dict(r["tags"]), r["n_tags"]) for r in pq.histogram(counts).collect()}
+    assert {c: m for c, (m, _) in full.items()} == exact
+    assert all(n == len(m) for m, n in full.values())
+    top2 = {r["country"]: dict(r["tags"]) for r in pq.histogram(counts, max_items=2).collect()}
+    ranked = {(r["country"], r["tag"]) for r in top_k_per_group(counts, 2).collect()}
+    assert {(c, t) for c, m in top2.items() for t in m} == ranked
