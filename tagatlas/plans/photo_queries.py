@@ -454,3 +454,30 @@ scored AS (
 ranked AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY lift DESC, cnt DESC, tag) AS rnk FROM scored)
 SELECT country, tag, cnt, lift, CAST(rnk AS INTEGER) AS rnk FROM ranked WHERE rnk <= {DEFAULT_K}
 """
+
+# ---------------------------------------------------------------- monthly rankings
+
+def upload_month(seconds_text) -> F.Column:
+    """First day (UTC) of the month of whole seconds since 1970, or null when not an integer."""
+    from tagatlas.functions.parsing import parse_integer
+    days = F.floor(parse_integer(seconds_text) / F.lit(86400)).try_cast("int")
+    return F.trunc(F.date_from_unix_date(days), "month")
+
+
+def top_tags_by_country_month(spark: SparkSession, tables_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """The ``k`` most used tags per country and upload month, for seasonal tagging."""
+    photos = _photos(spark, tables_dir).withColumn("month", upload_month(F.col("date_uploaded")))
+    photos = photos.where(F.col("month").isNotNull())
+    counts = located_tag_counts(photos, _regions(spark, tables_dir), group=("country", "month"))
+    return top_k_per_group(counts, k, ["country", "month"]).select("country", "month", "tag", "cnt", "rnk")
+
+
+TOP_TAGS_BY_COUNTRY_MONTH_SQL = f"""WITH {LOCATED_PHOTOS_CTE},
+monthly AS (
+  SELECT country,
+         CAST(date_trunc('month', make_timestamp(CAST(trim(date_uploaded) AS BIGINT) * 1000000)) AS DATE) AS month,
+         unnest({split_tags_sql('user_tags')}) AS tag
+  FROM located WHERE country IS NOT NULL AND regexp_matches(trim(date_uploaded), '^[+-]?[0-9]+$')),
+monthly_totals AS (SELECT country, month, tag, count(*) AS cnt FROM monthly GROUP BY country, month, tag)
+{top_k_sql('monthly_totals', DEFAULT_K, 'country, month', cols='country, month, tag, cnt')}
+"""
