@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-_COMMIT_SCHEMA = "version long, batch_id string, snapshot string"
+_COMMIT_SCHEMA = "version long, batch_id string, snapshot string, note string"
 
 
 class SnapshotTable:
@@ -66,8 +66,12 @@ class SnapshotTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
 
-    def commit(self, df: DataFrame, batch_id: str) -> int:
-        """Write ``df`` as the next snapshot and record it; returns its version."""
+    def commit(self, df: DataFrame, batch_id: str, note: str | None = None) -> int:
+        """Write ``df`` as the next snapshot and record it; returns its version.
+
+        ``note`` is kept in the commit row, for small values that must change
+        together with the table (such as a stream's clock).
+        """
         commits = self.commits()
         version = commits[-1]["version"] + 1 if commits else 1
         snapshot = f"{self.path}/v{version:06d}-{uuid.uuid4().hex}"
@@ -79,7 +83,7 @@ class SnapshotTable:
               .partitionBy(*self.partition_by).parquet(snapshot)
         else:
             df.write.mode("errorifexists").parquet(snapshot)
-        row = Row(version=version, batch_id=batch_id, snapshot=snapshot)
+        row = Row(version=version, batch_id=batch_id, snapshot=snapshot, note=note)
         self.spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").json(self._log)
         self._commits = [*commits, row]
         return version

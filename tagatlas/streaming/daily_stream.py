@@ -21,14 +21,13 @@ from tagatlas.operators import geo
 from tagatlas.operators.counting import merge_counts
 from tagatlas.operators.tokens import explode_tags
 from tagatlas.sources.photo_records import field, usable_geotags, with_fields
-from tagatlas.sources.snapshots import SnapshotTable, merge_batch, read_or_empty
+from tagatlas.sources.snapshots import SnapshotTable, read_or_empty
 from tagatlas.streaming.common import CATCH_UP, arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
 
 SETTLE_SECONDS = 48 * 3600
 DAY_SECONDS = 86400
 DAILY_SCHEMA = "day date, country string, tag string, cnt bigint"
-CLOCK_SCHEMA = "clock timestamp"
 LATE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, day date, line string"
 
 
@@ -59,7 +58,6 @@ def start_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the daily job over files landing in ``source_dir``; returns the running query."""
     stream = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
-    clock_table = SnapshotTable(spark, f"{table_path}/clock", CLOCK_SCHEMA)
     open_table = SnapshotTable(spark, f"{table_path}/open", DAILY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,24 +65,27 @@ def start_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame,
         if name in open_table.merged_batches():
             return
         batch = batch.persist()
-        before = clock_table.current().first()
-        clock_before = before["clock"] if before else None
-        merge_batch(clock_table, batch.select(F.max("received_at").alias("clock")), name,
-                    lambda cur, b: cur.unionByName(b).select(F.max("clock").alias("clock")))
-        clock = clock_table.current().first()["clock"]
+        # the arrival clock (latest received_at, in microseconds) travels in the open table's commits
+        commits = open_table.commits()
+        before = int(commits[-1]["note"]) if commits and commits[-1]["note"] else None
+        newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        known = [c for c in (before, newest) if c is not None]
+        clock = max(known) if known else None
         dated = upload_day(batch)
         late = F.col("received_at") > F.col("close_at")
-        if clock_before is not None:
-            late = late | (F.col("close_at") < F.lit(clock_before))
+        if before is not None:
+            late = late | (F.col("close_at") < F.timestamp_micros(F.lit(before)))
         (dated.where(late).select("line_id", "source_file", "received_at", "day", "line")
               .write.mode("overwrite").parquet(f"{table_path}/late/{name}"))
         counted = daily_tag_counts(dated.where(~late).drop("day", "close_at"), regions)
         totals = merge_counts([open_table.current(), counted], ["day", "country", "tag"])
         close_at = F.timestamp_seconds((F.unix_date("day").cast("bigint") + 1) * DAY_SECONDS + SETTLE_SECONDS)
-        totals = totals.withColumn("_closed", close_at < F.lit(clock)).persist()
+        closed = close_at < F.timestamp_micros(F.lit(clock)) if clock is not None else F.lit(False)
+        totals = totals.withColumn("_closed", closed).persist()
         (totals.where("_closed").drop("_closed")
                .write.mode("overwrite").parquet(f"{table_path}/closed/{name}"))
-        open_table.commit(totals.where(~F.col("_closed")).drop("_closed"), name)
+        open_table.commit(totals.where(~F.col("_closed")).drop("_closed"), name,
+                          note=None if clock is None else str(clock))
         totals.unpersist()
         batch.unpersist()
 
