@@ -115,3 +115,19 @@ def test_project_geotags_parses_text_coordinates(spark):
     assert rows["c"]["longitude"] is None
     with pytest.raises(Exception, match="not a number"):
         geo.project_geotags(df, strict=True).collect()
+
+
+def test_reverse_geocode_equals_box_join_then_min_by(spark, data_root):
+    from pyspark.sql import functions as F
+    photos = (spark.read.parquet(f"{data_root}/sf0.01/photos.parquet")
+                   .select("longitude", "latitude").withColumn("rid", F.monotonically_increasing_id())
+                   .checkpoint(eager=True))
+    boxes = spark.read.parquet(f"{data_root}/sf0.01/country_boxes.parquet")
+    for cell in (5.0, 10.0, 30.0):
+        pairs = geo.box_join(photos, boxes, cell_deg=cell)
+        nearest = pairs.groupBy("rid").agg(
+            F.min_by("country", F.struct("distance", "country_id")).alias("country"))
+        via_pairs = {r["rid"]: r["country"] for r in nearest.collect()}
+        direct = {r["rid"]: r["country"] for r in geo.reverse_geocode(photos, boxes, cell_deg=cell).collect()
+                  if r["country"] is not None}
+        assert via_pairs == direct
