@@ -11,7 +11,7 @@ from tagatlas.functions.splitting import split_tags, split_words
 WS = "[ \t\n\x0b\f\r]+"
 
 
-def reference_split(text: str, pattern: str) -> list[str]:
+def plain_split(text: str, pattern: str) -> list[str]:
     """Cut at every match; drop trailing empty pieces; an empty input is one empty piece."""
     if text == "":
         return [""]
@@ -27,15 +27,15 @@ line_text = st.text(alphabet="ab \t\x0b\f\r\n é", max_size=12)
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(tag_text, min_size=1, max_size=40))
-def test_tag_split_matches_reference(spark, texts):
+def test_tag_split_matches_plain_rule(spark, texts):
     rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", split_tags(F.col("s")).alias("t"))
     for r in rows.collect():
-        assert r["t"] == reference_split(r["s"], ","), r["s"]
+        assert r["t"] == plain_split(r["s"], ","), r["s"]
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(line_text, min_size=1, max_size=40))
-def test_word_split_matches_reference(spark, texts):
+def test_word_split_matches_plain_rule(spark, texts):
     rows = spark.createDataFrame([(t,) for t in texts], "s string").select("s", split_words(F.col("s")).alias("w"))
     for r in rows.collect():
-        assert r["w"] == reference_split(r["s"], WS), repr(r["s"])
+        assert r["w"] == plain_split(r["s"], WS), repr(r["s"])
