@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import top_k_per_group
 
+MAX_CENTRES = 1_000_000  # centres travel through the driver each iteration
+
 
 def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> DataFrame:
     gx, gy = F.floor(F.col(x) / resolution), F.floor(F.col(y) / resolution)
@@ -85,7 +87,10 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
                    .withColumn("tag", F.format_string("%012d:%012d", F.col("_ix") + 10**9,
                                                       F.col("_iy") + 10**9)))
     seeds = top_k_per_group(coarse, k, group, "cnt", "tag", "hotspot")
-    centres = seeds.select(F.col(group).alias("country"), "hotspot", "cx", "cy").collect()
+    seeds = seeds.select(F.col(group).alias("country"), "hotspot", "cx", "cy")
+    centres = seeds.limit(MAX_CENTRES + 1).collect()
+    if len(centres) > MAX_CENTRES:
+        raise ValueError(f"more than {MAX_CENTRES} centres; group by a coarser key")
     for _ in range(iterations):
         moved = (_assign(cells, _centre_table(spark, centres), group)
                  .groupBy(F.col(group).alias("country"), "hotspot")
