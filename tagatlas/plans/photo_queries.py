@@ -481,3 +481,56 @@ monthly AS (
 monthly_totals AS (SELECT country, month, tag, count(*) AS cnt FROM monthly GROUP BY country, month, tag)
 {top_k_sql('monthly_totals', DEFAULT_K, 'country, month', cols='country, month, tag, cnt')}
 """
+
+# ---------------------------------------------------------------- rising and falling tags
+
+def tag_trends_from_counts(counts: DataFrame, k: int = DEFAULT_K, min_count: int = MIN_LOCAL_COUNT) -> DataFrame:
+    """Rising and falling tags per country from (country, period, tag, cnt) counts.
+
+    ``period`` is ``before`` or ``after``.  A tag's share is its count over
+    its country's tag occurrences in that period; ``change`` is the share
+    after minus the share before.  Tags used ``min_count`` times in both
+    periods together are ranked, in countries with tags in both periods.
+    """
+    from pyspark.sql import Window
+    totals = (counts.groupBy("country").agg(
+        F.sum(F.when(F.col("period") == "before", F.col("cnt"))).alias("n_before"),
+        F.sum(F.when(F.col("period") == "after", F.col("cnt"))).alias("n_after"))
+        .where(F.col("n_before").isNotNull() & F.col("n_after").isNotNull()))
+    per_tag = counts.groupBy("country", "tag").agg(
+        F.coalesce(F.sum(F.when(F.col("period") == "before", F.col("cnt"))), F.lit(0)).alias("cnt_before"),
+        F.coalesce(F.sum(F.when(F.col("period") == "after", F.col("cnt"))), F.lit(0)).alias("cnt_after"))
+    # one row per country: bounded by the box table
+    scored = (per_tag.where(F.col("cnt_before") + F.col("cnt_after") >= min_count)
+                     .join(F.broadcast(totals), "country")
+                     .withColumn("change", F.col("cnt_after") / F.col("n_after") - F.col("cnt_before") / F.col("n_before")))
+    out = []
+    for direction, order in (("rising", F.desc("change")), ("falling", F.asc("change"))):
+        w = Window.partitionBy("country").orderBy(order, "tag")
+        ranked = scored.withColumn("rnk", F.row_number().over(w).cast("int")).where(F.col("rnk") <= k)
+        out.append(ranked.select("country", F.lit(direction).alias("direction"), "tag",
+                                 F.col("cnt_before").cast("bigint"), F.col("cnt_after").cast("bigint"),
+                                 "change", "rnk"))
+    return out[0].unionByName(out[1])
+
+
+def tag_trends(spark: SparkSession, tables_dir: str, split_at: int | None = None, k: int = DEFAULT_K,
+               min_count: int = MIN_LOCAL_COUNT) -> DataFrame:
+    """Tags gaining or losing the most share of each country's tagging across a split time.
+
+    ``split_at`` is in whole seconds since 1970 (upload time); by default it
+    is the approximate median upload time of the located records.
+    """
+    from tagatlas.functions.parsing import parse_integer
+    photos = _photos(spark, tables_dir).withColumn("_secs", parse_integer(F.col("date_uploaded")))
+    photos = photos.where(F.col("_secs").isNotNull())
+    regions = _regions(spark, tables_dir)
+    if split_at is None:
+        located = locate(photos, regions, ("_secs",))
+        split_at = located.agg(F.percentile_approx("_secs", 0.5, 10000)).first()[0]
+        if split_at is None:
+            return spark.createDataFrame([], "country string, direction string, tag string, cnt_before bigint, "
+                                             "cnt_after bigint, change double, rnk int")
+    dated = photos.withColumn("period", F.when(F.col("_secs") >= F.lit(split_at), "after").otherwise("before"))
+    counts = located_tag_counts(dated, regions, group=("country", "period"))
+    return tag_trends_from_counts(counts, k, min_count)

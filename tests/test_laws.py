@@ -77,3 +77,43 @@ def test_histogram_matches_counts_and_max_items_keeps_the_top(spark):
     top2 = {r["country"]: dict(r["tags"]) for r in pq.histogram(counts, max_items=2).collect()}
     ranked = {(r["country"], r["tag"]) for r in top_k_per_group(counts, 2).collect()}
     assert {(c, t) for c, m in top2.items() for t in m} == ranked
+
+
+def test_tag_trends_match_brute_force(spark):
+    from collections import Counter
+    photos, boxes = _tables(spark)
+    split = 1262304000  # 2010-01-01
+    got = {(r["country"], r["direction"], r["rnk"]): (r["tag"], r["cnt_before"], r["cnt_after"])
+           for r in pq.tag_trends(spark, tables_dir("sf0.01"), split_at=split).collect()}
+    rows = pq.locate(photos, boxes, ("user_tags", "date_uploaded")).collect()
+    counts = {"before": Counter(), "after": Counter()}
+    for r in rows:
+        period = "after" if int(r["date_uploaded"]) >= split else "before"
+        for t in _split_tags(r["user_tags"]):
+            counts[period][(r["country"], t)] += 1
+    n = {p: Counter() for p in counts}
+    for p, c in counts.items():
+        for (country, _), v in c.items():
+            n[p][country] += v
+    expected = {}
+    for country in set(n["before"]) & set(n["after"]):
+        tags = {t for (c, t) in list(counts["before"]) + list(counts["after"]) if c == country}
+        scored = []
+        for t in tags:
+            b, a = counts["before"][(country, t)], counts["after"][(country, t)]
+            if a + b >= 5:
+                scored.append((a / n["after"][country] - b / n["before"][country], t, b, a))
+        for direction, key in (("rising", lambda s: (-s[0], s[1].encode())), ("falling", lambda s: (s[0], s[1].encode()))):
+            for i, s in enumerate(sorted(scored, key=key)[:5], start=1):
+                expected[(country, direction, i)] = (s[1], s[2], s[3])
+    assert got == expected
+
+
+def _split_tags(text):
+    """Comma list cut with trailing empty pieces dropped (the record rule)."""
+    if text == "":
+        return [""]
+    pieces = text.split(",")
+    while pieces and pieces[-1] == "":
+        pieces.pop()
+    return pieces
