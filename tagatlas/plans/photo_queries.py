@@ -519,15 +519,15 @@ def tag_trends(spark: SparkSession, tables_dir: str, split_at: int | None = None
     """Tags gaining or losing the most share of each country's tagging across a split time.
 
     ``split_at`` is in whole seconds since 1970 (upload time); by default it
-    is the approximate median upload time of the located records.
+    is the approximate median upload time of all records with an integer
+    upload time (one scalar from a percentile sketch, no geocoding).
     """
     from tagatlas.functions.parsing import parse_integer
     photos = _photos(spark, tables_dir).withColumn("_secs", parse_integer(F.col("date_uploaded")))
     photos = photos.where(F.col("_secs").isNotNull())
     regions = _regions(spark, tables_dir)
     if split_at is None:
-        located = locate(photos, regions, ("_secs",))
-        split_at = located.agg(F.percentile_approx("_secs", 0.5, 10000)).first()[0]
+        split_at = photos.agg(F.percentile_approx("_secs", 0.5, 10000)).first()[0]
         if split_at is None:
             return spark.createDataFrame([], "country string, direction string, tag string, cnt_before bigint, "
                                              "cnt_after bigint, change double, rnk int")
