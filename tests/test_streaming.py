@@ -101,3 +101,18 @@ def test_word_counts_keep_running_as_files_land(spark, scratch):
     finally:
         query.stop()
     assert _rows(SnapshotTable(spark, table, WORD_COUNTS_SCHEMA).current()) == _rows(word_count(text))
+
+
+def test_replayed_micro_batch_is_applied_once(spark, scratch):
+    from tagatlas.sources.snapshots import SnapshotTable
+    from tagatlas.streaming.common import upsert_each_batch
+    from tagatlas.streaming.running_counts import WORD_COUNTS_SCHEMA
+    table = SnapshotTable(spark, os.path.join(scratch, "t"), WORD_COUNTS_SCHEMA)
+    handle = upsert_each_batch(table, ["word"])
+    first = spark.createDataFrame([("a", 2), ("b", 1)], WORD_COUNTS_SCHEMA)
+    handle(first, 0)
+    handle(first, 0)  # the same micro-batch delivered again after a failure
+    handle(spark.createDataFrame([("a", 5)], WORD_COUNTS_SCHEMA), 1)
+    fresh = SnapshotTable(spark, os.path.join(scratch, "t"), WORD_COUNTS_SCHEMA)
+    assert sorted(tuple(r) for r in fresh.current().collect()) == [("a", 5), ("b", 1)]
+    assert [c["batch_id"] for c in fresh.commits()] == ["batch-0", "batch-1"]
