@@ -8,10 +8,11 @@ the field rules and the reasons a line is rejected.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagatlas.functions.evaluation import spread
+from tagatlas.functions.evaluation import spread, with_evaluated_once
 from tagatlas.functions.parsing import parse_decimal, parse_integer
 from tagatlas.operators import geo
 from tagatlas.operators.counting import tag_counts
@@ -24,7 +25,8 @@ from tagatlas.plans.reference_sql import (
 from tagatlas.session import fresh_path
 from tagatlas.sources.count_tables import load_counts, save_counts
 from tagatlas.sources.photo_records import (
-    PHOTO_FIELDS, field, parse_photo_lines, quarantine, require_all_readable, usable_geotags, with_fields,
+    PHOTO_FIELDS, field, parse_photo_lines, quarantine, rejection_reason, require_all_readable, usable_geotags,
+    with_fields,
 )
 from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
 from tagatlas.sources.tables import read_table
@@ -81,6 +83,25 @@ def _replacing(line_ids: DataFrame, table: SnapshotTable):
     return combine
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """Every line judged once: its rejection reason and what each outcome needs.
+
+    Accepted lines (no reason) carry the parsed fields of a located record;
+    rejected lines carry their raw text.  The line is split a single time.
+    """
+    fields = F.col("_fields")
+    judged = with_evaluated_once(with_fields(lines), rejection_reason(F.col("line"), fields), "reason")
+    ok = F.col("reason").isNull()
+    return judged.select(
+        "line_id", "source_file", "reason",
+        F.when(~ok, F.col("line")).alias("line"),
+        F.when(ok, parse_integer(field(fields, "photo_id"))).alias("photo_id"),
+        F.when(ok, field(fields, "user_id")).alias("user_id"),
+        F.when(ok, field(fields, "user_tags")).alias("user_tags"),
+        F.when(ok, parse_decimal(field(fields, "longitude"))).alias("longitude"),
+        F.when(ok, parse_decimal(field(fields, "latitude"))).alias("latitude"))
+
+
 def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
                      quarantine_path: str, strict: bool = False) -> DataFrame:
     """Load raw lines into a located-records table and a quarantine table.
@@ -88,7 +109,9 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     The located table is partitioned by country.  Rows are keyed by
     ``line_id``: loading lines that were loaded before replaces their rows.
     With ``strict`` the whole load fails at the first rejected line and
-    nothing is written.  Returns the current located table.
+    nothing is written.  Each line is parsed once; the judged lines (narrow
+    columns, raw text only for rejected ones) are kept for both writes.
+    Returns the current located table.
     """
     spark = lines.sparkSession
     if strict:
@@ -96,11 +119,17 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     batch_id = batch_fingerprint(lines.select("line_id", "line"))
     located = SnapshotTable(spark, located_path, LOCATED_SCHEMA, partition_by=("country",))
     rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA)
-    bad = quarantine(lines, "line", keep=("line_id", "source_file", "line")).select(
-        "line_id", "source_file", "reason", "line")
-    line_ids = lines.select("line_id")
-    merge_batch(rejected, bad, batch_id, _replacing(line_ids, rejected))
-    merge_batch(located, readable_located(lines, regions), batch_id, _replacing(line_ids, located))
+    judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line")
+        good = judged.where(F.col("reason").isNull()).select(
+            "line_id", "photo_id", "user_id", "user_tags", "longitude", "latitude")
+        line_ids = lines.select("line_id")
+        merge_batch(rejected, bad, batch_id, _replacing(line_ids, rejected))
+        merge_batch(located, geo.reverse_geocode(good, regions).select(*LOCATED_COLUMNS), batch_id,
+                    _replacing(line_ids, located))
+    finally:
+        judged.unpersist()
     return located.current()
 
 
