@@ -117,3 +117,32 @@ def _split_tags(text):
     while pieces and pieces[-1] == "":
         pieces.pop()
     return pieces
+
+
+def test_top_tags_under_a_hot_country_and_tag(spark):
+    from collections import Counter
+    boxes = spark.read.parquet(f"{tables_dir('sf0.01')}/country_boxes.parquet")
+    centres = [(r["centre_lon"], r["centre_lat"]) for r in boxes.where("min_lon < max_lon AND min_lat < max_lat")
+               .orderBy("country_id").limit(12).collect()]
+    # made-up records: a third of them at one place with one very common tag
+    rows = []
+    for i in range(6000):
+        lon, lat = centres[0] if i % 3 == 0 else centres[1 + i % 11]
+        tags = "hot,hot" if i % 3 == 0 else f"t{i % 17},hot,t{i % 5}"
+        rows.append((lon, lat, tags))
+    photos = spark.createDataFrame(rows, "longitude double, latitude double, user_tags string").repartition(6)
+    got = sorted(tuple(r) for r in pq.top_tags(photos, boxes, 3).collect())
+    located = {(r["longitude"], r["latitude"]): r["country"] for r in
+               pq.geo.reverse_geocode(photos.select("longitude", "latitude").distinct(), boxes).collect()}
+    counts = Counter()
+    for lon, lat, tags in rows:
+        if located[(lon, lat)] is not None:
+            for t in tags.split(","):
+                counts[(located[(lon, lat)], t)] += 1
+    expected = []
+    for country in {c for c, _ in counts}:
+        ranked = sorted(((-n, t.encode(), t, n) for (c, t), n in counts.items() if c == country))[:3]
+        expected += [(country, t, n, i) for i, (_, _, t, n) in enumerate(ranked, start=1)]
+    assert got == sorted(expected)
+    plan = pq.top_tags(photos, boxes, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
