@@ -528,3 +528,30 @@ def tag_trends(spark: SparkSession, tables_dir: str, split_at: int | None = None
     dated = photos.withColumn("period", F.when(F.col("_secs") >= F.lit(split_at), "after").otherwise("before"))
     counts = located_tag_counts(dated, regions, group=("country", "period"))
     return tag_trends_from_counts(counts, k, min_count)
+
+# ---------------------------------------------------------------- where each tag is used
+
+TAG_HOME_K = 3
+
+
+def tag_home_countries(spark: SparkSession, tables_dir: str, k: int = TAG_HOME_K) -> DataFrame:
+    """For each tag, its ``k`` countries by share of the tag's located occurrences.
+
+    Counts are aggregated per (country, tag) first, so even the most common
+    tag reaches its window as one row per country.  Ties go to the country
+    code in byte order.
+    """
+    counts = located_tag_counts(_photos(spark, tables_dir), _regions(spark, tables_dir))
+    per_tag = Window.partitionBy("tag")
+    ranked = (counts.withColumn("_total", F.sum("cnt").over(per_tag))
+                    .withColumn("rnk", F.row_number().over(per_tag.orderBy(F.desc("cnt"), "country")).cast("int"))
+                    .where(F.col("rnk") <= k))
+    return ranked.select("tag", "country", "cnt", (F.col("cnt") / F.col("_total")).alias("share"), "rnk")
+
+
+TAG_HOME_COUNTRIES_SQL = f"""
+WITH {LOCATED_TAGS_CTE},
+ranked AS (SELECT *, sum(cnt) OVER (PARTITION BY tag) AS total,
+                  row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, country) AS rnk FROM tag_totals)
+SELECT tag, country, cnt, cnt / total AS share, CAST(rnk AS INTEGER) AS rnk FROM ranked WHERE rnk <= {TAG_HOME_K}
+"""
