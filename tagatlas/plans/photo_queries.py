@@ -555,3 +555,33 @@ ranked AS (SELECT *, sum(cnt) OVER (PARTITION BY tag) AS total,
                   row_number() OVER (PARTITION BY tag ORDER BY cnt DESC, country) AS rnk FROM tag_totals)
 SELECT tag, country, cnt, cnt / total AS share, CAST(rnk AS INTEGER) AS rnk FROM ranked WHERE rnk <= {TAG_HOME_K}
 """
+
+# ---------------------------------------------------------------- accounts that dominate a place
+
+BULK_SHARE = 0.1
+
+
+def bulk_uploaders_by_country(spark: SparkSession, tables_dir: str, share: float = BULK_SHARE) -> DataFrame:
+    """Owners holding more than ``share`` of a country's located records.
+
+    Per-owner counts are aggregated per (country, owner); country totals are
+    one row per country (bounded by the box table) and broadcast, so no task
+    ever holds all owners of a country.
+    """
+    located = locate(_photos(spark, tables_dir), _regions(spark, tables_dir), ("user_id",))
+    per_owner = located.groupBy("country", "user_id").agg(F.count(F.lit(1)).alias("photos"))
+    totals = located.groupBy("country").agg(F.count(F.lit(1)).alias("country_photos"))
+    return (per_owner.join(F.broadcast(totals), "country")
+                     .withColumn("share", F.col("photos") / F.col("country_photos"))
+                     .where(F.col("share") > F.lit(share))
+                     .select("country", "user_id", "photos", "country_photos", "share"))
+
+
+BULK_UPLOADERS_BY_COUNTRY_SQL = f"""
+WITH {LOCATED_PHOTOS_CTE},
+per_owner AS (SELECT country, user_id, count(*) AS photos FROM located WHERE country IS NOT NULL
+              GROUP BY country, user_id),
+totals AS (SELECT country, count(*) AS country_photos FROM located WHERE country IS NOT NULL GROUP BY country)
+SELECT country, user_id, photos, country_photos, photos / country_photos AS share
+FROM per_owner JOIN totals USING (country) WHERE photos / country_photos > {BULK_SHARE}
+"""

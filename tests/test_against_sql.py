@@ -23,6 +23,7 @@ CASES = {
     "top_tags_by_country_and_media": (pq.top_tags_by_country_and_media, pq.TOP_TAGS_BY_COUNTRY_AND_MEDIA_SQL),
     "top_tags_by_country_year": (pq.top_tags_by_country_year, pq.TOP_TAGS_BY_COUNTRY_YEAR_SQL),
     "top_tags_per_user": (pq.top_tags_per_user, pq.TOP_TAGS_PER_USER_SQL),
+    "bulk_uploaders_by_country": (pq.bulk_uploaders_by_country, pq.BULK_UPLOADERS_BY_COUNTRY_SQL),
     "tag_home_countries": (pq.tag_home_countries, pq.TAG_HOME_COUNTRIES_SQL),
     "top_tags_by_country_month": (pq.top_tags_by_country_month, pq.TOP_TAGS_BY_COUNTRY_MONTH_SQL),
     "photos_per_country": (pq.photos_per_country, pq.PHOTOS_PER_COUNTRY_SQL),
