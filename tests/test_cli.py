@@ -38,3 +38,16 @@ def test_top_tags_commands_agree(spark, scratch):
                  "--regions", boxes], spark) == 0
     one, two = _lines(os.path.join(scratch, "one")), _lines(os.path.join(scratch, "two"))
     assert sorted(one) == sorted(two) and one
+
+
+def test_top_tags_command_reads_a_csv_box_table(spark, scratch):
+    from tagatlas.sources.regions import write_regions_csv
+    d = tables_dir("sf0.01")
+    boxes = spark.read.parquet(f"{d}/country_boxes.parquet")
+    csv_path = os.path.join(scratch, "boxes.csv")
+    write_regions_csv(boxes.coalesce(1), csv_path)
+    records = os.path.join(scratch, "records")
+    spark.read.parquet(f"{d}/photo_lines.parquet").select("line").write.text(records)
+    main(["top-tags", records, os.path.join(scratch, "csv"), "5", "--regions", csv_path], spark)
+    main(["top-tags", records, os.path.join(scratch, "pq"), "5", "--regions", f"{d}/country_boxes.parquet"], spark)
+    assert sorted(_lines(os.path.join(scratch, "csv"))) == sorted(_lines(os.path.join(scratch, "pq")))
