@@ -8,6 +8,7 @@ The package is a set of plain functions over Spark DataFrames:
   sketches, mining, clustering, classification)
 * ``plans``      whole queries and jobs built from the operators
 * ``streaming``  Structured Streaming versions of the counting jobs
+* ``cli``        command line for the whole top-tags and word-count jobs
 """
 
 __version__ = "0.1.0"
