@@ -2,19 +2,23 @@
 
 A text becomes its set of distinct word shingles.  Texts with equal sets are
 one class from the start.  The least values of many universal hash functions
-over a set form its signature, cut into bands; classes that agree on a band
-may be similar.  Within a band's group the links are found in rounds: members
-are compared with one pivot first, and only members that are still in
-different components are compared with each other.  Signatures sort out most
-pairs, and the shingle sets themselves decide the rest.
+over a set form its signature, from which bands are drawn; classes that agree
+on a band may be similar.  In a few rounds each band's members are compared
+with one of them: signatures sort out most pairs, and the whole shingle sets
+decide the rest.
+
+Members that are still apart then are never paired off with each other.  They
+meet only over a shingle among their rarest ones, of which similar sets must
+share one, and at places that leave room for enough common shingles.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.llm.components import connected_components
@@ -22,13 +26,18 @@ from tagatlas.llm.texts import staged, text_measure
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
-BANDS = 25
-BAND_ROWS = 4
-#: How far below the threshold the share of agreeing signature values may be before a pair is given up
-#: (five standard deviations of a 100-value signature).
-SIGNATURE_SLACK = 0.2
-#: Rounds that compare each group with one pivot before the remaining members are compared with each other.
+#: Hash functions; each adds two bits to a text's signature.
+HASHES = 128
+#: Bands, and the values drawn for each of them.  Two texts at a similarity of 0.8 meet in a band with a
+#: probability of 0.9998, at 0.85 of 0.999999.
+BANDS = 36
+BAND_ROWS = 7
+#: How many standard deviations fewer agreeing signature values than expected at the threshold rule a pair out.
+DEVIATIONS = 5
+#: Rounds that compare each band's members with one of them.
 PIVOT_ROUNDS = 3
+#: Counters for how common shingles are; more than one shingle may share a counter, which only costs speed.
+COUNTERS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,26 +75,31 @@ def shingle_hashes(text: str | None, n: int, hashes: dict[bytes, int]) -> np.nda
 
 
 def _least_values(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """The least value of each hash function ``factor * x + term`` over a set."""
-    return np.min([(shingles[i:i + 2048] * factors[:, None] + terms[:, None]).min(axis=1)
-                   for i in range(0, len(shingles), 2048)], axis=0)
+    """The least value of each hash function ``factor * x + term`` over a set, in 32 bits."""
+    values = (shingles >> np.uint64(32)).astype(np.uint32)
+    return np.min([(values[i:i + 2048] * factors[:, None] + terms[:, None]).min(axis=1)
+                   for i in range(0, len(values), 2048)], axis=0)
 
 
-def _signatures(n: int, bands: int, rows: int):
+def _signatures(n: int):
     def start():
         hashes = _WordHashes()
         random = np.random.default_rng(7)
-        factors = random.integers(0, 2**63, bands * rows, np.uint64) * np.uint64(2) + np.uint64(1)
-        terms = random.integers(0, 2**63, bands * rows, np.uint64)
+        factors = random.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
+        terms = random.integers(0, 2**32, HASHES, np.uint32)
+        drawn = np.array([random.permutation(HASHES)[:BAND_ROWS] for _ in range(BANDS)])
+        weights = random.integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+        shifts = np.tile(np.arange(0, 64, 2, dtype=np.uint64), HASHES // 32)
 
         def measure(text):
             shingles = shingle_hashes(text, n, hashes)
             if not len(shingles):
                 return 0, None, None, None, None
-            least = _mixed(_least_values(shingles, factors, terms))
-            keys = _mixed((least.reshape(bands, rows) * factors[:rows]).sum(axis=1)).view(np.int64)
+            least = _mixed(_least_values(shingles, factors, terms).astype(np.uint64) * _MIX)
+            keys = _mixed((least[drawn] * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
+            bits = ((least >> np.uint64(40) & np.uint64(3)) << shifts).reshape(-1, 32).sum(axis=1, dtype=np.uint64)
             digest = np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64).tolist()
-            return len(shingles), *digest, least.astype(np.uint32).view(np.int32), keys
+            return len(shingles), *digest, bits.view(np.int64), keys.view(np.int64)
         return lambda texts: [measure(text) for text in texts]
     return start
 
@@ -97,57 +111,93 @@ def _shingle_sets(n: int):
     return start
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two classes' sizes and signatures allow the asked similarity."""
+    different = F.lit(0)
+    for i in range(HASHES // 32):
+        bits = a["signature"][i].bitwiseXOR(b["signature"][i])
+        different = different + F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
+    # two different values agree in their two bits by chance one time in four
+    share = (1 - percent / 100) * 0.75
+    most = HASHES * share + DEVIATIONS * math.sqrt(HASHES * share * (1 - share))
+    return ((100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])) & (different <= most))
+
+
+def _sets(ids: DataFrame, texts: DataFrame, n: int) -> DataFrame:
+    """``id`` and ``shingles`` of the classes in ``ids``."""
+    found = texts.join(ids.select("id").distinct(), texts["row"] == F.col("id")).select("id", "text")
+    hashes = text_measure({"hashes": "array<long>"}, _shingle_sets(n))("text")["hashes"]
+    return staged(found.select("id", hashes.alias("shingles")), "shingle-sets")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of classes for which 100 * shared >= percent * all shingles holds."""
-    def side(table: DataFrame, name: str, value: str) -> DataFrame:
-        return table.select(F.col("id").alias(name), F.col(value).alias(f"_{name}"))
-
-    agree = F.aggregate(F.zip_with("_a", "_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x)
-    likely = staged(pairs.join(side(classes, "a", "signature"), "a").join(side(classes, "b", "signature"), "b")
-                    .where(agree >= (percent / 100 - SIGNATURE_SLACK) * F.size("_a")).select("a", "b"), "likely-pairs")
-    needed = likely.select(F.col("a").alias("id")).unionByName(likely.select(F.col("b").alias("id"))).distinct()
-    found = texts.join(needed, texts["row"] == needed["id"]).select("id", "text")
-    sets = staged(found.select("id", text_measure({"hashes": "array<long>"}, _shingle_sets(n))("text")["hashes"]
-                               .alias("shingles")), "shingle-sets")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return (likely.join(side(sets, "a", "shingles"), "a").join(side(sets, "b", "shingles"), "b")
-            .withColumn("_shared", shared)
+    return (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("_b")), "b")
+            .withColumn("_shared", F.size(F.array_intersect("_a", "_b")))
             .where(100 * F.col("_shared") >= percent * (F.size("_a") + F.size("_b") - F.col("_shared"))).select("a", "b"))
 
 
+def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of classes with different labels that can be similar, judged by their rarest shingles."""
+    counter = F.pmod(F.col("shingle"), F.lit(COUNTERS)).alias("counter")
+    counts = (sets.select(F.explode("shingles").alias("shingle")).groupBy(counter)
+              .agg(F.count(F.lit(1)).alias("n")).toPandas())
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts["counter"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+    common = sets.sparkSession.sparkContext.broadcast(common)
+
+    def start():
+        def rarest(shingles):
+            order = np.lexsort((shingles, common.value[shingles % COUNTERS]))
+            return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+        return lambda rows: [(rarest(shingles),) for shingles in rows]
+
+    rare = text_measure({"rare": "array<long>"}, start)(F.col("shingles"))["rare"]
+    places = staged(sets.select("id", F.size("shingles").alias("n"), rare.alias("rare")).join(labelled, "id")
+                    .select("id", "label", "n", F.posexplode("rare").alias("place", "shingle")), "rare-shingles")
+    x, y = places.alias("x"), places.alias("y")
+    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") < F.col("y.label"))
+                   & ((100 + percent) * room >= percent * (F.col("x.n") + F.col("y.n"))))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def _classes_by_component(classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of every class that is similar to another one."""
-    members = classes.select("id", F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    members = staged(members.join(shared, ["band", "key"]), "band-members")
+    bands = classes.select("id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
+    members = staged(bands.join(shared, "band"), "band-members")
+    known = classes.select("id", F.struct("id", "n", "signature").alias("one"))
     components = members.select("id", F.col("id").alias("component")).limit(0)
     for turn in range(PIVOT_ROUNDS + 1):
         labelled = members.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        mixed = (labelled.groupBy("band", "key")
+        mixed = (labelled.groupBy("band")
                  .agg(F.min("label").alias("low"), F.max("label").alias("high"),
                       F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id", "label")).alias("pivot"))
-                 .where("low < high"))
-        open_groups = staged(labelled.select("band", "key", "id", "label").join(mixed, ["band", "key"]), "open-groups")
-        if open_groups.isEmpty():
+                 .where("low < high").select("band", "pivot"))
+        groups = staged(labelled.select("band", "id", "label").join(mixed, "band"), "open-groups")
+        if groups.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
-            pairs = (open_groups.where(F.col("label") != F.col("pivot.label"))
-                     .select(F.col("pivot.id").alias("x"), F.col("id").alias("y")))
+            pairs = (groups.where(F.col("label") != F.col("pivot.label"))
+                     .select(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).distinct()
+                     .join(known.select(F.col("id").alias("a"), F.col("one").alias("x")), "a")
+                     .join(known.select(F.col("id").alias("b"), F.col("one").alias("y")), "b"))
+            pairs = staged(pairs.where(_alike(F.col("x"), F.col("y"), percent)).select("a", "b"), "likely-pairs")
+            sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, n)
         else:
-            left = open_groups.select("band", "key", F.col("id").alias("x"), F.col("label").alias("_x"))
-            right = open_groups.select("band", "key", F.col("id").alias("y"), F.col("label").alias("_y"))
-            pairs = left.join(right, ["band", "key"]).where("_x < _y").select("x", "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        links = _similar(pairs, classes, texts, n, percent)
-        known = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
-        components = staged(connected_components(links.unionByName(known))
-                            .select(F.col("node").alias("id"), "component"), "components")
+            sets = _sets(groups, texts, n)
+            pairs = staged(_meeting(groups.select("id", "label").distinct(), sets, percent), "likely-pairs")
+        links = _similar(pairs, sets, percent)
+        components = staged(connected_components(links.unionByName(
+            components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
+            .select(F.col("node").alias("id"), "component"), "components")
     return components
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
-                    min_similarity_percent: int = MIN_SIMILARITY_PERCENT, bands: int = BANDS,
-                    band_rows: int = BAND_ROWS) -> DataFrame:
+                    min_similarity_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """``docs`` with a struct column ``near``: ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id among the texts linked with a row,
@@ -157,8 +207,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     ``docs`` stay as they are, except that one called ``near`` is replaced.
     """
     columns = [c for c in docs.columns if c != "near"]
-    measure = text_measure({"n": "long", "d1": "long", "d2": "long", "signature": "array<int>", "bands": "array<long>"},
-                           _signatures(shingle_words, bands, band_rows))
+    measure = text_measure({"n": "long", "d1": "long", "d2": "long", "signature": "array<long>", "bands": "array<long>"},
+                           _signatures(shingle_words))
     rows = staged(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
                               measure(text).alias("m")), "signatures")
     same_set = ["m.n", "m.d1", "m.d2"]
