@@ -10,19 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagatlas.functions.splitting import _as_col
+from tagatlas.functions.splitting import WHITESPACE, _as_col
 
-_SPACE = "[ \\t\\n\\x0B\\f\\r]"
 # Optionally signed digits.
-INTEGER_PATTERN = "^[+-]?[0-9]+$"
+INTEGER_PATTERN = "^[+-]?[0-9]+\\z"
 # Optionally signed decimal with optional exponent, or NaN, or signed Infinity.
 DECIMAL_PATTERN = ("^(?:[+-]?(?:[0-9]+\\.?[0-9]*|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-                   "|NaN|[+-]?Infinity)$")
+                   "|NaN|[+-]?Infinity)\\z")
 
 
 def strip_space(c: Column | str) -> Column:
     """Drop leading and trailing white space (carriage returns included)."""
-    return F.regexp_replace(_as_col(c), f"^{_SPACE}+|{_SPACE}+\\z", "")
+    return F.btrim(_as_col(c), F.lit(WHITESPACE))
 
 
 def is_decimal_text(c: Column | str) -> Column:

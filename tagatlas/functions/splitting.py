@@ -13,25 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Separator patterns (Java regular expressions).
 COMMA = ","
 TAB = "\t"
 # White space as the record format defines it: space, tab, line feed,
 # vertical tab, form feed and carriage return; no other Unicode space.
-WHITESPACE = "[ \\t\\n\\x0B\\f\\r]+"
+WHITESPACE = " \t\n\x0b\f\r"
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def split_list(c: Column | str, sep: str) -> Column:
-    """Cut ``c`` at every match of ``sep``, dropping trailing empty pieces.
+def split_list(c: Column | str, separators: str, runs: bool = False) -> Column:
+    """Cut ``c`` at every one of the ``separators`` (or run of them), dropping trailing empty pieces.
 
     A null input gives null (so ``explode`` yields no rows).
     """
     c = _as_col(c)
-    stripped = F.regexp_replace(c, f"(?:{sep})+\\z", "")
+    stripped = F.rtrim(c, F.lit(separators))
+    sep = f"[{separators}]+" if runs else separators
     return (F.when(c.isNull(), F.lit(None).cast("array<string>"))
             .when((stripped == "") & (c != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, sep, -1)))
@@ -44,7 +44,7 @@ def split_tags(c: Column | str) -> Column:
 
 def split_words(c: Column | str) -> Column:
     """Text line to its white-space separated words."""
-    return split_list(c, WHITESPACE)
+    return split_list(c, WHITESPACE, runs=True)
 
 
 def split_fields(c: Column | str) -> Column:

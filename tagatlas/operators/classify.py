@@ -16,8 +16,6 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_CLASSES = 10_000
-
 
 def tag_tokens(df: DataFrame, tags: str = "user_tags", keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty verbatim tags of each record, one row per occurrence."""
@@ -43,8 +41,6 @@ class TagCountryModel:
         docs = labelled.groupBy("country", "country_id").agg(F.count(F.lit(1)).alias("docs"))
         toks = pair.groupBy("country").agg(F.sum("n").alias("tokens"))
         stats = docs.join(toks, "country", "left").fillna(0, subset=["tokens"]).collect()
-        if len(stats) > MAX_CLASSES:
-            raise ValueError(f"too many classes for the base-term array: {len(stats)}")
         total_docs = sum(r["docs"] for r in stats)
         classes = [(r["country"], r["country_id"], math.log(r["docs"] / total_docs),
                     math.log(alpha) - math.log(r["tokens"] + alpha * max(vocab, 1)))
@@ -54,9 +50,22 @@ class TagCountryModel:
         return cls(weights, classes, alpha)
 
     def predict(self, records: DataFrame, key: str, tags: str = "user_tags") -> DataFrame:
-        """Best country per record: ``key``, country, country_id, log_score."""
+        """Best country per record: ``key``, country, country_id, log_score.
+
+        Each distinct tag list is scored once, however many records share it.
+        A model without countries predicts nothing.
+        """
+        if not self.classes:
+            return records.select(key, F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("country_id"),
+                                  F.lit(None).cast("double").alias("log_score")).limit(0)
+        scored = self._best(records.select(tags).distinct(), tags)
+        return (records.select(key, F.col(tags).alias("_list")).join(scored, F.col("_list").eqNullSafe(F.col(tags)))
+                .select(key, "country", "country_id", "log_score"))
+
+    def _best(self, lists: DataFrame, tags: str) -> DataFrame:
+        """Best country of each tag list."""
         # numbered and saved once, so every branch below sees the same ids
-        rec = records.select(key, tags).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
+        rec = lists.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
         tokens = tag_tokens(rec, tags, ("_rid",))
         length = tokens.groupBy("_rid").agg(F.count(F.lit(1)).alias("_len"))
         rec = rec.join(length, "_rid", "left").fillna(0, subset=["_len"])
@@ -65,7 +74,7 @@ class TagCountryModel:
         base = F.array_max(F.transform(table, lambda p: F.struct(
             (p["a"] + F.col("_len") * p["b"]).alias("score"), (-p["country_id"]).alias("neg_id"),
             p["country_id"].alias("country_id"), p["country"].alias("country"))))
-        best_base = rec.select("_rid", key, "_len", base.alias("_b"))
+        best_base = rec.select("_rid", tags, "_len", base.alias("_b"))
         params = self.weights.sparkSession.createDataFrame(
             [(c, cid, a, b) for c, cid, a, b in self.classes], "country string, country_id int, a double, b double")
         seen = (tokens.groupBy("_rid", "tag").agg(F.count(F.lit(1)).alias("_n"))
@@ -79,5 +88,5 @@ class TagCountryModel:
         best_seen = seen.groupBy("_rid").agg(F.max("_s").alias("_s"))
         both = best_base.join(best_seen, "_rid", "left")
         best = F.when(F.col("_s").isNotNull() & (F.col("_s") > F.col("_b")), F.col("_s")).otherwise(F.col("_b"))
-        return both.select(key, best["country"].alias("country"), best["country_id"].alias("country_id"),
+        return both.select(tags, best["country"].alias("country"), best["country_id"].alias("country_id"),
                            best["score"].alias("log_score"))

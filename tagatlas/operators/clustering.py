@@ -3,11 +3,10 @@
 Points are first folded into small grid cells (weight and centroid per
 cell), which bounds the work per iteration by the number of occupied cells
 rather than by the number of records.  All groups iterate together: each
-cell joins its group's current centres (a small broadcast table of at most
-``k`` rows per group), picks the nearest, and new centres are weighted means
-computed with partial aggregation.  Only the centres (at most ``k`` per
-group) travel to the driver between iterations.  Initial centres are the
-``k`` heaviest coarse cells of each group, so runs are repeatable.
+cell joins its group's current centres (one array of at most ``k`` per
+group), picks the nearest, and new centres are weighted means computed with
+partial aggregation, until they settle.  Initial centres are the ``k``
+heaviest coarse cells of each group, so runs are repeatable.
 """
 
 from __future__ import annotations
@@ -17,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import top_k_per_group
 
-MAX_CENTRES = 1_000_000  # centres travel through the driver each iteration
-
 
 def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> DataFrame:
     gx, gy = F.floor(F.col(x) / resolution), F.floor(F.col(y) / resolution)
@@ -28,54 +25,39 @@ def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> D
                           (F.col("_sy") / F.col("w")).alias("y")))
 
 
-_CENTRE_ARRAYS = "country string, _c array<struct<hotspot:int, cx:double, cy:double>>"
-
-
-def _centre_table(spark, centres: list) -> DataFrame:
-    """One row per group with the array of its current centres (built on the driver)."""
-    per_group: dict = {}
-    for r in centres:
-        per_group.setdefault(r["country"], []).append((r["hotspot"], r["cx"], r["cy"]))
-    return spark.createDataFrame(sorted(per_group.items()), _CENTRE_ARRAYS)
-
-
 def _assign(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
-    per_group = centres.withColumnRenamed("country", group)
+    """Each cell with its nearest centre; a group's few centres travel as one array."""
+    per_group = centres.groupBy(group).agg(F.collect_list(F.struct("hotspot", "cx", "cy")).alias("_c"))
     near = F.array_min(F.transform("_c", lambda c: F.struct(
         ((c["cx"] - F.col("x")) * (c["cx"] - F.col("x"))
          + (c["cy"] - F.col("y")) * (c["cy"] - F.col("y"))).alias("d2"),
         c["hotspot"].alias("hotspot"))))
-    return (cells.join(F.broadcast(per_group), group)
+    return (cells.join(per_group, group)
                  .withColumn("_n", near)
                  .select(group, "w", "x", "y", F.col("_n.hotspot").alias("hotspot"),
                          F.sqrt(F.col("_n.d2")).alias("dist")))
 
 
-def _shift(old: list, new: list) -> float:
-    before = {(r["country"], r["hotspot"]): (r["cx"], r["cy"]) for r in old}
-    moves = [abs(r["cx"] - before[(r["country"], r["hotspot"])][0])
-             + abs(r["cy"] - before[(r["country"], r["hotspot"])][1])
-             for r in new if (r["country"], r["hotspot"]) in before]
-    return max(moves, default=0.0) if len(new) == len(old) else float("inf")
-
-
-def _keep_empty(old: list, new: list) -> list:
-    """Centres that won no cell this round stay where they were."""
-    seen = {(r["country"], r["hotspot"]) for r in new}
-    return [*new, *[r for r in old if (r["country"], r["hotspot"]) not in seen]]
+def _moved(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
+    """Centres at the middle of their cells, with how far they ``shift``; one without cells stays."""
+    middle = _assign(cells, centres, group).groupBy(group, "hotspot").agg(
+        (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("_x"),
+        (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("_y"))
+    return centres.join(middle, [group, "hotspot"], "left").select(
+        group, "hotspot", F.coalesce("_x", "cx").alias("cx"), F.coalesce("_y", "cy").alias("cy"),
+        F.coalesce(F.abs(F.col("_x") - F.col("cx")) + F.abs(F.col("_y") - F.col("cy")), F.lit(0.0)).alias("shift"))
 
 
 def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "longitude",
-             y: str = "latitude", iterations: int = 10, resolution: float = 0.01,
+             y: str = "latitude", resolution: float = 0.01,
              seed_resolution: float = 1.0, tolerance: float = 1e-7) -> DataFrame:
     """Up to ``k`` hotspots per group: centre, number of points and mean distance.
 
-    Iterates until no centre moves more than ``tolerance`` degrees, or
-    ``iterations`` times.
+    Iterates until no centre moves more than ``tolerance`` degrees.  Centres
+    stay in Spark; the driver sees only the largest movement.
 
     Output: group, hotspot (1 = largest), centre_lon, centre_lat, photos, spread.
     """
-    spark = points.sparkSession
     cells = _fold(points.where(F.col(x).isNotNull() & F.col(y).isNotNull()
                                & ~F.isnan(x) & ~F.isnan(y)), group, x, y, resolution)
     cells = cells.checkpoint(eager=True)
@@ -87,21 +69,13 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
                    .withColumn("tag", F.format_string("%012d:%012d", F.col("_ix") + 10**9,
                                                       F.col("_iy") + 10**9)))
     seeds = top_k_per_group(coarse, k, group, "cnt", "tag", "hotspot")
-    seeds = seeds.select(F.col(group).alias("country"), "hotspot", "cx", "cy")
-    centres = seeds.limit(MAX_CENTRES + 1).collect()
-    if len(centres) > MAX_CENTRES:
-        raise ValueError(f"more than {MAX_CENTRES} centres; group by a coarser key")
-    for _ in range(iterations):
-        moved = (_assign(cells, _centre_table(spark, centres), group)
-                 .groupBy(F.col(group).alias("country"), "hotspot")
-                 .agg((F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
-                      (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"))).collect()
-        moved = _keep_empty(centres, moved)
-        done = _shift(centres, moved) <= tolerance
-        centres = moved
-        if done:
+    centres = seeds.select(group, "hotspot", "cx", "cy").checkpoint(eager=True)
+    while True:
+        moved = _moved(cells, centres, group).checkpoint(eager=True)
+        centres = moved.drop("shift")
+        if (moved.agg(F.max("shift")).first()[0] or 0.0) <= tolerance:
             break
-    final = _assign(cells, _centre_table(spark, centres), group)
+    final = _assign(cells, centres, group)
     sized = final.groupBy(group, "hotspot").agg(
         F.sum("w").alias("photos"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("centre_lon"),
         (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("centre_lat"),

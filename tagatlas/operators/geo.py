@@ -27,9 +27,7 @@ from tagatlas.sources.regions import BOX_COLUMNS
 
 GRID_DEG = 10.0            # grid cell edge in degrees
 MAX_BROADCAST_BOXES = 100_000
-_LIMIT = {"lon": 180.0, "lat": 90.0}   # cells outside the world fold onto its edge
-_box_counts: dict[int, int] = {}
-
+_LIMIT = {"lon": 180.0, "lat": 90.0}   
 
 def _cell(c: Column, axis: str, cell_deg: float) -> Column:
     lim = _LIMIT[axis]
@@ -59,10 +57,7 @@ def box_grid(regions: DataFrame, cell_deg: float = GRID_DEG) -> DataFrame:
 def _grid_side(regions: DataFrame, cell_deg: float) -> DataFrame:
     """The cell table, broadcast when the number of boxes is known to be small."""
     grid = box_grid(regions, cell_deg)
-    key = regions.semanticHash()
-    if key not in _box_counts:
-        _box_counts[key] = regions.count()
-    return F.broadcast(grid) if _box_counts[key] <= MAX_BROADCAST_BOXES else grid
+    return F.broadcast(grid) if regions.count() <= MAX_BROADCAST_BOXES else grid
 
 
 def inside(lat: Column, lon: Column, min_lon, min_lat, max_lon, max_lat) -> Column:
@@ -169,10 +164,7 @@ def region_lookup(df: DataFrame, regions: DataFrame, code: str = "country",
     nulls, or fail the job with ``strict``.
     """
     dim = regions.select(F.col("country").alias("_code"), "country_id", *BOX_COLUMNS)
-    key = regions.semanticHash()
-    if key not in _box_counts:
-        _box_counts[key] = regions.count()
-    if _box_counts[key] <= MAX_BROADCAST_BOXES:
+    if regions.count() <= MAX_BROADCAST_BOXES:
         dim = F.broadcast(dim)
     out = df.join(dim, F.col(code) == F.col("_code"), "left").drop("_code")
     if strict:

@@ -25,15 +25,15 @@ ship_with_tasks(__name__)
 
 
 def _trim(counts: pd.DataFrame, keys: list[str], capacity: int) -> tuple[pd.DataFrame, pd.Series]:
-    """Keep ``capacity`` counters per group, subtracting the next largest count."""
+    """Keep the largest ``capacity`` counters per group, less the next largest count (never below 0)."""
     counts = counts.sort_values([*keys, "cnt"], ascending=[True] * len(keys) + [False], kind="stable")
     place = counts.groupby(keys, sort=False).cumcount()
     cut = counts[place == capacity].set_index(keys)["cnt"]
     if cut.empty:
         return counts, cut
     cut_per_row = counts.set_index(keys).index.map(cut).fillna(0).to_numpy()
-    counts = counts.assign(cnt=counts["cnt"].to_numpy() - cut_per_row)
-    return counts[counts["cnt"] > 0], cut
+    counts = counts.assign(cnt=(counts["cnt"].to_numpy() - cut_per_row).clip(min=0))
+    return counts[(place < capacity).to_numpy()], cut
 
 
 def _summarize_partition(keys: list[str], item: str, capacity: int):
@@ -48,7 +48,7 @@ def _summarize_partition(keys: list[str], item: str, capacity: int):
             totals = totals.add(counts.groupby(keys)["cnt"].sum(), fill_value=0)
             acc = counts if acc is None else (
                 pd.concat([acc, counts]).groupby([*keys, item], sort=False)["cnt"].sum().reset_index())
-            if len(acc) > 2 * capacity:
+            if len(acc) > 2 * capacity * len(totals):
                 acc, cut = _trim(acc, keys, capacity)
                 slack = slack.add(cut, fill_value=0)
         if acc is None:
@@ -91,6 +91,11 @@ def approx_distinct(df: DataFrame, group: Sequence[str], col: str, rsd: float =
     return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(name))
 
 
-def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row independently with probability ``fraction``; same seed, same rows."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+def bernoulli_sample(table: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each row of a Parquet table independently with probability ``fraction``.
+
+    A row is chosen by its file and its place there, so the same seed keeps
+    the same rows however the files are split over tasks.
+    """
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return table.where(draw < F.lit(int((fraction - 0.5) * 2**64)).cast("bigint")) if fraction < 1 else table

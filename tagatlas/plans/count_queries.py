@@ -17,7 +17,7 @@ from tagatlas.operators.ranking import top_k_per_group, with_group_position, wit
 from tagatlas.plans.photo_queries import located_tag_counts
 from tagatlas.plans.reference_sql import LOCATED_TAGS_CTE, top_k_sql
 from tagatlas.sources.count_tables import COUNTS_SCHEMA, load_counts, save_counts
-from tagatlas.sources.snapshots import SnapshotTable, merge_batch
+from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
 from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.text_files import read_lines, read_shards, write_kv_text, write_sharded
@@ -81,12 +81,12 @@ def kv_text_sink(spark: SparkSession, tables_dir: str, path: str | None = None,
     """Write ``country<TAB>tag, cnt`` per row of ``tag_count_parts``; return the lines read back."""
     path = path or fresh_path(spark, "kv-text")
     write_kv_text(_parts(spark, tables_dir), path, "country", ["tag", "cnt"], mode)
-    return read_lines(spark, path)
+    return read_lines(spark, path, line_sep="\n")
 
 
 KV_TEXT_SINK_SQL = "SELECT country || chr(9) || tag || ', ' || CAST(cnt AS VARCHAR) AS line FROM tag_count_parts"
 
-LINE_PATTERN = "^([^\\t]*)\\t(.*), (-?[0-9]+)$"
+LINE_PATTERN = "(?s)^([^\\t]*)\\t(.*), (-?[0-9]+)\\z"
 
 
 def parse_count_lines(lines: DataFrame, line: str = "line") -> DataFrame:
@@ -140,14 +140,16 @@ def upsert_tag_counts(table: SnapshotTable, batch_counts: DataFrame, batch_id: s
 def tag_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """Saved totals from ``tag_count_parts``, then the located photo records added in.
 
-    Both steps commit a new snapshot of the table at ``table_path``; running
-    the query again over the same table changes nothing.
+    The saved totals are loaded only into an empty table.  A batch of records
+    is known by its counts, so the same batch is added once wherever it lies,
+    and new records are added also from a folder that was read before.
     """
     table = SnapshotTable(spark, table_path or fresh_path(spark, "tag-totals"), COUNTS_SCHEMA)
-    merge_batch(table, merge(_parts(spark, tables_dir)), f"saved:{tables_dir}", lambda cur, b: b)
+    if not table.commits():
+        merge_batch(table, merge(_parts(spark, tables_dir)), "saved totals", lambda cur, b: b)
     batch = located_tag_counts(read_table(spark, tables_dir, "photos"),
-                               read_table(spark, tables_dir, "country_boxes"))
-    return upsert_tag_counts(table, batch, f"photos:{tables_dir}")
+                               read_table(spark, tables_dir, "country_boxes")).checkpoint()
+    return upsert_tag_counts(table, batch, batch_fingerprint(batch))
 
 
 TAG_COUNTS_UPSERT_SQL = f"""

@@ -65,8 +65,8 @@ def approx_word_frequency(spark: SparkSession, tables_dir: str, share: float = H
 def sampled_tag_counts(spark: SparkSession, tables_dir: str, rate: float = SAMPLE_RATE,
                        seed: int = SAMPLE_SEED) -> DataFrame:
     """(country, tag) counts estimated from a repeatable Bernoulli sample of records."""
-    photos = bernoulli_sample(read_table(spark, tables_dir, "photos").select(
-        "user_tags", "longitude", "latitude"), rate, seed)
+    photos = bernoulli_sample(read_table(spark, tables_dir, "photos"), rate, seed).select(
+        "user_tags", "longitude", "latitude")
     located = geo.drop_unlocated(geo.reverse_geocode(photos, read_table(spark, tables_dir, "country_boxes")))
     counts = tag_counts(explode_tags(located, "user_tags", keep=["country"]))
     return counts.select("country", "tag", (F.col("cnt") / F.lit(rate)).alias("cnt_estimate"))

@@ -8,6 +8,8 @@ the field rules and the reasons a line is rejected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from tagatlas.plans.reference_sql import (
 from tagatlas.session import fresh_path
 from tagatlas.sources.count_tables import load_counts, save_counts
 from tagatlas.sources.photo_records import (
-    PHOTO_FIELDS, field, parse_photo_lines, quarantine, rejection_reason, require_all_readable, usable_geotags,
+    PHOTO_FIELDS, field, parse_photo_lines, rejection_reason, require_all_readable, usable_geotags,
     with_fields,
 )
 from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
@@ -57,9 +59,17 @@ def photo_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_photo_lines(_lines(spark, tables_dir), "line", keep=("line_id",))
 
 
-def photo_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each line strict reading rejects, with its reason."""
-    return quarantine(_lines(spark, tables_dir), "line", keep=("line_id", "source_file"))
+def photo_line_quarantine(spark: SparkSession, tables_dir: str, located_path: str | None = None,
+                          quarantine_path: str | None = None, strict: bool = False) -> DataFrame:
+    """Load the readable lines, set the others aside in a quarantine table, and list those with their reason.
+
+    With ``strict`` a rejected line fails the load and nothing is written.
+    """
+    quarantine_path = quarantine_path or fresh_path(spark, "quarantine")
+    load_photo_lines(_lines(spark, tables_dir), _regions(spark, tables_dir),
+                     located_path or fresh_path(spark, "located"), quarantine_path, strict)
+    rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA).current()
+    return rejected.select("line_id", "source_file", "reason")
 
 
 def readable_located(lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -116,7 +126,6 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     spark = lines.sparkSession
     if strict:
         lines = require_all_readable(lines)
-    batch_id = batch_fingerprint(lines.select("line_id", "line"))
     located = SnapshotTable(spark, located_path, LOCATED_SCHEMA, partition_by=("country",))
     rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA)
     judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
@@ -125,8 +134,10 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
         good = judged.where(F.col("reason").isNull()).select(
             "line_id", "photo_id", "user_id", "user_tags", "longitude", "latitude")
         line_ids = lines.select("line_id")
-        merge_batch(rejected, bad, batch_id, _replacing(line_ids, rejected))
-        merge_batch(located, geo.reverse_geocode(good, regions).select(*LOCATED_COLUMNS), batch_id,
+        # replacing rows by line is repeatable by itself, so every load gets a new id
+        load_id = uuid.uuid4().hex
+        merge_batch(rejected, bad, load_id, _replacing(line_ids, rejected))
+        merge_batch(located, geo.reverse_geocode(good, regions).select(*LOCATED_COLUMNS), load_id,
                     _replacing(line_ids, located))
     finally:
         judged.unpersist()

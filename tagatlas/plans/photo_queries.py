@@ -570,7 +570,7 @@ def bulk_uploaders_by_country(spark: SparkSession, tables_dir: str, share: float
     """
     located = locate(_photos(spark, tables_dir), _regions(spark, tables_dir), ("user_id",))
     per_owner = located.groupBy("country", "user_id").agg(F.count(F.lit(1)).alias("photos"))
-    totals = located.groupBy("country").agg(F.count(F.lit(1)).alias("country_photos"))
+    totals = per_owner.groupBy("country").agg(F.sum("photos").alias("country_photos"))
     return (per_owner.join(F.broadcast(totals), "country")
                      .withColumn("share", F.col("photos") / F.col("country_photos"))
                      .where(F.col("share") > F.lit(share))

@@ -120,8 +120,8 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> Da
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``word<TAB>cnt`` lines back into (word, cnt)."""
-    lines = read_lines(spark, path)
-    m = "^(.*)\\t(-?[0-9]+)$"
+    lines = read_lines(spark, path, line_sep="\n")
+    m = "(?s)^(.*)\\t(-?[0-9]+)\\z"
     return lines.select(F.regexp_extract("line", m, 1).alias("word"),
                         F.regexp_extract("line", m, 2).cast("bigint").alias("cnt"))
 
@@ -142,7 +142,7 @@ def write_sharded_word_counts(lines: DataFrame, output_path: str, shards: int =
 
 def read_sharded_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a sharded word report as (shard, pos, word, cnt)."""
-    m = "^(.*)\\t(-?[0-9]+)$"
+    m = "(?s)^(.*)\\t(-?[0-9]+)\\z"
     rows = read_shards(spark, path).select(
         "shard", F.regexp_extract("line", m, 1).alias("word"),
         F.regexp_extract("line", m, 2).cast("bigint").alias("cnt"))

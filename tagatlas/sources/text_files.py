@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 SHARD_FILE_PATTERN = "part-(\\d+)"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """All lines of a file or of every file below a folder, as ``line``."""
-    return (spark.read.option("recursiveFileLookup", True).text(path)
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+    """All lines of a file or of every file below a folder, as ``line``.
+
+    Reports written by this module end their lines with a line feed only; read
+    them with that ``line_sep``, so that a carriage return in a word stays.
+    """
+    return (spark.read.option("recursiveFileLookup", True).text(path, lineSep=line_sep)
                  .withColumnRenamed("value", "line"))
 
 
@@ -55,7 +59,7 @@ def write_sharded(df: DataFrame, path: str, key: str, values: Sequence[str], sha
 
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a sharded report with the shard number taken from the file name."""
-    return (spark.read.text(path)
+    return (spark.read.text(path, lineSep="\n")
                  .select(F.regexp_extract(F.input_file_name(), SHARD_FILE_PATTERN, 1)
                           .cast("int").alias("shard"),
                          F.col("value").alias("line")))
