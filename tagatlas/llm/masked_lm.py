@@ -119,11 +119,12 @@ def _padded(symbols: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _trained(weights: np.ndarray, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen = WindowNetwork(weights), 0
+        network, seen, random = WindowNetwork(weights), 0, np.random.default_rng(turn)
         for batch in batches:
             symbols, at, _ = _padded(batch.column(0))
-            hidden = at[turn % MASK_EVERY::MASK_EVERY]
-            network.train(symbols, np.random.default_rng(turn).permutation(hidden))
+            # drawn at random: a fixed stride would hide the same words of a text that repeats itself
+            hidden = random.permutation(at)[:-(-len(at) // MASK_EVERY)]
+            network.train(symbols, hidden)
             seen += len(hidden)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(network.flat.astype(float) * seen),
