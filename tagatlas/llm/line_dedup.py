@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.functions.splitting import WHITESPACE
 from tagatlas.llm.texts import staged
 
 MAX_EDITS = 2
@@ -29,17 +30,17 @@ def _segment(line: Column, length: Column, i: int, parts: int, shift: int) -> Co
     return F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, size))
 
 
-def _segments(line: Column, edits: int) -> Column:
-    return F.array(*(_segment(line, F.length(line), i, edits + 1, 0) for i in range(edits + 1)))
+def _segments(line: Column, length: Column, edits: int) -> Column:
+    return F.array(*(_segment(line, length, i, edits + 1, 0) for i in range(edits + 1)))
 
 
-def _lookups(line: Column, edits: int) -> Column:
+def _lookups(line: Column, length: Column, edits: int) -> Column:
     """Substrings that a similar line of equal length or up to ``edits`` less can have as a segment."""
     found = []
     for less in range(edits + 1):
         for i in range(edits + 1):
             low, high = max(-i, less - (edits - i)), min(i, less + edits - i)
-            found += [_segment(line, F.length(line) - less, i, edits + 1, shift) for shift in range(low, high + 1)]
+            found += [_segment(line, length - less, i, edits + 1, shift) for shift in range(low, high + 1)]
     return F.array_distinct(F.array(*found))
 
 
@@ -115,13 +116,14 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                            F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line_no", "line"))
-    lines = (numbered.where(F.col("line").rlike(r"[^ \t-\r]"))
+    lines = (numbered.where(F.btrim("line", F.lit(WHITESPACE)) != "")
              .select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
     places = staged(lines.select("row", "doc_id", "line_no", "h1", "h2"), "lines")
-    long_enough = F.length("line") >= min_chars
-    classes = staged(lines.select(
-        "h1", "h2", F.when(long_enough, _segments(F.col("line"), edits)).alias("segments"),
-        F.when(long_enough, _lookups(F.col("line"), edits)).alias("lookups")).distinct()
+    long_enough = F.col("n_chars") >= min_chars
+    # the length is a column of its own, so that it is computed once and not in each of the substrings
+    classes = staged(lines.withColumn("n_chars", F.length("line")).select(
+        "h1", "h2", F.when(long_enough, _segments(F.col("line"), F.col("n_chars"), edits)).alias("segments"),
+        F.when(long_enough, _lookups(F.col("line"), F.col("n_chars"), edits)).alias("lookups")).distinct()
         .withColumn("id", F.monotonically_increasing_id()), "line-classes")
     similar = staged(_similar_lines(classes, lines, edits), "similar-lines")
 
