@@ -8,21 +8,14 @@ from pyspark.sql import functions as F
 from tagatlas.llm.texts import staged
 
 
-def _directed(edges: DataFrame) -> DataFrame:
-    return edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(both: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour (itself included)."""
-    both = _directed(edges)
-    least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return (both.where("b > a").join(least, "a").where("b != least")
-            .select(F.col("b").alias("a"), F.col("least").alias("b")).distinct())
+    return (both.where("b > a").join(nodes.select("a", "least"), "a").where("b != least")
+            .select(F.col("b").alias("a"), F.col("least").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link a node and its smaller neighbours to the least of them."""
-    down = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+def _small_star(down: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them; edges point to the smaller node."""
     least = down.groupBy("a").agg(F.min("b").alias("least"))
     linked = down.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
     return linked.unionByName(least.select("a", F.col("least").alias("b"))).distinct()
@@ -32,17 +25,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the least node reachable) for every node on an edge ``(a, b)``.
 
     Edges may repeat, point either way or be loops; loops alone name no node.
-    Each step is written to shared storage; only an edge count and a sum of
-    hashes reach the driver, to see whether a round changed anything.
+    Each step is written to shared storage.  The steps end when every node is
+    either the least of its neighbours or has a single one, which is smaller:
+    then each component is a star around its least node.
     """
     edges = staged(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a != b").distinct(), "edges")
-    last = None
     while True:
-        edges = staged(_small_star(_large_star(edges)), "edges")
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == last:
-            break
-        last = state
-    stars = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.unionByName(edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        nodes = staged(both.groupBy("a").agg(F.min("b").alias("near"), F.count(F.lit(1)).alias("n")).select(
+            "a", F.least("a", "near").alias("least"), ((F.col("near") < F.col("a")) & (F.col("n") > 1)).alias("open")), "nodes")
+        if nodes.where("open").isEmpty():
+            return nodes.select(F.col("a").alias("node"), F.col("least").alias("component"))
+        edges = staged(_small_star(staged(_large_star(both, nodes), "large-stars")), "edges")

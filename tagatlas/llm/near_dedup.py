@@ -35,7 +35,7 @@ BAND_ROWS = 7
 #: How many standard deviations fewer agreeing signature values than expected at the threshold rule a pair out.
 DEVIATIONS = 5
 #: Rounds that compare each band's members with one of them.
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 #: Counters for how common shingles are; more than one shingle may share a counter, which only costs speed.
 COUNTERS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -71,7 +71,8 @@ def shingle_hashes(text: str | None, n: int, hashes: dict[bytes, int]) -> np.nda
     rolling = np.full(len(words) - size + 1, size, np.uint64)
     for i in range(size):
         rolling = _mixed(rolling * _MIX + values[i:len(values) - size + 1 + i])
-    return np.unique(rolling)
+    rolling.sort()
+    return rolling[np.append(True, rolling[1:] != rolling[:-1])]
 
 
 def _least_values(shingles: np.ndarray, factors: np.ndarray, terms: np.ndarray) -> np.ndarray:
@@ -139,7 +140,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of classes with different labels that can be similar, judged by their rarest shingles."""
+    """Pairs of classes with different labels that can be similar, judged by their rarest shingles and signatures."""
     counter = F.pmod(F.col("shingle"), F.lit(COUNTERS)).alias("counter")
     counts = (sets.select(F.explode("shingles").alias("shingle")).groupBy(counter)
               .agg(F.count(F.lit(1)).alias("n")).toPandas())
@@ -154,12 +155,13 @@ def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return lambda rows: [(rarest(shingles),) for shingles in rows]
 
     rare = text_measure({"rare": "array<long>"}, start)(F.col("shingles"))["rare"]
-    places = staged(sets.select("id", F.size("shingles").alias("n"), rare.alias("rare")).join(labelled, "id")
-                    .select("id", "label", "n", F.posexplode("rare").alias("place", "shingle")), "rare-shingles")
+    places = staged(sets.select("id", rare.alias("rare")).join(labelled, "id")
+                    .select("id", "label", "one", F.posexplode("rare").alias("place", "shingle")), "rare-shingles")
     x, y = places.alias("x"), places.alias("y")
-    room = F.least(F.col("x.n") - F.col("x.place"), F.col("y.n") - F.col("y.place"))
+    room = F.least(F.col("x.one.n") - F.col("x.place"), F.col("y.one.n") - F.col("y.place"))
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") < F.col("y.label"))
-                   & ((100 + percent) * room >= percent * (F.col("x.n") + F.col("y.n"))))
+                   & ((100 + percent) * room >= percent * (F.col("x.one.n") + F.col("y.one.n")))
+                   & _alike(F.col("x.one"), F.col("y.one"), percent))
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
@@ -188,7 +190,8 @@ def _classes_by_component(classes: DataFrame, texts: DataFrame, n: int, percent:
             sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, n)
         else:
             sets = _sets(groups, texts, n)
-            pairs = staged(_meeting(groups.select("id", "label").distinct(), sets, percent), "likely-pairs")
+            labelled = groups.select("id", "label").distinct().join(known, "id")
+            pairs = staged(_meeting(labelled, sets, percent), "likely-pairs")
         links = _similar(pairs, sets, percent)
         components = staged(connected_components(links.unionByName(
             components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
