@@ -14,6 +14,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Up to this many frequent items, records are cut down in place; beyond it, by a join on the item.
+MAX_KNOWN_ITEMS = 10_000
+
 
 def tag_sets(df: DataFrame, col: str = "user_tags") -> DataFrame:
     """One transaction per record with a non-empty tag: its distinct non-empty tags."""
@@ -38,10 +41,15 @@ def pair_rules(transactions: DataFrame, min_support: float, min_confidence: floa
     min_count = max(1, math.floor(min_support * total) - 1)
     singles = transactions.select("txn", F.explode("items").alias("item"))
     item_counts = singles.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    frequent = item_counts.where((F.col("n") / F.lit(total)) >= F.lit(min_support))
-    kept = (singles.join(frequent.select("item"), "item", "left_semi")
-                   .groupBy("txn").agg(F.array_sort(F.collect_list("item")).alias("items"))
-                   .where(F.size("items") >= 2))
+    # saved, because it is used to cut down the records and again for the confidence
+    frequent = item_counts.where((F.col("n") / F.lit(total)) >= F.lit(min_support)).checkpoint(eager=True)
+    if frequent.count() <= MAX_KNOWN_ITEMS:
+        known = [row["item"] for row in frequent.select("item").collect()]
+        kept = transactions.select(F.array_sort(F.filter("items", lambda item: item.isin(known))).alias("items"))
+    else:
+        kept = (singles.join(frequent.select("item"), "item", "left_semi")
+                       .groupBy("txn").agg(F.array_sort(F.collect_list("item")).alias("items")))
+    kept = kept.where(F.size("items") >= 2)
     m = F.size("items")
     pairs = F.flatten(F.transform(
         F.sequence(F.lit(1), m - 1),
