@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +28,16 @@ def arriving_files(spark: SparkSession, source_dir: str, schema: StructType | st
     return reader.parquet(source_dir)
 
 
+@contextmanager
+def computed_once(batch: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch while it is used, so that its state update does not run again for each use."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def replace_by_key(keys: Sequence[str]):
     """Merge function: rows of the batch replace rows of the table with equal keys."""
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
@@ -43,7 +54,8 @@ def upsert_each_batch(table: SnapshotTable, keys: Sequence[str]):
     combine = replace_by_key(keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(table, batch, f"batch-{batch_id}", combine)
+        with computed_once(batch):
+            merge_batch(table, batch, f"batch-{batch_id}", combine)
     return handle
 
 

@@ -23,7 +23,7 @@ from tagatlas.operators.tokens import explode_tags, tokenize_words
 from tagatlas.sources.photo_records import usable_geotags
 from tagatlas.sources.snapshots import SnapshotTable, merge_batch
 from tagatlas.streaming.common import (
-    CATCH_UP, arriving_files, replace_by_key, run_until_caught_up, upsert_each_batch,
+    CATCH_UP, arriving_files, computed_once, replace_by_key, run_until_caught_up, upsert_each_batch,
 )
 
 TEXT_LINE_SCHEMA = "line_id bigint, file_name string, line string"
@@ -100,13 +100,14 @@ def start_top_tags(spark: SparkSession, source_dir: str, regions: DataFrame, tab
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch_name = f"batch-{batch_id}"
-        merge_batch(counts, batch, batch_name, upsert_counts)
-        if batch_name in ranking.merged_batches():
-            return
-        changed = batch.select("country").distinct()
-        fresh = top_k_per_group(counts.current().join(changed, "country", "left_semi"), k)
-        kept = ranking.current().join(changed, "country", "left_anti")
-        ranking.commit(kept.unionByName(fresh.select("country", "tag", "cnt", "rnk")), batch_name)
+        with computed_once(batch):
+            merge_batch(counts, batch, batch_name, upsert_counts)
+            if batch_name in ranking.merged_batches():
+                return
+            changed = batch.select("country").distinct()
+            fresh = top_k_per_group(counts.current().join(changed, "country", "left_semi"), k)
+            kept = ranking.current().join(changed, "country", "left_anti")
+            ranking.commit(kept.unionByName(fresh.select("country", "tag", "cnt", "rnk")), batch_name)
 
     return (totals.writeStream.outputMode("update").foreachBatch(handle)
                   .option("checkpointLocation", checkpoint)
