@@ -18,7 +18,7 @@ from tagatlas.operators.counting import tag_counts, tag_histogram as histogram
 from tagatlas.operators.ranking import top_k_per_group
 from tagatlas.operators.tokens import explode_tags as explode_tag_list
 from tagatlas.plans.reference_sql import (
-    LOCATED_PHOTOS_CTE, LOCATED_TAGS_CTE, split_tags_sql, top_k_sql,
+    LOCATED_PHOTOS_CTE, LOCATED_TAGS_CTE, integer_sql, split_tags_sql, top_k_sql,
 )
 from tagatlas.session import fresh_path
 from tagatlas.sources.count_tables import load_counts, save_counts
@@ -500,9 +500,9 @@ def tag_trends_from_counts(counts: DataFrame, k: int = DEFAULT_K, min_count: int
                      .join(F.broadcast(totals), "country")
                      .withColumn("change", F.col("cnt_after") / F.col("n_after") - F.col("cnt_before") / F.col("n_before")))
     out = []
-    for direction, order in (("rising", F.desc("change")), ("falling", F.asc("change"))):
+    for direction, order, moved in (("rising", F.desc("change"), "change > 0"), ("falling", F.asc("change"), "change < 0")):
         w = Window.partitionBy("country").orderBy(order, "tag")
-        ranked = scored.withColumn("rnk", F.row_number().over(w).cast("int")).where(F.col("rnk") <= k)
+        ranked = scored.where(moved).withColumn("rnk", F.row_number().over(w).cast("int")).where(F.col("rnk") <= k)
         out.append(ranked.select("country", F.lit(direction).alias("direction"), "tag",
                                  F.col("cnt_before").cast("bigint"), F.col("cnt_after").cast("bigint"),
                                  "change", "rnk"))
@@ -529,6 +529,32 @@ def tag_trends(spark: SparkSession, tables_dir: str, split_at: int | None = None
     counts = located_tag_counts(dated, regions, group=("country", "period"))
     return tag_trends_from_counts(counts, k, min_count)
 
+
+START_OF_2010 = 1_262_304_000
+
+
+def tag_trends_since(spark: SparkSession, tables_dir: str, split_at: int = START_OF_2010, k: int = DEFAULT_K) -> DataFrame:
+    """Tags gaining or losing the most share of each country's tagging from a fixed upload time on."""
+    return tag_trends(spark, tables_dir, split_at, k)
+
+
+TAG_TRENDS_SINCE_SQL = f"""
+WITH {LOCATED_PHOTOS_CTE},
+dated AS (SELECT country, {integer_sql('date_uploaded')} >= {START_OF_2010} AS later, user_tags
+          FROM located WHERE country IS NOT NULL),
+tags AS (SELECT country, later, unnest({split_tags_sql('user_tags')}) AS tag FROM dated WHERE later IS NOT NULL),
+totals AS (SELECT country, count(*) FILTER (NOT later) AS b, count(*) FILTER (later) AS a FROM tags GROUP BY country),
+changes AS (
+  SELECT country, tag, cnt_before, cnt_after, cnt_after / a - cnt_before / b AS change
+  FROM (SELECT country, tag, count(*) FILTER (NOT later) AS cnt_before, count(*) FILTER (later) AS cnt_after
+        FROM tags GROUP BY country, tag) JOIN totals USING (country)
+  WHERE a > 0 AND b > 0 AND cnt_before + cnt_after >= {MIN_LOCAL_COUNT}),
+directed AS (SELECT *, CASE WHEN change > 0 THEN 'rising' ELSE 'falling' END AS direction FROM changes WHERE change <> 0)
+SELECT country, direction, tag, cnt_before, cnt_after, change, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY country, direction ORDER BY abs(change) DESC, tag) AS rnk FROM directed)
+WHERE rnk <= {DEFAULT_K}
+"""
+
 # ---------------------------------------------------------------- where each tag is used
 
 TAG_HOME_K = 3

@@ -3,8 +3,8 @@
 import pytest
 
 from tagatlas.plans import (
-    count_queries as cq, line_queries as lq, mining_queries as mq, photo_queries as pq,
-    region_queries as rq, text_queries as tq,
+    count_queries as cq, index_queries as iq, line_queries as lq, mining_queries as mq, photo_queries as pq,
+    region_queries as rq, text_queries as tq, travel_queries as vq,
 )
 from tests.helpers import assert_matches_sql, tables_dir
 
@@ -33,6 +33,11 @@ CASES = {
     "repeated_photo_records": (pq.repeated_photo_records, pq.REPEATED_PHOTO_RECORDS_SQL),
     "user_home_country": (pq.user_home_country, pq.USER_HOME_COUNTRY_SQL),
     "distinctive_tags_by_country": (pq.distinctive_tags_by_country, pq.DISTINCTIVE_TAGS_BY_COUNTRY_SQL),
+    "tag_trends_since": (pq.tag_trends_since, pq.TAG_TRENDS_SINCE_SQL),
+    "photo_map_tiles": (vq.photo_map_tiles, vq.PHOTO_MAP_TILES_SQL),
+    "travel_flows": (vq.travel_flows, vq.TRAVEL_FLOWS_SQL),
+    "file_keywords": (iq.file_keywords, iq.FILE_KEYWORDS_SQL),
+    "word_index": (iq.word_index, iq.WORD_INDEX_SQL),
     "photo_scan": (lq.photo_scan, lq.PHOTO_SCAN_SQL),
     "photo_line_quarantine": (lq.photo_line_quarantine, lq.PHOTO_LINE_QUARANTINE_SQL),
     "locate_photo_lines": (lq.locate_photo_lines, lq.LOCATE_PHOTO_LINES_SQL),
