@@ -31,6 +31,17 @@ HIDDEN = 24
 MASK_EVERY = 8
 ROUNDS = 2
 _BATCH = 2048
+#: Matrix products of up to this many multiplications run on the calling thread alone.
+_ONE_THREAD = 1 << 18
+
+
+def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` in blocks of rows, so that no idle threads of the matrix library spin beside the task."""
+    out = np.empty((a.shape[0], b.shape[1]), a.dtype)
+    rows = max(1, _ONE_THREAD // b.size)
+    for i in range(0, len(a), rows):
+        np.matmul(a[i:i + rows], b, out=out[i:i + rows])
+    return out
 
 
 class WindowNetwork:
@@ -49,7 +60,7 @@ class WindowNetwork:
     def _forward(self, symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         hidden = self.h_bias + sum(table[symbols[at + k]] for table, k in zip(self.near, OFFSETS, strict=True))
         hidden = np.tanh(hidden)
-        scores = hidden @ self.out
+        scores = _product(hidden, self.out)
         scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
         return hidden, scores
@@ -73,12 +84,12 @@ class WindowNetwork:
             wrong /= wrong.sum(axis=1, keepdims=True)
             wrong[np.arange(len(part)), symbols[part]] -= 1
             wrong /= len(part)
-            back = (wrong @ self.out.T) * (1 - hidden * hidden)
+            back = _product(wrong, self.out.T) * (1 - hidden * hidden)
             slope = WindowNetwork(np.zeros(len(self.flat), np.float32))
             for table, k in zip(slope.near, OFFSETS, strict=True):
                 np.add.at(table, symbols[part + k], back)
             slope.h_bias[:] = back.sum(axis=0)
-            slope.out[:] = hidden.T @ wrong
+            slope.out[:] = _product(hidden.T, wrong)
             slope.bias[:] = wrong.sum(axis=0)
             self._speed += slope.flat * slope.flat
             self.flat -= rate * slope.flat / np.sqrt(self._speed)
