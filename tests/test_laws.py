@@ -103,8 +103,9 @@ def test_tag_trends_match_brute_force(spark):
             b, a = counts["before"][(country, t)], counts["after"][(country, t)]
             if a + b >= 5:
                 scored.append((a / n["after"][country] - b / n["before"][country], t, b, a))
-        for direction, key in (("rising", lambda s: (-s[0], s[1].encode())), ("falling", lambda s: (s[0], s[1].encode()))):
-            for i, s in enumerate(sorted(scored, key=key)[:5], start=1):
+        for direction, sign in (("rising", 1), ("falling", -1)):
+            moved = [s for s in scored if sign * s[0] > 0]
+            for i, s in enumerate(sorted(moved, key=lambda s: (-sign * s[0], s[1].encode()))[:5], start=1):
                 expected[(country, direction, i)] = (s[1], s[2], s[3])
     assert got == expected
 
