@@ -5,14 +5,17 @@ every symbol of its vocabulary a probability.  A document's score is the sum
 of the log-probabilities of its words, each hidden in turn.
 
 The vocabulary comes from counts over all documents.  Words outside it share a
-symbol with words of the same ending.  Training hides a share of the words of
+symbol with words of the same ending; such a word's probability is that of its
+symbol times the word's share of all words with that symbol.  Training hides a share of the words of
 every document; each task trains on its own documents, and the weights are
 averaged over all tasks, by their number of hidden words, after each round.
 """
 
 from __future__ import annotations
 
+import string
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,22 +104,42 @@ def _words(text: str | None) -> list[bytes]:
 
 def frequent_words(docs: DataFrame, text: str = "text", n: int = FREQUENT_WORDS) -> list[bytes]:
     """The ``n`` most used words of all documents, ties by their bytes."""
-    words = F.explode(F.split(F.lower(F.col(text).cast("string")), r"[ \t-\r]+")).alias("word")
+    lowered = F.translate(F.col(text).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
+    words = F.explode(F.split(lowered, r"[ \t-\r]+")).alias("word")
     counts = docs.select(words).where("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return [row["word"].encode() for row in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
 
 
 def _symbols(vocabulary: list[bytes]):
+    """Measures a text's symbols, and its distinct words outside the vocabulary with their symbols and counts."""
     def start():
         known = {word: i + 1 for i, word in enumerate(vocabulary)}
 
-        def symbol(word: bytes) -> int:
-            found = known.get(word)
-            return found if found is not None else 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % ENDINGS
-        return lambda texts: [(np.fromiter(map(symbol, _words(text)), np.int32),) for text in texts]
+        def measure(text: str | None) -> tuple:
+            words = _words(text)
+            others = Counter(word for word in words if word not in known)
+            ending = {word: 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % ENDINGS for word in others}
+            symbols = np.fromiter((known.get(word) or ending[word] for word in words), np.int32, len(words))
+            return symbols, [word.decode() for word in others], list(ending.values()), list(others.values())
+        return lambda texts: [measure(text) for text in texts]
     return start
 
 
+def _log_shares(rows: DataFrame) -> DataFrame:
+    """``row`` and ``log_share``: the summed log P(word | symbol) of its words outside the vocabulary.
+
+    Shares come from counts over all documents.  The most used words are not
+    among those joined, so no word holds more than a small part of the rows.
+    """
+    found = rows.select("row", F.explode(F.arrays_zip("others", "endings", "times")).alias("w")).select(
+        "row", F.col("w.others").alias("word"), F.col("w.endings").alias("ending"), F.col("w.times").alias("times"))
+    counts = staged(found.groupBy("word", "ending").agg(F.sum("times").alias("n")), "word-counts")
+    totals = counts.groupBy("ending").agg(F.sum("n").alias("of"))
+    shares = counts.join(F.broadcast(totals), "ending").select("word", F.log(F.col("n") / F.col("of")).alias("share"))
+    return (found.select("row", "word", "times").join(shares, "word")
+            .groupBy("row").agg(F.sum(F.col("times") * F.col("share")).alias("log_share")))
+
+
 def _padded(symbols: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All documents of a batch in one array with gaps between them, the places of their words, and their lengths."""
     lengths = np.diff(symbols.offsets.to_numpy())
@@ -175,13 +198,17 @@ def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` per document.
 
     The model is trained on the same documents.  Texts without words, and
-    nulls, have a sum of 0 and no mean.  Repeated rows are scored alike.
+    nulls, have a sum of 0 and no mean.  Repeated rows are scored alike, up to
+    rounding.
     """
     vocabulary = frequent_words(docs, text)
-    measure = text_measure({"symbols": "array<int>"}, _symbols(vocabulary))
-    symbols = staged(docs.select(F.col(doc_id).alias("doc_id"), measure(text)["symbols"].alias("symbols")), "symbols")
-    weights = train(symbols, rounds)
+    measure = text_measure({"symbols": "array<int>", "others": "array<string>", "endings": "array<int>",
+                            "times": "array<int>"}, _symbols(vocabulary))
+    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                              measure(text).alias("m")).select("row", "doc_id", "m.*"), "symbols")
+    weights = train(rows, rounds)
     score = text_measure({"n": "long", "total": "double"}, _scored(weights))
-    return symbols.select("doc_id", score(F.col("symbols")).alias("s")).select(
-        "doc_id", F.col("s.n").alias("n_words"), F.col("s.total").alias("log_likelihood"),
-        F.when(F.col("s.n") > 0, F.col("s.total") / F.col("s.n")).alias("mean_log_likelihood"))
+    scored = rows.select("row", "doc_id", score(F.col("symbols")).alias("s")).join(_log_shares(rows), "row", "left")
+    total = F.col("s.total") + F.coalesce("log_share", F.lit(0.0))
+    return scored.select("doc_id", F.col("s.n").alias("n_words"), total.alias("log_likelihood"),
+                         F.when(F.col("s.n") > 0, total / F.col("s.n")).alias("mean_log_likelihood"))

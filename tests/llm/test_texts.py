@@ -137,3 +137,11 @@ def test_language_model_prefers_text_in_order(spark, empty):
     assert scores[0]["mean_log_likelihood"] > scores[100]["mean_log_likelihood"] + 0.5
     assert scores[101]["log_likelihood"] == scores[102]["log_likelihood"] == 0
     assert masked_lm.score_documents(empty).count() == 0
+
+
+def test_language_model_tells_rare_words_of_one_ending_apart(spark):
+    frequent = " ".join(f"w{i}" for i in range(masked_lm.FREQUENT_WORDS))
+    rows = [(i, frequent) for i in range(30)] + [(100, "w1 w2 Walking w3 w4"), (101, "w1 w2 zzxking w3 w4"), (102, "walking " * 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score_documents(docs).collect()}
+    assert scores[100] - scores[101] == pytest.approx(np.log(8 / 1), abs=1e-4)
