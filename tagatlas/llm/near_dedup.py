@@ -2,10 +2,10 @@
 
 A text becomes its set of distinct word shingles.  Texts with equal sets are
 one class from the start.  The least values of many universal hash functions
-over a set form its signature, from which bands are drawn; classes that agree
-on a band may be similar.  In a few rounds each band's members are compared
-with one of them: signatures sort out most pairs, and the whole shingle sets
-decide the rest.
+over a set are dealt into bands; classes that agree on a band may be similar.
+In a few rounds each band's members are compared with one of them: signatures,
+made of a few bits of those values, sort out most pairs, and the whole shingle
+sets decide the rest.
 
 Members that are still apart then are never paired off with each other.  They
 meet only over a shingle among their rarest ones, of which similar sets must
@@ -26,12 +26,12 @@ from tagatlas.llm.texts import staged, text_measure
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
-#: Hash functions; each adds two bits to a text's signature.
-HASHES = 128
-#: Bands, and the values drawn for each of them.  Two texts at a similarity of 0.8 meet in a band with a
-#: probability of 0.9998, at 0.85 of 0.999999.
+#: Bands, and the hash functions that each has to itself.  Two texts at a similarity of 0.8 meet in a band with a
+#: probability of 0.9998, at 0.85 of 0.999999; bands that shared functions would miss many more.
 BANDS = 36
 BAND_ROWS = 7
+#: Hash functions that add two bits each to a text's signature.
+HASHES = 128
 #: How many standard deviations fewer agreeing signature values than expected at the threshold rule a pair out.
 DEVIATIONS = 5
 #: Rounds that compare each band's members with one of them.
@@ -86,9 +86,8 @@ def _signatures(n: int):
     def start():
         hashes = _WordHashes()
         random = np.random.default_rng(7)
-        factors = random.integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
-        terms = random.integers(0, 2**32, HASHES, np.uint32)
-        drawn = np.array([random.permutation(HASHES)[:BAND_ROWS] for _ in range(BANDS)])
+        factors = random.integers(0, 2**31, BANDS * BAND_ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
+        terms = random.integers(0, 2**32, BANDS * BAND_ROWS, np.uint32)
         weights = random.integers(0, 2**63, BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
         shifts = np.tile(np.arange(0, 64, 2, dtype=np.uint64), HASHES // 32)
 
@@ -97,8 +96,8 @@ def _signatures(n: int):
             if not len(shingles):
                 return 0, None, None, None, None
             least = _mixed(_least_values(shingles, factors, terms).astype(np.uint64) * _MIX)
-            keys = _mixed((least[drawn] * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
-            bits = ((least >> np.uint64(40) & np.uint64(3)) << shifts).reshape(-1, 32).sum(axis=1, dtype=np.uint64)
+            keys = _mixed((least.reshape(BANDS, BAND_ROWS) * weights).sum(axis=1) + np.arange(BANDS, dtype=np.uint64))
+            bits = ((least[:HASHES] >> np.uint64(40) & np.uint64(3)) << shifts).reshape(-1, 32).sum(axis=1, dtype=np.uint64)
             digest = np.frombuffer(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest(), np.int64).tolist()
             return len(shingles), *digest, bits.view(np.int64), keys.view(np.int64)
         return lambda texts: [measure(text) for text in texts]

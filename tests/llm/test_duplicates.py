@@ -67,6 +67,17 @@ def test_near_duplicates_equal_brute_force(spark, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_similar_texts_meet_in_a_band_as_often_as_stated():
+    measure = near_dedup._signatures(1)()
+    missed = 0
+    for i in range(5000):
+        shared = " ".join(f"{i}.{k}" for k in range(80))  # of 100 different words in both texts
+        texts = [" ".join([shared, *(f"{side}{i}.{k}" for k in range(10))]) for side in "ab"]
+        a, b = (row[-1] for row in measure(texts))
+        missed += not (a == b).any()
+    assert missed <= 5  # one is expected
+
+
 def test_line_repeats_equal_brute_force(spark, empty):
     lines = ["short", "short", "shorx", " "]
     for _ in range(12):
