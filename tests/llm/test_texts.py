@@ -85,6 +85,18 @@ def test_license_phrases_and_notices(spark, empty):
     assert license_scan.scan_licenses(empty).count() == 0
 
 
+def test_license_notices_with_other_words_than_the_template(spark):
+    texts = ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+             "hereby granted, provided that",  # one word less
+             "x Redistribution and use in source and binary forms, with or without changes, are permitted provided that "
+             "all of the following conditions are met",  # no text has the word 'modification'
+             "with or without fee is hereby granted", "the following conditions: redistribution and use in source and "
+             "binary forms " + "x " * 20 + "with or without modifications are permitted provided that are met"]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = [(r["found"]["labels"], r["found"]["score"]) for r in found.orderBy("doc_id").collect()]
+    assert rows == [("isc", 19 / 20), ("bsd", 20 / 21), ("", 0), ("", 0)]
+
+
 def test_packing_keeps_every_token_without_gaps(docs, empty):
     from tokenizers import Tokenizer
 
