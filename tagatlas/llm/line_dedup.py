@@ -1,11 +1,12 @@
 """Repeated and nearly repeated lines, by a segment-partition edit join.
 
-Two lines within ``MAX_EDITS`` edits share one of ``MAX_EDITS + 1`` segments of
-the shorter one, shifted by no more than the edits before or after it.  So each
-distinct line is indexed by its segments and looked up with the few substrings
-that could equal a segment of a line of its length or slightly less.  Lines
-that meet are compared with a banded bit-parallel edit distance.  Everything
-is made of Spark's own expressions.
+The longer a line, the more edits it may be away from one that it resembles.
+Lines are classed by length.  A class that allows some edits has one segment
+more than that, at fixed places: a similar line holds one of them unchanged,
+shifted by no more than the edits before it.  So each distinct line is indexed
+by its segments and looked up with the substrings that could equal a segment of
+a line as long or slightly shorter.  Lines that meet are compared by their edit
+distance.  Everything is made of Spark's own expressions.
 """
 
 from __future__ import annotations
@@ -16,101 +17,67 @@ from pyspark.sql import functions as F
 from tagatlas.functions.splitting import WHITESPACE
 from tagatlas.llm.texts import staged
 
-MAX_EDITS = 2
-#: Shorter lines count as repeated only when they are equal.
-MIN_CHARS = 20
-#: Lines looked up for comparison are broadcast up to this many (about 50 bytes each), beyond it shuffled.
-MAX_BROADCAST_LINES = 1_000_000
-
-
-def _segment(line: Column, length: Column, i: int, parts: int, shift: int) -> Column:
-    """Hash of what stands in ``line`` where segment ``i`` of a line of ``length`` would be, ``shift`` further on."""
-    start = F.floor(length * i / parts).cast("int")
-    size = F.floor(length * (i + 1) / parts).cast("int") - start
-    return F.xxhash64(length, F.lit(i), F.substring(line, start + shift + 1, size))
-
-
-def _segments(line: Column, length: Column, edits: int) -> Column:
-    return F.array(*(_segment(line, length, i, edits + 1, 0) for i in range(edits + 1)))
-
-
-def _lookups(line: Column, length: Column, edits: int) -> Column:
-    """Substrings that a similar line of equal length or up to ``edits`` less can have as a segment."""
-    found = []
-    for less in range(edits + 1):
-        for i in range(edits + 1):
-            low, high = max(-i, less - (edits - i)), min(i, less + edits - i)
-            found += [_segment(line, length - less, i, edits + 1, shift) for shift in range(low, high + 1)]
-    return F.array_distinct(F.array(*found))
-
-
-def _bound(value: Column, use) -> Column:
-    """``use(value)``, with the value computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
+#: Shorter lines may differ by one edit.  Of a line of one character nothing would be left, so it has to be equal.
+SHORT_CHARS = 20
+#: From there on a tenth of the characters may differ, and in lines of this length or more, the square root of their
+#: number.  The substrings to look up are about as many as the square of the edits, so that the work for long lines
+#: stays in proportion to their text.
+LONG_CHARS = 100
+#: Least lengths of the classes of short lines.
+_SHORT_CLASSES = (2, 4, 8, 14)
+
+
+def allowed_edits(chars: Column) -> Column:
+    """Edits by which a line may differ from one of ``chars`` characters that is no longer than itself."""
+    return (F.when(chars < _SHORT_CLASSES[0], 0).when(chars < SHORT_CHARS, 1)
+            .when(chars < LONG_CHARS, F.floor(chars / 10).cast("int")).otherwise(F.floor(F.sqrt(chars)).cast("int")))
+
+
+def _least_length(chars: Column) -> Column:
+    """The least length in the class of lines of ``chars`` characters; null if they have to be equal."""
+    short = F.greatest(*(F.when(chars >= low, low) for low in _SHORT_CLASSES))
+    edits = allowed_edits(chars)
+    return F.when(chars < SHORT_CHARS, short).when(chars < LONG_CHARS, edits * 10).otherwise(edits * edits)
+
+
+def _once(lines: DataFrame, name: str, value: Column) -> DataFrame:
+    """``lines`` with a column that a one-element generator computes once, however often it is used."""
+    return lines.select(*(c for c in lines.columns if c != name), F.explode(F.array(value)).alias(name))
+
+
+def _keys(lines: DataFrame, shifts: Column) -> DataFrame:
+    """``id`` and ``key`` of what stands in each line at the segments of the class ``low``, moved by ``shifts``."""
+    places = (_once(lines, "edits", allowed_edits(F.col("low")))
+              .withColumn("size", F.floor(F.col("low") / (F.col("edits") + 1)).cast("int"))
+              .withColumn("i", F.explode(F.sequence(F.lit(0), "edits"))).withColumn("shift", F.explode(shifts))
+              .withColumn("start", F.col("i") * F.col("size") + F.col("shift"))
+              .where("start + size <= n_chars"))
+    return places.select("id", F.xxhash64("low", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("key"))
+
+
+def _similar_lines(lines: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of distinct lines within the edits that the shorter one allows."""
+    own = _once(lines, "low", _least_length(F.col("n_chars"))).where("low is not null")
+    # a line slightly longer than the least of its class can resemble lines of the class below
+    below = (_once(own.withColumn("most", F.col("low") - 1), "low", _least_length(F.col("most")))
+             .where(F.col("low").isNotNull() & (F.col("n_chars") - F.col("most") <= allowed_edits(F.col("most")))).drop("most"))
+    index = _keys(own, F.array(F.lit(0)))
+    lookups = _keys(own.unionByName(below), F.sequence(-F.least(F.col("i"), F.col("edits") - F.col("i")), F.col("i")))
+    pairs = staged(index.withColumnRenamed("id", "a").join(lookups.withColumnRenamed("id", "b"), "key").where("a != b")
+                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    shorter = F.least(F.length("_a"), F.length("_b"))
+    return (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
+            .join(lines.select(F.col("id").alias("b"), F.col("line").alias("_b")), "b")
+            .withColumn("edits", allowed_edits(shorter))
+            .where(F.expr("levenshtein(_a, _b, edits) >= 0")).select("a", "b"))
 
-def edit_distance_within(a: Column, b: Column, edits: int) -> Column:
-    """Edits between two strings whose lengths differ by up to ``edits``; null if there are more edits.
 
-    One integer holds a field of bits for each number of edits.  After each
-    character of ``a``, bit ``d`` of field ``e`` says that the place ``d -
-    edits`` further on in ``b`` is reached with ``e`` edits or fewer.  All
-    diagonals and all fields advance together by shifts and masks.
-    """
-    width = 2 * edits + 1
-    stride = width + 1
-    spread = sum(1 << e * stride for e in range(edits + 1))
-    fields = F.lit(spread * ((1 << width) - 1)).cast("long")
-    at_start = sum(1 << e * stride + edits + skipped for e in range(edits + 1) for skipped in range(e + 1))
-
-    def characters(text: Column) -> Column:
-        return F.filter(F.split(text, ""), lambda char: char != "")
-
-    def distance(in_b: Column) -> Column:
-        def advance(state: Column, char: Column) -> Column:
-            equal = F.lit(0).cast("long")
-            for d in range(width):
-                equal = equal + F.when(F.get(in_b, state["i"] + (d - edits)) == char, 1 << d).otherwise(0)
-            one_more = F.shiftleft(state["reached"], stride)
-            reached = (state["reached"].bitwiseAND(equal * spread).bitwiseOR(one_more)
-                       .bitwiseOR(F.shiftright(one_more, 1)).bitwiseAND(fields))
-            for _ in range(edits):  # characters of b may be skipped at one edit each
-                reached = _bound(reached, lambda r: r.bitwiseOR(F.shiftleft(r, stride + 1)).bitwiseAND(fields))
-            return F.struct((state["i"] + 1).alias("i"), reached.alias("reached"))
-
-        start = F.struct(F.lit(0).alias("i"), F.lit(at_start).cast("long").alias("reached"))
-        end = F.length(b) - F.length(a) + edits
-        return _bound(F.aggregate(characters(a), start, advance, lambda state: state["reached"]), lambda reached: F.coalesce(
-            *(F.when(F.getbit(reached, end + e * stride) == 1, e) for e in range(edits + 1))))
-
-    return _bound(characters(b), distance)
-
-
-def _similar_lines(classes: DataFrame, lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs ``a < b`` of line classes within ``edits`` edits of each other, with the ``distance``."""
-    index = classes.select(F.col("id").alias("a"), F.explode("segments").alias("key"))
-    lookups = classes.select(F.col("id").alias("b"), F.explode("lookups").alias("key"))
-    pairs = staged(index.join(lookups, "key").where("a != b")
-                   .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = staged(classes.select("id", "h1", "h2").join(ids, "id"), "lines-to-compare")
-    if wanted.count() <= MAX_BROADCAST_LINES:
-        wanted = F.broadcast(wanted)
-    texts = staged(lines.select("line", "h1", "h2").join(wanted, ["h1", "h2"])
-                   .groupBy("id").agg(F.min("line").alias("line")), "compared-lines")
-    return (pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("line").alias("_b")), "b")
-            .withColumn("distance", edit_distance_within(F.col("_a"), F.col("_b"), edits))
-            .where("distance is not null").select("a", "b", "distance"))
-
-
-def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", edits: int = MAX_EDITS,
-                   min_chars: int = MIN_CHARS) -> DataFrame:
+def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """One row per line with a visible character: where it stands and whether it repeats an earlier one.
 
     ``doc_id`` and ``line_no`` (from 0) give the place, ``line_id`` is equal
     for equal lines, ``copies`` counts them, ``n_similar`` counts the other
-    different lines within ``edits`` edits, and ``kept`` marks lines that
+    different lines within the edits that the shorter line allows, and ``kept`` marks lines that
     neither equal nor resemble one in an earlier place.  Places are in the
     order in which the table is read.  Null texts have no lines.
     """
@@ -119,13 +86,9 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     lines = (numbered.where(F.btrim("line", F.lit(WHITESPACE)) != "")
              .select("*", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
     places = staged(lines.select("row", "doc_id", "line_no", "h1", "h2"), "lines")
-    long_enough = F.col("n_chars") >= min_chars
-    # the length is a column of its own, so that it is computed once and not in each of the substrings
-    classes = staged(lines.withColumn("n_chars", F.length("line")).select(
-        "h1", "h2", F.when(long_enough, _segments(F.col("line"), F.col("n_chars"), edits)).alias("segments"),
-        F.when(long_enough, _lookups(F.col("line"), F.col("n_chars"), edits)).alias("lookups")).distinct()
-        .withColumn("id", F.monotonically_increasing_id()), "line-classes")
-    similar = staged(_similar_lines(classes, lines, edits), "similar-lines")
+    classes = staged(lines.select("h1", "h2", "line").distinct().select(
+        F.monotonically_increasing_id().alias("id"), "h1", "h2", "line", F.length("line").alias("n_chars")), "distinct-lines")
+    similar = staged(_similar_lines(classes), "similar-lines")
 
     first = staged(places.groupBy("h1", "h2").agg(F.min(F.struct("row", "line_no")).alias("first"),
                                                   F.count(F.lit(1)).alias("copies"))

@@ -79,7 +79,10 @@ def test_similar_texts_meet_in_a_band_as_often_as_stated():
 
 
 def test_line_repeats_equal_brute_force(spark, empty):
-    lines = ["short", "short", "shorx", " "]
+    def allowed(n):
+        return int(n ** 0.5) if n >= 100 else n // 10 if n >= 20 else int(n >= 2)
+
+    lines = ["short", "short", "shorx", " ", "a", "b", "ab", "abc", "xbc", "hort", "sho", "sh", "qsh"]
     for _ in range(12):
         line = "".join(RANDOM.choice("abcdé ") for _ in range(RANDOM.randint(20, 40))) + "."
         for edits in (0, 0, 1, 2, 3):
@@ -88,9 +91,20 @@ def test_line_repeats_equal_brute_force(spark, empty):
                 at = RANDOM.randrange(len(chars))
                 chars[at:at + RANDOM.randint(0, 1)] = RANDOM.choice(["x", "", "y"])
             lines.append("".join(chars))
+    for n in (*range(2, 20), *range(28, 33), 61, 89, 91, 99, 100, 101, 102, 146, 400, 405):
+        line = "".join(RANDOM.choice("abcdefgé ") for _ in range(n - 1)) + "."
+        most = allowed(n)
+        for edits in (0, 1, most - 1, most, most, most, most + 1):
+            chars = list(line)
+            for at in RANDOM.sample(range(n), max(edits, 0)):
+                chars[at] = RANDOM.choice(["x", "", chars[at] + "y"])
+            lines.append("".join(chars))
+    lines = [line for line in lines if line.strip() or line == " "]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None)], "doc_id long, text string")
-    expected = spark.createDataFrame([(x, y) for x, y in combinations(sorted(set(lines)), 2) if min(len(x), len(y)) >= 20],
-                                     "x string, y string").where(F.levenshtein("x", "y") <= 2).collect()
+    pairs = [(x, y, allowed(min(len(x), len(y)))) for x, y in combinations(sorted(set(lines)), 2)]
+    expected = spark.createDataFrame([p for p in pairs if abs(len(p[0]) - len(p[1])) <= p[2]], "x string, y string, most int")
+    expected = [(r["x"], r["y"]) for r in expected.where(F.levenshtein("x", "y") <= F.col("most")).collect()]
+    assert any(len(x) >= 400 for x, _ in expected)
     rows = line_dedup.repeated_lines(docs).orderBy("line_no").collect()
     assert len(rows) == len(lines) - 1
     near = {line: set() for line in lines}
