@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.llm import (
-    exact_dedup, license_scan, line_dedup, masked_lm, near_dedup, packing, piece_codec, quality_classifier, quality_rules,
-    token_counts,
+    byte_pair_codec, exact_dedup, filter_audit, license_scan, line_dedup, masked_lm, near_dedup, packing, piece_codec,
+    quality_classifier, quality_rules, source_divergence, token_counts,
 )
 from tagatlas.sources.tables import read_table
 
@@ -76,3 +76,22 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the words around it predict each word of every document."""
     return masked_lm.score_documents(_documents(spark, tables_dir))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language's documents, step by step in every order."""
+    return filter_audit.audit_filters(_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's byte-pair ids and of the text decoded from them."""
+    encoded = byte_pair_codec.encode_texts(_documents(spark, tables_dir), carry=["doc_id"])
+    return byte_pair_codec.decode_ids(encoded).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word use of each source is from the others of its language, and its most typical terms."""
+    return source_divergence.source_divergence(_documents(spark, tables_dir))
