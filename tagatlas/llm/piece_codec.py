@@ -24,6 +24,8 @@ SPACE = "▁"  # stands for a space in pieces
 _NONE = np.iinfo(np.int32).max
 #: Words with more symbols than this merge all over at once instead of pair by pair.
 _LONG = 64
+#: Words whose ids a task remembers.
+_MEMO_WORDS = 100_000
 
 
 class PieceModel:
@@ -188,39 +190,48 @@ def model_bytes(path: str | None) -> bytes:
         return f.read()
 
 
-def _encoder(model: Callable[[], bytes]):
-    def start():
-        codec = PieceModel(model())
-        memo = WordMemo(codec.encode_words)
-        end = np.array([codec.end_id], np.int32).tobytes()
-
-        def encode(texts):
-            found = memo.of_texts([codec.words(t) for t in texts])
-            return [(np.frombuffer(b"".join([*parts, end]), np.int32),) for parts in found]
-        return encode
-    return start
-
-
-def _decoder(model: Callable[[], bytes]):
-    def start():
-        codec = PieceModel(model())
-        return lambda rows: [(codec.decode(ids) if ids is not None else None,) for ids in rows]
-    return start
+def _encoder(codec: PieceModel) -> Callable[[list[str | None]], list[np.ndarray]]:
+    memo = WordMemo(codec.encode_words, _MEMO_WORDS)
+    end = np.array([codec.end_id], np.int32).tobytes()
+    return lambda texts: [np.frombuffer(b"".join([*parts, end]), np.int32)
+                          for parts in memo.of_texts([codec.words(t) for t in texts])]
 
 
 def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", model_path: str | None = None) -> DataFrame:
     """``docs`` with an array column ``ids``: the text's piece ids, then the end id.
 
-    Null and empty texts give the end id alone.  An input column of the same
+    Null and empty texts give the end id alone; texts of any length are encoded
+    whole, and an empty table gives an empty one.  An input column of the same
     name as ``ids`` is replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
-    measure = text_measure({"ids": "array<int>"}, _encoder(lambda: model.value))
-    return docs.withColumn(ids, measure(text)["ids"])
+
+    def start():
+        encode = _encoder(PieceModel(model.value))
+        return lambda texts: [(ids,) for ids in encode(texts)]
+    return docs.withColumn(ids, text_measure({"ids": "array<int>"}, start)(text)["ids"])
 
 
 def decode_ids(docs: DataFrame, ids: str = "ids", text: str = "decoded", model_path: str | None = None) -> DataFrame:
     """``docs`` with the text that each array of piece ids stands for; control ids give no text, null stays null."""
     model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
-    measure = text_measure({"text": "string"}, _decoder(lambda: model.value))
-    return docs.withColumn(text, measure(F.col(ids))["text"])
+
+    def start():
+        codec = PieceModel(model.value)
+        return lambda rows: [(codec.decode(ids) if ids is not None else None,) for ids in rows]
+    return docs.withColumn(text, text_measure({"text": "string"}, start)(F.col(ids))["text"])
+
+
+def round_trip(docs: DataFrame, text: str = "text", name: str = "coded", model_path: str | None = None) -> DataFrame:
+    """``docs`` with a struct column of the text's ``ids`` and the ``text`` that these decode to.
+
+    The same as encoding and then decoding, but a task needs one model only,
+    and ids don't travel back to be decoded.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(model_bytes(model_path))
+
+    def start():
+        codec = PieceModel(model.value)
+        encode = _encoder(codec)
+        return lambda texts: [(ids, codec.decode(ids)) for ids in encode(texts)]
+    return docs.withColumn(name, text_measure({"ids": "array<int>", "text": "string"}, start)(text))

@@ -30,11 +30,10 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
-    encoded = piece_codec.encode_texts(_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
-    return piece_codec.decode_ids(encoded).select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return piece_codec.round_trip(_documents(spark, tables_dir)).select(
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def repetition_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,6 +46,8 @@ def test_pieces_equal_the_librarys_and_decode_back(docs, empty):
         assert row["ids"] == expected
         assert row["decoded"] == library.decode(expected)
     assert piece_codec.decode_ids(piece_codec.encode_texts(empty)).count() == 0
+    at_once = {(row["doc_id"], *row["coded"]["ids"]): row["coded"]["text"] for row in piece_codec.round_trip(docs).collect()}
+    assert at_once == {(row["doc_id"], *row["ids"]): row["decoded"] for row in coded}
 
 
 def test_token_counts_equal_the_librarys_unigram_mode(docs):
