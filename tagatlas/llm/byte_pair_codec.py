@@ -1,10 +1,11 @@
-"""Byte-level BPE ids of whole texts through one table of distinct words, and back through the table of pieces.
+"""Byte-level BPE ids of whole texts through a table of distinct words, and back through the table of pieces.
 
 Spark splits each text into the words that the tokenizer encodes on their own.
-Every distinct word of the table is encoded once.  Texts are dealt into blocks
-of a few million characters; a block receives its texts and its own distinct
-words with their ids, and puts the ids where the words stood.  What is
-shuffled is each text once and each word once per block.
+The words of a few thousand texts at a time form a table in which every
+distinct word is encoded once; its ids are then put wherever the word stood.
+The table stays in the task that holds the texts.  One table for the whole
+corpus would have to be sent out and back for every word that a task meets,
+and as most distinct words are rare, that is several times the text itself.
 """
 
 from __future__ import annotations
@@ -19,12 +20,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from tagatlas.llm.texts import staged, text_measure
-
-#: Characters of text that meet their words in one task's memory at a time.
-BLOCK_CHARS = 4_000_000
+#: Distinct words that are encoded before their ids move on to compact memory.
+ENCODED_TOGETHER = 50_000
 _SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Contractions, then letters, digits or other signs with the space before them, then white space.
 WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
@@ -51,52 +49,35 @@ def split_words(text: Column, special: Sequence[str]) -> Column:
                                  lambda part: F.regexp_extract_all(part, F.lit(rf"\A(?:{either})\z|{WORD}"), F.lit(0))))
 
 
-def _word_ids(tokenizer: str):
-    def start():
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(tokenizer)
-        model.no_truncation()
-        model.no_padding()
-        return lambda words: [(model.encode(word, add_special_tokens=False).ids,) for word in words]
-    return text_measure({"ids": "array<int>"}, start)
-
-
-def _placed(texts: pa.Table, table: pa.Table) -> pa.Table:
-    """The texts of a block with the ids of their words, looked up in the block's words."""
-    words = texts["words"].combine_chunks()
-    places = pc.index_in(words.flatten(), value_set=table["word"].combine_chunks())
-    found = table["ids"].combine_chunks().take(places)
-    bounds = found.offsets.take(pc.subtract(words.offsets, words.offsets[0]))
-    return pa.table({"doc": texts["doc"], "ids": pa.ListArray.from_arrays(bounds, found.values)})
-
-
-def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", doc_id: str = "doc_id",
-                 carry: Sequence[str] | None = None, tokenizer_path: str | None = None,
-                 block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The ``carry`` columns of ``docs`` (default: all) with an array column ``ids`` of the text's token ids.
+def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", tokenizer_path: str | None = None) -> DataFrame:
+    """``docs`` with an array column ``ids`` of the text's token ids.
 
     Ids are those of the tokenizer without ids added at the ends, cut off or
-    filled up.  Null and empty texts have none.  Repeated rows each keep their
-    row; an empty table gives an empty one.  A carried column called ``ids``
-    is replaced.  A text is held whole by one task, however long it is.
+    filled up.  Null and empty texts have none, texts of any length are encoded
+    whole, repeated rows stay repeated, and an empty table gives an empty one.
+    An input column of the same name as ``ids`` is replaced.
     """
     tokenizer = tokenizer_json(tokenizer_path)
-    kept = [c for c in (docs.columns if carry is None else carry) if c != ids]
-    whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
-    blocks = (docs.agg(F.sum(F.length(whole).cast("long"))).first()[0] or 0) // block_chars + 1
-    texts = docs.select(F.pmod(F.xxhash64(F.col(doc_id), whole), F.lit(blocks)).alias("block"), whole.alias("whole"),
-                        F.struct(*kept).alias("doc"))
-    words = split_words(F.col("whole"), special_tokens(tokenizer))
-
-    held = staged(texts.select("block", F.explode(F.array_distinct(words)).alias("word")).distinct(), "words-of-blocks")
-    table = held.select("word").distinct().select("word", _word_ids(tokenizer)("word")["ids"].alias("ids"))
-    known = held.join(table, "word")
-
-    whole_rows = texts.repartition("block").select("block", "doc", words.alias("words"))
-    schema = StructType([StructField("doc", whole_rows.schema["doc"].dataType), StructField("ids", ArrayType(IntegerType()))])
-    placed = whole_rows.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_placed, schema)
-    return placed.select("doc.*", F.col("ids").alias(ids))
+    model = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        from tokenizers import Tokenizer
+
+        encoder = Tokenizer.from_str(model.value)
+        encoder.no_truncation()
+        encoder.no_padding()
+        kind = pa.list_(pa.int32())
+        for texts in batches:
+            words = texts.flatten().dictionary_encode()
+            table = [pa.array([encoder.encode(word.as_py(), add_special_tokens=False).ids
+                               for word in words.dictionary[i:i + ENCODED_TOGETHER]], kind)
+                     for i in range(0, len(words.dictionary), ENCODED_TOGETHER)]
+            found = pa.concat_arrays([pa.array([], kind), *table]).take(words.indices)
+            bounds = found.offsets.take(pc.subtract(texts.offsets, texts.offsets[0]))
+            yield pa.ListArray.from_arrays(bounds, found.values)
+
+    words = split_words(F.coalesce(F.col(text).cast("string"), F.lit("")), special_tokens(tokenizer))
+    return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(words))
 
 
 def piece_bytes(tokenizer: str) -> list[bytes]:

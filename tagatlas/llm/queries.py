@@ -84,7 +84,7 @@ def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-pair ids and of the text decoded from them."""
-    encoded = byte_pair_codec.encode_texts(_documents(spark, tables_dir), carry=["doc_id"])
+    encoded = byte_pair_codec.encode_texts(_documents(spark, tables_dir)).drop("text")
     return byte_pair_codec.decode_ids(encoded).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ",").cast("binary"), 256).alias("ids_sha256"),

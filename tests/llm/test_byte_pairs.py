@@ -5,7 +5,6 @@ import random
 import unicodedata
 
 import pytest
-from pyspark.sql import functions as F
 
 from tagatlas.llm import byte_pair_codec
 
@@ -26,19 +25,19 @@ def library():
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(i, text, "clash", "clash") for i, text in enumerate(TEXTS)]
-    return spark.createDataFrame([*rows, rows[9], (None, "no id", "clash", "clash")], "doc_id long, text string, ids string, block string")
+    return spark.createDataFrame([*rows, rows[9], (None, "no id", "clash", "clash")],
+                                 "doc_id long, text string, ids string, words string")
 
 
-def test_ids_and_texts_equal_the_librarys(docs, library):
-    # small blocks, so that most words are needed in several of them
-    encoded = byte_pair_codec.encode_texts(docs, block_chars=500)
-    rows = byte_pair_codec.decode_ids(encoded).collect()
+def test_ids_and_texts_equal_the_librarys(docs, library, monkeypatch):
+    monkeypatch.setattr(byte_pair_codec, "ENCODED_TOGETHER", 7)
+    rows = byte_pair_codec.decode_ids(byte_pair_codec.encode_texts(docs)).collect()
     assert len(rows) == len(TEXTS) + 2
     for row in rows:
         expected = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["ids"] == expected
         assert row["decoded"] == library.decode(expected, skip_special_tokens=False)
-        assert row["block"] == "clash"
+        assert row["words"] == "clash"
 
 
 def test_every_character_is_split_like_in_the_library(spark, library):
@@ -55,7 +54,6 @@ def test_ids_that_are_no_text(spark, library):
     assert [row["decoded"] for row in decoded] == [library.decode([64]), None, "", "�", "<|endoftext|>"]
 
 
-def test_empty_table_and_chosen_columns(spark, docs):
+def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert byte_pair_codec.decode_ids(byte_pair_codec.encode_texts(empty)).count() == 0
-    assert byte_pair_codec.encode_texts(docs.where(F.col("doc_id") < 5), carry=["doc_id"]).columns == ["doc_id", "ids"]
