@@ -11,20 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagatlas.llm import exact_dedup, near_dedup, packing, quality_classifier, quality_rules
-from tagatlas.llm.texts import staged
+from tagatlas.llm.texts import free_name, staged
 from tagatlas.sources.tables import read_table
 
 
 def passing_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that are too short or repeat themselves."""
-    name = "_measures"
+    name = free_name(docs, "measures")
     return quality_rules.repetition_measures(docs, name=name).where(f"{name}.kept").select(*docs.columns)
 
 
 def judged_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the classifier, trained on the table ``labels``, finds more likely bad than good."""
-    judged = quality_classifier.classify_quality(docs, read_table(spark, tables_dir, "labels"))
-    return judged.where("judged.kept").select(*docs.columns)
+    name = free_name(docs, "judged")
+    judged = quality_classifier.classify_quality(docs, read_table(spark, tables_dir, "labels"), name=name)
+    return judged.where(f"{name}.kept").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,7 +35,8 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_dedup.near_duplicates(docs).where("near.kept").select(*docs.columns)
+    name = free_name(docs, "near")
+    return near_dedup.near_duplicates(docs, name=name).where(f"{name}.kept").select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Byte-level BPE ids of whole texts through a table of distinct words, and back through the table of pieces.
 
 Spark splits each text into the words that the tokenizer encodes on their own.
-The words of a few thousand texts at a time form a table in which every
+The words of some thousand texts at a time form a table in which every
 distinct word is encoded once; its ids are then put wherever the word stood.
 The table stays in the task that holds the texts.  One table for the whole
 corpus would have to be sent out and back for every word that a task meets,
@@ -21,8 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words that are encoded before their ids move on to compact memory.
-ENCODED_TOGETHER = 50_000
+#: Texts whose words form one table.
+TABLE_TEXTS = 2048
 _SPACE = r"\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 #: Contractions, then letters, digits or other signs with the space before them, then white space.
 WORD = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+"
@@ -66,15 +66,15 @@ def encode_texts(docs: DataFrame, text: str = "text", ids: str = "ids", tokenize
         encoder = Tokenizer.from_str(model.value)
         encoder.no_truncation()
         encoder.no_padding()
-        kind = pa.list_(pa.int32())
-        for texts in batches:
+
+        def encoded(texts: pa.Array) -> pa.Array:
             words = texts.flatten().dictionary_encode()
-            table = [pa.array([encoder.encode(word.as_py(), add_special_tokens=False).ids
-                               for word in words.dictionary[i:i + ENCODED_TOGETHER]], kind)
-                     for i in range(0, len(words.dictionary), ENCODED_TOGETHER)]
-            found = pa.concat_arrays([pa.array([], kind), *table]).take(words.indices)
-            bounds = found.offsets.take(pc.subtract(texts.offsets, texts.offsets[0]))
-            yield pa.ListArray.from_arrays(bounds, found.values)
+            table = pa.array([encoder.encode(word.as_py(), add_special_tokens=False).ids for word in words.dictionary],
+                             pa.list_(pa.int32()))
+            found = table.take(words.indices)
+            return pa.ListArray.from_arrays(found.offsets.take(pc.subtract(texts.offsets, texts.offsets[0])), found.values)
+        for batch in batches:
+            yield pa.concat_arrays([encoded(batch[i:i + TABLE_TEXTS]) for i in range(0, max(len(batch), 1), TABLE_TEXTS)])
 
     words = split_words(F.coalesce(F.col(text).cast("string"), F.lit("")), special_tokens(tokenizer))
     return docs.withColumn(ids, F.arrow_udf(run, "array<int>")(words))

@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.llm.texts import staged
+from tagatlas.llm.texts import free_name, staged
 
 BLOCK_BYTES = 4096
 
@@ -99,7 +99,7 @@ def mark_copies(named: DataFrame, doc_id: str = "doc_id") -> DataFrame:
 
 def drop_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose text a kept row has too; columns stay as they are."""
-    number = "_row_number"
+    number = free_name(docs, "row_number")
     numbered = staged(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-texts")
     named = name_texts(numbered, text, {doc_id: F.col(doc_id), number: F.col(number)})
     dropped = staged(mark_copies(named, doc_id).where("not kept").select(number), "dropped-texts")

@@ -3,9 +3,9 @@
 A text becomes its set of distinct word shingles.  Texts with equal sets are
 one class from the start.  The least values of many universal hash functions
 over a set are dealt into bands; classes that agree on a band may be similar.
-In a few rounds each band's members are compared with one of them: signatures,
-made of a few bits of those values, sort out most pairs, and the whole shingle
-sets decide the rest.
+Each band's members are compared with one of them: signatures, made of a few
+bits of those values, sort out most pairs, and the whole shingle sets decide
+the rest.
 
 Members that are still apart then are never paired off with each other.  They
 meet only over a shingle among their rarest ones, of which similar sets must
@@ -34,10 +34,6 @@ BAND_ROWS = 7
 HASHES = 128
 #: How many standard deviations fewer agreeing signature values than expected at the threshold rule a pair out.
 DEVIATIONS = 5
-#: Rounds that compare each band's members with one of them.
-PIVOT_ROUNDS = 2
-#: Counters for how common shingles are; more than one shingle may share a counter, which only costs speed.
-COUNTERS = 1 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -140,22 +136,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes with different labels that can be similar, judged by their rarest shingles and signatures."""
-    counter = F.pmod(F.col("shingle"), F.lit(COUNTERS)).alias("counter")
-    counts = (sets.select(F.explode("shingles").alias("shingle")).groupBy(counter)
-              .agg(F.count(F.lit(1)).alias("n")).toPandas())
-    common = np.zeros(COUNTERS, np.int64)
-    common[counts["counter"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
-    common = sets.sparkSession.sparkContext.broadcast(common)
-
-    def start():
-        def rarest(shingles):
-            order = np.lexsort((shingles, common.value[shingles % COUNTERS]))
-            return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
-        return lambda rows: [(rarest(shingles),) for shingles in rows]
-
-    rare = text_measure({"rare": "array<long>"}, start)(F.col("shingles"))["rare"]
-    places = staged(sets.select("id", rare.alias("rare")).join(labelled, "id")
-                    .select("id", "label", "one", F.posexplode("rare").alias("place", "shingle")), "rare-shingles")
+    held = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
+    # similar sets share a shingle among so many of either one's rarest
+    rarest = F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1
+    places = staged(
+        held.join(counts, "shingle").groupBy("id", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shingles"))
+        .select("id", F.posexplode(F.slice("shingles", F.lit(1), rarest)).alias("place", "rare")).where("rare.holders > 1")
+        .join(labelled, "id").select("id", "label", "one", "place", "rare.shingle"), "rare-shingles")
     x, y = places.alias("x"), places.alias("y")
     room = F.least(F.col("x.one.n") - F.col("x.place"), F.col("y.one.n") - F.col("y.place"))
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") < F.col("y.label"))
@@ -164,51 +153,43 @@ def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links).select(F.col("node").alias("id"), "component")
+
+
 def _classes_by_component(classes: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """``id`` and ``component`` of every class that is similar to another one."""
     bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = staged(bands.join(shared, "band"), "band-members")
+    first = bands.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = staged(bands.join(first, "band"), "band-members")
     known = classes.select("id", F.struct("id", "n", "signature").alias("one"))
-    components = members.select("id", F.col("id").alias("component")).limit(0)
-    for turn in range(PIVOT_ROUNDS + 1):
-        labelled = members.join(components, "id", "left").withColumn("label", F.coalesce("component", "id"))
-        mixed = (labelled.groupBy("band")
-                 .agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                      F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id", "label")).alias("pivot"))
-                 .where("low < high").select("band", "pivot"))
-        groups = staged(labelled.select("band", "id", "label").join(mixed, "band"), "open-groups")
-        if groups.isEmpty():
-            break
-        if turn < PIVOT_ROUNDS:
-            pairs = (groups.where(F.col("label") != F.col("pivot.label"))
-                     .select(F.least("pivot.id", "id").alias("a"), F.greatest("pivot.id", "id").alias("b")).distinct()
-                     .join(known.select(F.col("id").alias("a"), F.col("one").alias("x")), "a")
-                     .join(known.select(F.col("id").alias("b"), F.col("one").alias("y")), "b"))
-            pairs = staged(pairs.where(_alike(F.col("x"), F.col("y"), percent)).select("a", "b"), "likely-pairs")
-            sets = _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, n)
-        else:
-            sets = _sets(groups, texts, n)
-            labelled = groups.select("id", "label").distinct().join(known, "id")
-            pairs = staged(_meeting(labelled, sets, percent), "likely-pairs")
-        links = _similar(pairs, sets, percent)
-        components = staged(connected_components(links.unionByName(
-            components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-            .select(F.col("node").alias("id"), "component"), "components")
-    return components
+
+    pairs = (members.where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+             .join(known.select(F.col("id").alias("a"), F.col("one").alias("x")), "a")
+             .join(known.select(F.col("id").alias("b"), F.col("one").alias("y")), "b"))
+    pairs = staged(pairs.where(_alike(F.col("x"), F.col("y"), percent)).select("a", "b"), "likely-pairs")
+    links = _similar(pairs, _sets(pairs.select(F.explode(F.array("a", "b")).alias("id")), texts, n), percent)
+    components = staged(_components(links), "components")
+
+    labelled = members.join(components, "id", "left").select("band", "id", F.coalesce("component", "id").alias("label"))
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    apart = staged(labelled.join(mixed, "band", "left_semi").select("id", "label").distinct().join(known, "id"), "apart")
+    sets = _sets(apart, texts, n)
+    links = _similar(staged(_meeting(apart, sets, percent), "likely-pairs"), sets, percent)
+    return _components(links.unionByName(components.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle_words: int = SHINGLE_WORDS,
-                    min_similarity_percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
-    """``docs`` with a struct column ``near``: ``n_shingles``, ``component_id`` and ``kept``.
+                    min_similarity_percent: int = MIN_SIMILARITY_PERCENT, name: str = "near") -> DataFrame:
+    """``docs`` with a struct column ``name``: ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id among the texts linked with a row,
     directly or through others; ``kept`` marks one row of each such group, the
     one with that id.  Texts without words, and nulls, are linked with nothing.
     A null id names a group only if it has no other id.  All columns of
-    ``docs`` stay as they are, except that one called ``near`` is replaced.
+    ``docs`` stay as they are, except that one called ``name`` is replaced.
     """
-    columns = [c for c in docs.columns if c != "near"]
+    columns = [c for c in docs.columns if c != name]
     measure = text_measure({"n": "long", "d1": "long", "d2": "long", "signature": "array<long>", "bands": "array<long>"},
                            _signatures(shingle_words))
     rows = staged(docs.select(F.struct(*columns).alias("doc"), F.monotonically_increasing_id().alias("row"),
@@ -228,5 +209,5 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
     near = grouped.join(first, "component").select(
         "row", F.struct(F.col("n").alias("n_shingles"), F.col("first.doc_id").alias("component_id"),
-                        (F.col("first.row") == F.col("row")).alias("kept")).alias("near"))
-    return rows.select("row", "doc").join(near, "row").select("doc.*", "near")
+                        (F.col("first.row") == F.col("row")).alias("kept")).alias(name))
+    return rows.select("row", "doc").join(near, "row").select("doc.*", name)

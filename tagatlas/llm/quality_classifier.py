@@ -78,18 +78,19 @@ def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                     levels: Sequence[str] = ("source", "lang"), max_training_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """``docs`` with a struct column ``judged``: ``evidence``, ``site_share``, ``probability`` and ``kept``.
+                     levels: Sequence[str] = ("source", "lang"), max_training_rows: int = MAX_TRAINING_ROWS,
+                     name: str = "judged") -> DataFrame:
+    """``docs`` with a struct column ``name``: ``evidence``, ``site_share``, ``probability`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); repeated and null
     labels do no harm, and without labels of both kinds the text gives no
     evidence and all documents are kept.  ``levels`` names the site column and
     the section column; nulls form a site of their own.  A null text counts as
-    empty.  Other columns stay as they are.
+    empty.  An input column called ``name`` is replaced; others stay as they are.
     """
     site, section = levels
     measure = text_measure({"features": "array<double>"}, lambda: lambda texts: [(style_measures(t),) for t in texts])
-    columns = [c for c in docs.columns if c != "judged"]
+    columns = [c for c in docs.columns if c != name]
     rows = staged(docs.select(F.struct(*columns).alias("doc"), measure(text)["features"].alias("features")), "style")
     known = labels.where("quality in (0, 1)").select(F.col("doc_id").alias("id"), "quality")
     training = (rows.select(F.col("doc")[doc_id].alias("id"), "features").join(known, "id")
@@ -98,7 +99,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc
     if not weights.any():
         always = F.struct(F.lit(0.0).alias("evidence"), F.lit(None).cast("double").alias("site_share"),
                           F.lit(None).cast("double").alias("probability"), F.lit(True).alias("kept"))
-        return rows.select("doc.*", always.alias("judged"))
+        return rows.select("doc.*", always.alias(name))
     evidence = F.lit(float(weights[-1]))
     for i, weight in enumerate(weights[:-1]):
         evidence = evidence + F.col("features")[i] * float(weight)
@@ -114,4 +115,4 @@ def classify_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc
     probability = 1 / (1 + F.exp(-(F.col("evidence") + _logit(F.col("share")))))
     return (rows.join(shares, F.col("site").eqNullSafe(F.col("_site")) & F.col("section").eqNullSafe(F.col("_section")))
             .select("doc.*", F.struct("evidence", F.col("share").alias("site_share"), probability.alias("probability"),
-                                      (probability >= THRESHOLD).alias("kept")).alias("judged")))
+                                      (probability >= THRESHOLD).alias("kept")).alias(name)))

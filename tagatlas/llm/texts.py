@@ -55,6 +55,14 @@ def text_measure(fields: dict[str, str], start: Callable[[], Callable[[list], li
     return lambda text: udf(F.col(text).cast("string") if isinstance(text, str) else text)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 

@@ -30,7 +30,7 @@ def docs(spark):
 
 
 def test_ids_and_texts_equal_the_librarys(docs, library, monkeypatch):
-    monkeypatch.setattr(byte_pair_codec, "ENCODED_TOGETHER", 7)
+    monkeypatch.setattr(byte_pair_codec, "TABLE_TEXTS", 7)
     rows = byte_pair_codec.decode_ids(byte_pair_codec.encode_texts(docs)).collect()
     assert len(rows) == len(TEXTS) + 2
     for row in rows:
