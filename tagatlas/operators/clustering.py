@@ -3,15 +3,19 @@
 Points are first folded into small grid cells (weight and centroid per
 cell), which bounds the work per iteration by the number of occupied cells
 rather than by the number of records.  All groups iterate together: each
-cell joins its group's current centres (one array of at most ``k`` per
-group), picks the nearest, and new centres are weighted means computed with
-partial aggregation, until they settle.  Initial centres are the ``k``
-heaviest coarse cells of each group, so runs are repeatable.
+cell picks the nearest of its group's centres, and new centres are weighted
+means computed with partial aggregation.  A group whose centres have settled
+takes no part in later rounds.  Initial centres are the ``k`` heaviest coarse
+cells of each group, so runs are repeatable.
+
+Between rounds the centres, ``k`` per group, pass through the driver as a small
+local table; Spark knows its size and broadcasts it only if it is small enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tagatlas.operators.ranking import top_k_per_group
@@ -38,23 +42,36 @@ def _assign(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
                          F.sqrt(F.col("_n.d2")).alias("dist")))
 
 
-def _moved(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
-    """Centres at the middle of their cells, with how far they ``shift``; one without cells stays."""
-    middle = _assign(cells, centres, group).groupBy(group, "hotspot").agg(
-        (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("_x"),
-        (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("_y"))
-    return centres.join(middle, [group, "hotspot"], "left").select(
-        group, "hotspot", F.coalesce("_x", "cx").alias("cx"), F.coalesce("_y", "cy").alias("cy"),
-        F.coalesce(F.abs(F.col("_x") - F.col("cx")) + F.abs(F.col("_y") - F.col("cy")), F.lit(0.0)).alias("shift"))
+def _local(spark: SparkSession, centres: list[Row], group: str) -> DataFrame:
+    rows = {group: [c[group] for c in centres], "hotspot": [c["hotspot"] for c in centres],
+            "cx": [c["cx"] for c in centres], "cy": [c["cy"] for c in centres]}
+    types = {group: pa.string(), "hotspot": pa.int32(), "cx": pa.float64(), "cy": pa.float64()}
+    return spark.createDataFrame(pa.table(rows, schema=pa.schema(types)))
+
+
+def _settled(cells: DataFrame, centres: list[Row], group: str, tolerance: float) -> list[Row]:
+    """The centres at the middle of their cells, once none of their group moves any more; one without cells stays."""
+    done, moving = [], centres
+    while moving:
+        middles = _assign(cells, _local(cells.sparkSession, moving, group), group).groupBy(group, "hotspot").agg(
+            (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("cx"),
+            (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("cy"))
+        middle = {(m[group], m["hotspot"]): m for m in middles.collect()}
+        after = [middle.get((c[group], c["hotspot"]), c) for c in moving]
+        open_groups = {c[group] for c, m in zip(moving, after, strict=True)
+                       if abs(c["cx"] - m["cx"]) + abs(c["cy"] - m["cy"]) > tolerance}
+        done += [c for c in after if c[group] not in open_groups]
+        moving = [c for c in after if c[group] in open_groups]
+    return done
 
 
 def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "longitude",
              y: str = "latitude", resolution: float = 0.01,
-             seed_resolution: float = 1.0, tolerance: float = 1e-7) -> DataFrame:
+             seed_resolution: float = 1.0, tolerance: float | None = None) -> DataFrame:
     """Up to ``k`` hotspots per group: centre, number of points and mean distance.
 
-    Iterates until no centre moves more than ``tolerance`` degrees.  Centres
-    stay in Spark; the driver sees only the largest movement.
+    Iterates until no centre moves more than ``tolerance`` degrees, by default
+    a tenth of a cell.
 
     Output: group, hotspot (1 = largest), centre_lon, centre_lat, photos, spread.
     """
@@ -69,13 +86,9 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
                    .withColumn("tag", F.format_string("%012d:%012d", F.col("_ix") + 10**9,
                                                       F.col("_iy") + 10**9)))
     seeds = top_k_per_group(coarse, k, group, "cnt", "tag", "hotspot")
-    centres = seeds.select(group, "hotspot", "cx", "cy").checkpoint(eager=True)
-    while True:
-        moved = _moved(cells, centres, group).checkpoint(eager=True)
-        centres = moved.drop("shift")
-        if (moved.agg(F.max("shift")).first()[0] or 0.0) <= tolerance:
-            break
-    final = _assign(cells, centres, group)
+    centres = _settled(cells, seeds.select(group, "hotspot", "cx", "cy").collect(), group,
+                       resolution / 10 if tolerance is None else tolerance)
+    final = _assign(cells, _local(cells.sparkSession, centres, group), group)
     sized = final.groupBy(group, "hotspot").agg(
         F.sum("w").alias("photos"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("centre_lon"),
         (F.sum(F.col("y") * F.col("w")) / F.sum("w")).alias("centre_lat"),
