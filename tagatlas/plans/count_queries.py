@@ -16,8 +16,8 @@ from tagatlas.operators.counting import merge_counts as merge
 from tagatlas.operators.ranking import top_k_per_group, with_group_position, with_position
 from tagatlas.plans.photo_queries import located_tag_counts
 from tagatlas.plans.reference_sql import LOCATED_TAGS_CTE, top_k_sql
+from tagatlas.sources.batches import batch_fingerprint, has_batch, read_batches, write_batch
 from tagatlas.sources.count_tables import COUNTS_SCHEMA, load_counts, save_counts
-from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
 from tagatlas.session import fresh_path
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.text_files import read_lines, read_shards, write_kv_text, write_sharded
@@ -124,32 +124,40 @@ SELECT p.batch_day, p.country, p.tag, p.cnt, b.country_id, b.min_lon, b.min_lat,
 FROM tag_count_parts p LEFT JOIN country_boxes b ON p.country = b.country
 """
 
-# ---------------------------------------------------------------- saved totals updated in place
+# ---------------------------------------------------------------- saved totals that batches are added to
 
-def add_counts(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Totals plus a batch of counts, per (country, tag)."""
-    return merge([current, batch])
+#: What tells one delivery of photo records from another.
+PHOTO_IDENTITY = ["photo_id", "user_id", "date_uploaded", "user_tags", "longitude", "latitude"]
 
 
-def upsert_tag_counts(table: SnapshotTable, batch_counts: DataFrame, batch_id: str) -> DataFrame:
-    """Add ``batch_counts`` into the saved totals; a batch id merged before is skipped."""
-    merge_batch(table, batch_counts, batch_id, add_counts)
-    return table.current()
+def saved_totals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The (country, tag) totals over all batches saved at ``table_path``."""
+    return merge(read_batches(spark, table_path, COUNTS_SCHEMA))
 
 
-def tag_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
-    """Saved totals from ``tag_count_parts``, then the located photo records added in.
+def add_counts(batch_counts: DataFrame, table_path: str, batch_id: str) -> DataFrame:
+    """Add ``batch_counts`` to the saved totals, unless ``batch_id`` is there already; returns the totals."""
+    spark = batch_counts.sparkSession
+    if not has_batch(spark, table_path, batch_id, COUNTS_SCHEMA):
+        write_batch(batch_counts.select("country", "tag", "cnt"), table_path, batch_id)
+    return saved_totals(spark, table_path)
+
+
+def add_photo_batch(photos: DataFrame, regions: DataFrame, table_path: str, batch_id: str | None = None) -> DataFrame:
+    """Add the tag counts of a batch of photo records to the saved totals.
 
-    The saved totals are loaded only into an empty table.  A batch of records
-    is known by its counts, so the same batch is added once wherever it lies,
-    and new records are added also from a folder that was read before.
+    Without a ``batch_id`` a batch is known by its records, so the same records
+    are added once, and other records always, even if their counts are equal.
     """
-    table = SnapshotTable(spark, table_path or fresh_path(spark, "tag-totals"), COUNTS_SCHEMA)
-    if not table.commits():
-        merge_batch(table, merge(_parts(spark, tables_dir)), "saved totals", lambda cur, b: b)
-    batch = located_tag_counts(read_table(spark, tables_dir, "photos"),
-                               read_table(spark, tables_dir, "country_boxes")).checkpoint()
-    return upsert_tag_counts(table, batch, batch_fingerprint(batch))
+    batch_id = batch_id or f"photos-{batch_fingerprint(photos.select(*PHOTO_IDENTITY))}"
+    return add_counts(located_tag_counts(photos, regions), table_path, batch_id)
+
+
+def tag_counts_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
+    """Saved totals from ``tag_count_parts``, then the located photo records added in."""
+    table_path = table_path or fresh_path(spark, "tag-totals")
+    add_counts(merge(_parts(spark, tables_dir)), table_path, "saved-parts")
+    return add_photo_batch(read_table(spark, tables_dir, "photos"), read_table(spark, tables_dir, "country_boxes"), table_path)
 
 
 TAG_COUNTS_UPSERT_SQL = f"""

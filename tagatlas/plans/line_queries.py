@@ -8,6 +8,7 @@ the field rules and the reasons a line is rejected.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark import StorageLevel
@@ -25,12 +26,12 @@ from tagatlas.plans.reference_sql import (
     LINE_FIELDS_CTE, DECIMAL_RE, decimal_sql, integer_sql, split_tags_sql, strip_sql, top_k_sql,
 )
 from tagatlas.session import fresh_path
+from tagatlas.sources.batches import batch_fingerprint, read_batches, write_batch
 from tagatlas.sources.count_tables import load_counts, save_counts
 from tagatlas.sources.photo_records import (
     PHOTO_FIELDS, field, parse_photo_lines, rejection_reason, require_all_readable, usable_geotags,
     with_fields,
 )
-from tagatlas.sources.snapshots import SnapshotTable, batch_fingerprint, merge_batch
 from tagatlas.sources.tables import read_table
 from tagatlas.sources.text_files import read_lines, write_sharded
 
@@ -65,11 +66,10 @@ def photo_line_quarantine(spark: SparkSession, tables_dir: str, located_path: st
 
     With ``strict`` a rejected line fails the load and nothing is written.
     """
+    located_path = located_path or fresh_path(spark, "located")
     quarantine_path = quarantine_path or fresh_path(spark, "quarantine")
-    load_photo_lines(_lines(spark, tables_dir), _regions(spark, tables_dir),
-                     located_path or fresh_path(spark, "located"), quarantine_path, strict)
-    rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA).current()
-    return rejected.select("line_id", "source_file", "reason")
+    load_photo_lines(_lines(spark, tables_dir), _regions(spark, tables_dir), located_path, quarantine_path, strict)
+    return read_rejected(spark, located_path, quarantine_path).select("line_id", "source_file", "reason")
 
 
 def readable_located(lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -79,18 +79,24 @@ def readable_located(lines: DataFrame, regions: DataFrame) -> DataFrame:
         "line_id", "photo_id", "user_id", "user_tags", "longitude", "latitude", "country", "country_id")
 
 
-def _replacing(line_ids: DataFrame, table: SnapshotTable):
-    """Merge function: the batch's rows replace every row of a line in ``line_ids``.
+def _newest_loads(spark: SparkSession, located_path: str, quarantine_path: str) -> DataFrame:
+    """Each line's outcome in the last load that held it: a struct ``located`` or a struct ``rejected``."""
+    located = read_batches(spark, located_path, LOCATED_SCHEMA)
+    rejected = read_batches(spark, quarantine_path, QUARANTINE_SCHEMA)
+    good, bad = F.struct(*LOCATED_COLUMNS), F.struct("line_id", "source_file", "reason", "line")
+    outcomes = located.select("line_id", "batch", good.alias("located")).unionByName(
+        rejected.select("line_id", "batch", bad.alias("rejected")), allowMissingColumns=True)
+    return outcomes.groupBy("line_id").agg(F.max_by(F.struct("located", "rejected"), "batch").alias("last")).select("last.*")
+
+
+def read_located(spark: SparkSession, located_path: str, quarantine_path: str) -> DataFrame:
+    """The located-records table, with each line as last loaded."""
+    return _newest_loads(spark, located_path, quarantine_path).where("located is not null").select("located.*")
 
-    The keys come from the raw lines (one cheap column), not from the parsed
-    batch, so parsing runs once; a first load into an empty table is a plain
-    write.
-    """
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        if not table.commits():
-            return batch
-        return current.join(line_ids, "line_id", "left_anti").unionByName(batch)
-    return combine
+
+def read_rejected(spark: SparkSession, located_path: str, quarantine_path: str) -> DataFrame:
+    """The quarantine table, with each line as last loaded."""
+    return _newest_loads(spark, located_path, quarantine_path).where("rejected is not null").select("rejected.*")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -116,8 +122,8 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
                      quarantine_path: str, strict: bool = False) -> DataFrame:
     """Load raw lines into a located-records table and a quarantine table.
 
-    The located table is partitioned by country.  Rows are keyed by
-    ``line_id``: loading lines that were loaded before replaces their rows.
+    Every load writes its own batch, partitioned by country where located.
+    Of a line that is loaded again only the last load counts.
     With ``strict`` the whole load fails at the first rejected line and
     nothing is written.  Each line is parsed once; the judged lines (narrow
     columns, raw text only for rejected ones) are kept for both writes.
@@ -126,22 +132,19 @@ def load_photo_lines(lines: DataFrame, regions: DataFrame, located_path: str,
     spark = lines.sparkSession
     if strict:
         lines = require_all_readable(lines)
-    located = SnapshotTable(spark, located_path, LOCATED_SCHEMA, partition_by=("country",))
-    rejected = SnapshotTable(spark, quarantine_path, QUARANTINE_SCHEMA)
     judged = judge_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    load = f"{time.time_ns():020d}-{uuid.uuid4().hex}"  # names in the order of the loads
     try:
         bad = judged.where(F.col("reason").isNotNull()).select("line_id", "source_file", "reason", "line")
         good = judged.where(F.col("reason").isNull()).select(
             "line_id", "photo_id", "user_id", "user_tags", "longitude", "latitude")
-        line_ids = lines.select("line_id")
-        # replacing rows by line is repeatable by itself, so every load gets a new id
-        load_id = uuid.uuid4().hex
-        merge_batch(rejected, bad, load_id, _replacing(line_ids, rejected))
-        merge_batch(located, geo.reverse_geocode(good, regions).select(*LOCATED_COLUMNS), load_id,
-                    _replacing(line_ids, located))
+        write_batch(bad, quarantine_path, load)
+        located = geo.reverse_geocode(good, regions).select(*LOCATED_COLUMNS)
+        # a hot country is still written by several tasks
+        write_batch(located.hint("rebalance", "country"), located_path, load, partition_by=("country",))
     finally:
         judged.unpersist()
-    return located.current()
+    return read_located(spark, located_path, quarantine_path)
 
 
 def locate_photo_lines(spark: SparkSession, tables_dir: str, located_path: str | None = None,
@@ -169,30 +172,31 @@ def deliveries(lines: DataFrame) -> DataFrame:
     return parsed.where((F.col("_n") >= 12) & F.col("photo_id").isNotNull()).drop("_n")
 
 
-def keep_latest(current: DataFrame, batch: DataFrame) -> DataFrame:
+def keep_latest(rows: DataFrame) -> DataFrame:
     """One row per photo id: the latest by ``received_at``, ties to the larger ``line_id``.
 
     A max over a struct led by the ordering fields, so partial aggregation
     keeps even a hot photo id to one row per task before the shuffle.
     """
-    rows = current.unionByName(batch)
     latest = F.max(F.struct("received_at", "line_id", "user_id", "user_tags", "longitude", "latitude"))
     return (rows.groupBy("photo_id").agg(latest.alias("_l"))
                 .select("photo_id", "_l.user_id", "_l.user_tags", "_l.longitude", "_l.latitude",
                         "_l.received_at", "_l.line_id"))
 
 
-def upsert_photo_batch(table: SnapshotTable, lines: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """Merge a batch of delivered lines into the photo table keyed by photo id."""
-    batch = deliveries(lines)
-    merge_batch(table, batch, batch_id or batch_fingerprint(lines.select("line_id", "line")), keep_latest)
-    return table.current()
+def upsert_photo_batch(lines: DataFrame, table_path: str, batch_id: str | None = None) -> DataFrame:
+    """Merge a batch of delivered lines into the photo table keyed by photo id; returns the table.
+
+    Only the batch is written, its latest delivery of each photo.
+    """
+    batch_id = batch_id or batch_fingerprint(lines.select("line_id", "line"))
+    write_batch(keep_latest(deliveries(lines)), table_path, batch_id)
+    return keep_latest(read_batches(lines.sparkSession, table_path, PHOTO_TABLE_SCHEMA))
 
 
 def photo_table_upsert(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
     """``photo_lines`` merged into the photo table at ``table_path``; returns it."""
-    table = SnapshotTable(spark, table_path or fresh_path(spark, "photo-table"), PHOTO_TABLE_SCHEMA)
-    return upsert_photo_batch(table, _lines(spark, tables_dir))
+    return upsert_photo_batch(_lines(spark, tables_dir), table_path or fresh_path(spark, "photo-table"))
 
 
 PHOTO_TABLE_UPSERT_SQL = f"""
@@ -284,7 +288,7 @@ def write_top_tags(ranked: DataFrame, output_path: str, shards: int = JOB_SHARDS
 
 def read_top_tags(spark: SparkSession, path: str) -> DataFrame:
     """A written top-tags report back as (country, tag, cnt, rnk)."""
-    rows = parse_count_lines(read_lines(spark, path)).drop("line")
+    rows = parse_count_lines(read_lines(spark, path, line_sep="\n")).drop("line")
     return rank_rows(rows).select("country", "tag", "cnt", "rnk")
 
 

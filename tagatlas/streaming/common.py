@@ -1,16 +1,11 @@
-"""Shared pieces: arriving-file sources and table upserts per micro-batch."""
+"""Shared pieces: arriving-file sources and running queries to their end."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagatlas.sources.snapshots import SnapshotTable, merge_batch
-
 # Process every file available now, then stop; pass e.g. {"processingTime": "1 minute"} to keep running.
 CATCH_UP = {"availableNow": True}
 
@@ -28,37 +23,6 @@ def arriving_files(spark: SparkSession, source_dir: str, schema: StructType | st
     return reader.parquet(source_dir)
 
 
-@contextmanager
-def computed_once(batch: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch while it is used, so that its state update does not run again for each use."""
-    batch.persist()
-    try:
-        yield
-    finally:
-        batch.unpersist()
-
-
-def replace_by_key(keys: Sequence[str]):
-    """Merge function: rows of the batch replace rows of the table with equal keys."""
-    def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return current.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    return combine
-
-
-def upsert_each_batch(table: SnapshotTable, keys: Sequence[str]):
-    """``foreachBatch`` handler that upserts the batch's changed rows by key.
-
-    The micro-batch id names the commit, so a batch replayed after a failure
-    is recognised and skipped.
-    """
-    combine = replace_by_key(keys)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(batch):
-            merge_batch(table, batch, f"batch-{batch_id}", combine)
-    return handle
-
-
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish; re-raise its failure."""
     query.awaitTermination()

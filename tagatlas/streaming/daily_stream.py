@@ -3,15 +3,14 @@
 A line belongs to the UTC day of its upload time.  Day D closes when the
 arrival clock (the latest ``received_at`` seen) passes the end of D plus 48
 hours; a line received after that is late and is set aside instead of
-counted.  Counts of open days are kept in an ``open`` table and moved to the
-``closed`` output when their day closes, so each day's counts are emitted
-once.  Every step of a micro-batch is keyed by its batch id: a replayed
-batch rewrites the same files or is skipped.
+counted.  Every micro-batch writes its own counts, late lines, clock and the
+totals of the days that it closes, each to a folder named by its number, and
+reads only those of earlier ones.  One that runs again writes the same again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,14 +19,15 @@ from tagatlas.functions.parsing import parse_integer
 from tagatlas.operators import geo
 from tagatlas.operators.counting import merge_counts
 from tagatlas.operators.tokens import explode_tags
+from tagatlas.sources.batches import read_batches, write_batch
 from tagatlas.sources.photo_records import field, usable_geotags, with_fields
-from tagatlas.sources.snapshots import SnapshotTable, read_or_empty
 from tagatlas.streaming.common import CATCH_UP, arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA
 
 SETTLE_SECONDS = 48 * 3600
 DAY_SECONDS = 86400
 DAILY_SCHEMA = "day date, country string, tag string, cnt bigint"
+CLOCK_SCHEMA = "clock timestamp"
 LATE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, day date, line string"
 
 
@@ -58,36 +58,25 @@ def start_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame,
                        trigger: dict | None = None) -> StreamingQuery:
     """Start the daily job over files landing in ``source_dir``; returns the running query."""
     stream = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
-    open_table = SnapshotTable(spark, f"{table_path}/open", DAILY_SCHEMA)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        name = f"batch-{batch_id}"
-        if name in open_table.merged_batches():
-            return
-        batch = batch.persist()
-        # the arrival clock (latest received_at, in microseconds) travels in the open table's commits
-        commits = open_table.commits()
-        before = int(commits[-1]["note"]) if commits and commits[-1]["note"] else None
-        newest = batch.agg(F.max(F.unix_micros("received_at"))).first()[0]
-        known = [c for c in (before, newest) if c is not None]
-        clock = max(known) if known else None
+
+    def handle(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+
+        def passed(upto: int, close_at: Column) -> Column:
+            """Whether the arrival clock had passed ``close_at`` after the micro-batch ``upto``."""
+            clocks = read_batches(session, f"{table_path}/clock", CLOCK_SCHEMA, "int").where(F.col("batch") <= upto)
+            return F.coalesce(close_at < F.lit(clocks.agg(F.max("clock")).first()[0]), F.lit(False))
+        write_batch(batch.agg(F.max("received_at").alias("clock")), f"{table_path}/clock", number)
+
         dated = upload_day(batch)
-        late = F.col("received_at") > F.col("close_at")
-        if before is not None:
-            late = late | (F.col("close_at") < F.timestamp_micros(F.lit(before)))
-        (dated.where(late).select("line_id", "source_file", "received_at", "day", "line")
-              .write.mode("overwrite").parquet(f"{table_path}/late/{name}"))
-        counted = daily_tag_counts(dated.where(~late).drop("day", "close_at"), regions)
-        totals = merge_counts([open_table.current(), counted], ["day", "country", "tag"])
+        late = (F.col("received_at") > F.col("close_at")) | passed(number - 1, F.col("close_at"))
+        write_batch(dated.where(late).select("line_id", "source_file", "received_at", "day", "line"), f"{table_path}/late", number)
+        write_batch(daily_tag_counts(dated.where(~late).drop("day", "close_at"), regions), f"{table_path}/counts", number)
+
         close_at = F.timestamp_seconds((F.unix_date("day").cast("bigint") + 1) * DAY_SECONDS + SETTLE_SECONDS)
-        closed = close_at < F.timestamp_micros(F.lit(clock)) if clock is not None else F.lit(False)
-        totals = totals.withColumn("_closed", closed).persist()
-        (totals.where("_closed").drop("_closed")
-               .write.mode("overwrite").parquet(f"{table_path}/closed/{name}"))
-        open_table.commit(totals.where(~F.col("_closed")).drop("_closed"), name,
-                          note=None if clock is None else str(clock))
-        totals.unpersist()
-        batch.unpersist()
+        counts = read_batches(session, f"{table_path}/counts", DAILY_SCHEMA, "int").where(F.col("batch") <= number)
+        closing = counts.where(passed(number, close_at) & ~passed(number - 1, close_at))
+        write_batch(merge_counts(closing, ["day", "country", "tag"]), f"{table_path}/closed", number)
 
     return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
                   .trigger(**(trigger or CATCH_UP)).start())
@@ -102,12 +91,11 @@ def stream_daily_counts(spark: SparkSession, source_dir: str, regions: DataFrame
 
 def read_daily_counts(spark: SparkSession, table_path: str, include_open: bool = True) -> DataFrame:
     """Counts of closed days, plus those of days still open when asked."""
-    closed = read_or_empty(spark, f"{table_path}/closed", DAILY_SCHEMA, recursive=True)
     if not include_open:
-        return closed
-    return closed.unionByName(SnapshotTable(spark, f"{table_path}/open", DAILY_SCHEMA).current())
+        return read_batches(spark, f"{table_path}/closed", DAILY_SCHEMA).drop("batch")
+    return merge_counts(read_batches(spark, f"{table_path}/counts", DAILY_SCHEMA), ["day", "country", "tag"])
 
 
 def read_late_lines(spark: SparkSession, table_path: str) -> DataFrame:
     """Lines set aside because their day had closed when they arrived."""
-    return read_or_empty(spark, f"{table_path}/late", LATE_SCHEMA, recursive=True)
+    return read_batches(spark, f"{table_path}/late", LATE_SCHEMA).drop("batch")

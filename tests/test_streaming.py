@@ -88,8 +88,7 @@ def test_daily_counts_close_days_and_set_late_lines_aside(spark, scratch):
 
 
 def test_word_counts_keep_running_as_files_land(spark, scratch):
-    from tagatlas.sources.snapshots import SnapshotTable
-    from tagatlas.streaming.running_counts import WORD_COUNTS_SCHEMA, start_word_counts
+    from tagatlas.streaming.running_counts import read_word_counts, start_word_counts
     _, _, text = _inputs(spark)
     src, table, ck = (os.path.join(scratch, x) for x in ("src", "table", "ck"))
     _land(text.where("line_id % 2 = 0"), src, "line_id", 1)
@@ -100,19 +99,26 @@ def test_word_counts_keep_running_as_files_land(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert _rows(SnapshotTable(spark, table, WORD_COUNTS_SCHEMA).current()) == _rows(word_count(text))
+    assert _rows(read_word_counts(spark, table)) == _rows(word_count(text))
 
 
-def test_replayed_micro_batch_is_applied_once(spark, scratch):
-    from tagatlas.sources.snapshots import SnapshotTable
-    from tagatlas.streaming.common import upsert_each_batch
-    from tagatlas.streaming.running_counts import WORD_COUNTS_SCHEMA
-    table = SnapshotTable(spark, os.path.join(scratch, "t"), WORD_COUNTS_SCHEMA)
-    handle = upsert_each_batch(table, ["word"])
+def test_replayed_batch_is_applied_once(spark, scratch):
+    from tagatlas.sources.batches import write_batch
+    from tagatlas.streaming.running_counts import WORD_COUNTS_SCHEMA, read_word_counts
+    table = os.path.join(scratch, "t")
     first = spark.createDataFrame([("a", 2), ("b", 1)], WORD_COUNTS_SCHEMA)
-    handle(first, 0)
-    handle(first, 0)  # the same micro-batch delivered again after a failure
-    handle(spark.createDataFrame([("a", 5)], WORD_COUNTS_SCHEMA), 1)
-    fresh = SnapshotTable(spark, os.path.join(scratch, "t"), WORD_COUNTS_SCHEMA)
-    assert sorted(tuple(r) for r in fresh.current().collect()) == [("a", 5), ("b", 1)]
-    assert [c["batch_id"] for c in fresh.commits()] == ["batch-0", "batch-1"]
+    write_batch(first, table, 0)
+    write_batch(first, table, 0)  # the same micro-batch delivered again after a failure
+    write_batch(spark.createDataFrame([("a", 5)], WORD_COUNTS_SCHEMA), table, 1)
+    assert sorted(tuple(r) for r in read_word_counts(spark, table).collect()) == [("a", 7), ("b", 1)]
+
+
+def test_closed_days_are_emitted_once(spark, scratch):
+    from tagatlas.streaming.daily_stream import read_daily_counts
+    lines, boxes, _ = _inputs(spark)
+    src, table, ck = (os.path.join(scratch, x) for x in ("src", "table", "ck"))
+    _land(lines, src, "received_at", 3)
+    stream_daily_counts(spark, src, boxes, table, ck, 1)
+    clock = lines.agg(F.max("received_at")).first()[0]
+    closed = F.to_timestamp(F.date_add("day", 3)) < F.lit(clock)
+    assert _rows(read_daily_counts(spark, table, include_open=False)) == _rows(read_daily_counts(spark, table).where(closed))

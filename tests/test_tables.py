@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagatlas.plans import count_queries as cq
 from tagatlas.plans import line_queries as lq
+from tagatlas.sources.batches import read_batches
 from tagatlas.sources.count_tables import COUNTS_SCHEMA
 from tagatlas.sources.photo_records import parse_photo_lines, quarantine
 from tagatlas.sources.regions import read_regions
-from tagatlas.sources.snapshots import SnapshotTable
 from tests.helpers import sorted_rows, tables_dir
 
 LINE_SCHEMA = "line_id bigint, source_file string, received_at timestamp, line string"
@@ -50,7 +50,7 @@ def test_strict_load_fails_and_writes_nothing(spark, scratch):
     located = os.path.join(scratch, "located")
     with pytest.raises(Exception, match="unreadable photo record"):
         lq.load_photo_lines(_lines(spark), boxes, located, os.path.join(scratch, "q"), strict=True)
-    assert SnapshotTable(spark, located, lq.LOCATED_SCHEMA).current().count() == 0
+    assert read_batches(spark, located, lq.LOCATED_SCHEMA).count() == 0
 
 
 def test_reload_replaces_rows(spark, scratch):
@@ -66,12 +66,11 @@ def test_reload_replaces_rows(spark, scratch):
 def test_photo_table_batches_and_order(spark, scratch):
     lines = spark.read.parquet(f"{tables_dir('sf0.01')}/photo_lines.parquet")
     whole = sorted_rows(lq.photo_table_upsert(spark, tables_dir("sf0.01"), os.path.join(scratch, "a")))
-    table = SnapshotTable(spark, os.path.join(scratch, "b"), lq.PHOTO_TABLE_SCHEMA)
+    table = os.path.join(scratch, "b")
     late, early = lines.where("received_at >= '2010-01-01'"), lines.where("received_at < '2010-01-01'")
-    lq.upsert_photo_batch(table, late)
-    lq.upsert_photo_batch(table, early)
-    lq.upsert_photo_batch(table, late)
-    assert sorted_rows(table.current()) == whole
+    lq.upsert_photo_batch(late, table)
+    lq.upsert_photo_batch(early, table)
+    assert sorted_rows(lq.upsert_photo_batch(late, table)) == whole
 
 
 def test_tag_totals_upsert_is_idempotent_and_safe(spark, scratch):
@@ -79,12 +78,51 @@ def test_tag_totals_upsert_is_idempotent_and_safe(spark, scratch):
     first = sorted(tuple(r) for r in cq.tag_counts_upsert(spark, tables_dir("sf0.01"), path).collect())
     again = sorted(tuple(r) for r in cq.tag_counts_upsert(spark, tables_dir("sf0.01"), path).collect())
     assert first == again
-    table = SnapshotTable(spark, path, COUNTS_SCHEMA)
     broken = spark.createDataFrame([("AB", "x", 1)], COUNTS_SCHEMA).select(
         "country", "tag", F.raise_error("disk full").cast("bigint").alias("cnt"))
     with pytest.raises(Exception):
-        cq.upsert_tag_counts(table, broken, "broken")
-    assert sorted(tuple(r) for r in table.current().collect()) == first
+        cq.add_counts(broken, path, "broken")
+    assert sorted(tuple(r) for r in cq.saved_totals(spark, path).collect()) == first
+    # the batch that failed can still be added
+    fixed = cq.add_counts(spark.createDataFrame([("AB", "x", 1)], COUNTS_SCHEMA), path, "broken")
+    assert fixed.agg(F.sum("cnt")).first()[0] == sum(row[2] for row in first) + 1
+
+
+def _one_box(spark):
+    return spark.createDataFrame([("AB", 0, 0.0, 0.0, 9.0, 9.0, 4.0, 4.0)],
+                                 "country string, country_id int, min_lon double, min_lat double, max_lon double, "
+                                 "max_lat double, centre_lon double, centre_lat double")
+
+
+def test_different_photos_with_equal_counts_both_count(spark, scratch):
+    boxes = _one_box(spark)
+
+    def photos(photo_id):
+        return spark.createDataFrame([(photo_id, "u", "1", "beach", 1.0, 1.0)],
+                                     "photo_id bigint, user_id string, date_uploaded string, user_tags string, "
+                                     "longitude double, latitude double")
+    path = os.path.join(scratch, "totals")
+    for photo_id, total in ((1, 1), (2, 2), (1, 2)):
+        assert [tuple(r) for r in cq.add_photo_batch(photos(photo_id), boxes, path).collect()] == [("AB", "beach", total)]
+
+
+def test_a_line_counts_as_last_loaded(spark, scratch):
+    boxes = spark.read.parquet(f"{tables_dir('sf0.01')}/country_boxes.parquet")
+    paths = (os.path.join(scratch, "l"), os.path.join(scratch, "q"))
+    for line in (_record(10, "a", "2.5", "3.5"), "short", _record(10, "b", "2.5", "3.5")):
+        lines = spark.createDataFrame([(1, "f", None, line)], LINE_SCHEMA)
+        tags = [r["user_tags"] for r in lq.load_photo_lines(lines, boxes, *paths).collect()]
+        rejected = [r["reason"] for r in lq.read_rejected(spark, *paths).collect()]
+        assert (tags, rejected) == (([], ["too_few_fields"]) if line == "short" else ([line.split("\t")[8]], []))
+
+
+def test_top_tags_reports_keep_carriage_returns(spark, scratch):
+    boxes = _one_box(spark)
+    # a made-up tag with a carriage return inside
+    lines = spark.createDataFrame([(1, "f", None, _record(10, "a\rb", "2.5", "3.5"))], LINE_SCHEMA)
+    once = lq.top_tags_report(lines, boxes, os.path.join(scratch, "a"))
+    staged = lq.staged_top_tags_report(lines, boxes, os.path.join(scratch, "c"), os.path.join(scratch, "b"))
+    assert [r["tag"] for r in once.collect()] == [r["tag"] for r in staged.collect()] == ["a\rb"]
 
 
 def test_region_csv_ids_and_duplicates(spark, scratch):
