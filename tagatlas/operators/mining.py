@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.operators.graph import linked_groups
+
 #: Up to this many frequent items, records are cut down in place; beyond it, by a join on the item.
 MAX_KNOWN_ITEMS = 10_000
 
@@ -69,3 +71,35 @@ def pair_rules(transactions: DataFrame, min_support: float, min_confidence: floa
     return (rules.where((support >= F.lit(min_support)) & (confidence >= F.lit(min_confidence)))
                  .select("antecedent", "consequent", "both", support.alias("support"),
                          confidence.alias("confidence")))
+
+
+def companions(transactions: DataFrame, min_rows: int, one_in: int) -> DataFrame:
+    """Pairs ``a < b`` of items that share at least one in ``one_in`` of the records holding either.
+
+    Both items are in ``min_rows`` records or more; ``n_a``, ``n_b`` and
+    ``both`` are the numbers of records.  A pair can only qualify if its rarer
+    item has a fair share of the records of the other one, so an item that is
+    nearly everywhere is paired with few others.
+    """
+    singles = transactions.select("txn", F.explode("items").alias("item"))
+    common = singles.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_rows)
+    kept = (singles.join(common, "item").groupBy("txn")
+            .agg(F.array_sort(F.collect_list(F.struct("item", "n"))).alias("items")).where(F.size("items") > 1))
+    pairs = F.flatten(F.transform("items", lambda a, i: F.transform(
+        F.filter(F.slice("items", i + 2, F.size("items")),
+                 lambda b: one_in * F.least(a["n"], b["n"]) >= F.greatest(a["n"], b["n"])),
+        lambda b: F.struct(a.alias("a"), b.alias("b")))))
+    return (kept.select(F.explode(pairs).alias("p"))
+            .groupBy(F.col("p.a.item").alias("a"), F.col("p.b.item").alias("b"), F.col("p.a.n").alias("n_a"), F.col("p.b.n").alias("n_b"))
+            .agg(F.count(F.lit(1)).alias("both")).where((one_in + 1) * F.col("both") >= F.col("n_a") + F.col("n_b")))
+
+
+def themes(transactions: DataFrame, min_rows: int, one_in: int) -> DataFrame:
+    """Items joined by chains of ``companions``: ``theme`` (its first item), ``item``, ``n`` and ``theme_size``."""
+    links = companions(transactions, min_rows, one_in).checkpoint()
+    groups = linked_groups(links.select("a", "b"))
+    sizes = groups.groupBy("first").agg(F.count(F.lit(1)).alias("theme_size"))
+    counts = links.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.col("n_a").alias("n")),
+                                            F.struct(F.col("b").alias("node"), F.col("n_b").alias("n")))).alias("c")).select("c.*").distinct()
+    return (groups.join(sizes, "first").join(counts, "node")
+            .select(F.col("first").alias("theme"), F.col("node").alias("item"), "n", "theme_size"))

@@ -116,3 +116,75 @@ steps AS (
 SELECT from_country, to_country, count(*) AS moves, count(DISTINCT user_id) AS users
 FROM steps WHERE from_country <> to_country GROUP BY from_country, to_country
 """
+
+# ---------------------------------------------------------------- visits
+
+VISIT_BREAK_DAYS = 7
+VISIT_DISTANCE_DEG = 1.0
+
+
+def visits(taken: DataFrame, break_days: float = VISIT_BREAK_DAYS, distance_deg: float = VISIT_DISTANCE_DEG) -> DataFrame:
+    """Each owner's photos cut into stays in one area without a long break.
+
+    ``taken`` holds ``user_id``, ``photo_id``, ``longitude``, ``latitude`` and
+    the time ``taken``.  A visit ends at a longer break than ``break_days`` or a
+    longer step than ``distance_deg``.  An owner's photos are put in order
+    month by month, and only a month's first and last photo and its number of
+    visits are carried on to the next, so that an account with very many
+    photos is not one task's work.
+    """
+    place = F.struct("taken", "photo_id", "longitude", "latitude")
+    photos = taken.select("user_id", F.trunc("taken", "month").alias("month"), place.alias("at")).distinct()
+
+    def apart(before: Column, at: Column) -> Column:
+        dlat, dlon = at["latitude"] - before["latitude"], at["longitude"] - before["longitude"]
+        late = F.unix_micros(at["taken"]) - F.unix_micros(before["taken"]) > round(break_days * 86_400e6)
+        return before.isNull() | late | (F.sqrt(dlat * dlat + dlon * dlon) > distance_deg)
+    in_month = Window.partitionBy("user_id", "month").orderBy("at")
+    started = photos.withColumn("before", F.lag("at").over(in_month)).withColumn(
+        "begins", F.when(F.col("before").isNotNull() & apart(F.col("before"), F.col("at")), 1).otherwise(0))
+    numbered = started.withColumn("in_month", F.sum("begins").over(in_month.rowsBetween(Window.unboundedPreceding, 0)))
+
+    months = started.groupBy("user_id", "month").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("begins").alias("more"))
+    by_month = Window.partitionBy("user_id").orderBy("month")
+    opens = F.when(apart(F.lag("last").over(by_month), F.col("first")), 1).otherwise(0)
+    offsets = (months.withColumn("opens", opens).withColumn(
+        "until", F.sum(F.col("opens") + F.col("more")).over(by_month.rowsBetween(Window.unboundedPreceding, 0)))
+        .select("user_id", "month", (F.col("until") - F.col("more")).alias("number")))
+    return (numbered.join(offsets, ["user_id", "month"])
+            .groupBy("user_id", (F.col("number") + F.col("in_month")).alias("visit"))
+            .agg(F.min("at").alias("first"), F.max("at.taken").alias("last_taken"), F.countDistinct("at.photo_id").alias("photos"))
+            .select("user_id", "visit", F.col("first.taken").alias("first_taken"), "last_taken", "photos",
+                    "first.longitude", "first.latitude"))
+
+
+def photo_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where photo owners stayed, from when to when, and how many photos they took there.
+
+    Records without finite coordinates or a real time of taking are left out.
+    """
+    finite = (F.abs("longitude") < float("inf")) & (F.abs("latitude") < float("inf"))
+    photos = read_table(spark, tables_dir, "photos").where(F.col("date_taken").rlike(TIME_PATTERN) & finite)
+    taken = photos.withColumn("taken", F.concat(F.substring("date_taken", 1, 19), F.lit("Z")).try_cast("timestamp")).where("taken is not null")
+    return visits(taken.select("user_id", "photo_id", "longitude", "latitude", "taken"))
+
+
+PHOTO_VISITS_SQL = f"""
+WITH dated AS (
+  SELECT DISTINCT user_id, photo_id, longitude, latitude, TRY_CAST(date_taken[1:19] AS TIMESTAMP) AS taken FROM photos
+  WHERE isfinite(longitude) AND isfinite(latitude)
+    AND regexp_full_match(date_taken, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?')),
+steps AS (
+  SELECT *, lag(taken) OVER o AS t, lag(longitude) OVER o AS x, lag(latitude) OVER o AS y FROM dated WHERE taken IS NOT NULL
+  WINDOW o AS (PARTITION BY user_id ORDER BY taken, photo_id, longitude, latitude)),
+cut AS (
+  SELECT *, CASE WHEN t IS NULL OR taken - t > INTERVAL {VISIT_BREAK_DAYS} DAY
+    OR sqrt((latitude - y) * (latitude - y) + (longitude - x) * (longitude - x)) > {VISIT_DISTANCE_DEG} THEN 1 ELSE 0 END AS begins FROM steps),
+numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY user_id ORDER BY taken, photo_id, longitude, latitude
+                              ROWS UNBOUNDED PRECEDING) AS visit FROM cut)
+SELECT user_id, CAST(visit AS BIGINT) AS visit, CAST(min(taken) AS TIMESTAMPTZ) AS first_taken, CAST(max(taken) AS TIMESTAMPTZ) AS last_taken,
+       count(DISTINCT photo_id) AS photos, first(longitude ORDER BY taken, photo_id, longitude, latitude) AS longitude,
+       first(latitude ORDER BY taken, photo_id, longitude, latitude) AS latitude
+FROM numbered GROUP BY user_id, visit
+"""

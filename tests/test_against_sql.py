@@ -58,6 +58,8 @@ CASES = {
     "tag_counts_upsert": (cq.tag_counts_upsert, cq.TAG_COUNTS_UPSERT_SQL),
     "region_box_audit": (rq.region_box_audit, rq.REGION_BOX_AUDIT_SQL),
     "tag_association_rules": (mq.tag_association_rules, mq.TAG_ASSOCIATION_RULES_SQL),
+    "tag_themes": (mq.tag_themes, mq.TAG_THEMES_SQL),
+    "photo_visits": (vq.photo_visits, vq.PHOTO_VISITS_SQL),
 }
 
 

@@ -122,3 +122,25 @@ def test_closed_days_are_emitted_once(spark, scratch):
     clock = lines.agg(F.max("received_at")).first()[0]
     closed = F.to_timestamp(F.date_add("day", 3)) < F.lit(clock)
     assert _rows(read_daily_counts(spark, table, include_open=False)) == _rows(read_daily_counts(spark, table).where(closed))
+
+
+def test_totals_take_back_replaced_deliveries(spark, scratch):
+    from tagatlas.streaming.current_counts import photo_deliveries, stream_current_tag_counts
+    lines, boxes, _ = _inputs(spark)
+    # half of the photos come again, with another tag, and a few of these to no place; some older copies come last
+    again = lines.where("line_id % 2 = 0").select(
+        (F.col("line_id") + 10**9).alias("line_id"), "source_file", (F.col("received_at") + F.expr("interval 1 day")).alias("received_at"),
+        F.when(F.col("line_id") % 10 == 0, F.regexp_replace("line", "^((?:[^\\t]*\\t){10})[^\\t]*", "$1"))
+        .otherwise(F.regexp_replace("line", "^((?:[^\\t]*\\t){8})", "$1moved,")).alias("line"))
+    late = lines.where("line_id % 3 = 0").withColumn("received_at", F.col("received_at") - F.expr("interval 1 day"))
+    src, table, ck = (os.path.join(scratch, x) for x in ("src", "table", "ck"))
+    _land(lines, src, "received_at", 2)
+    stream_current_tag_counts(spark, src, boxes, table, ck, 1)
+    _land(again, src, "received_at", 1)
+    _land(late, src, "line_id", 1)
+    got = stream_current_tag_counts(spark, src, boxes, table, ck, 1)
+    everything = photo_deliveries(lines.unionByName(again).unionByName(late), boxes)
+    newest = everything.groupBy("photo_id").agg(F.max(F.struct("received_at", "line_id", "country", "tags")).alias("d")).select("d.*")
+    expected = newest.where("country is not null").select("country", F.explode("tags").alias("tag")).groupBy("country", "tag").agg(
+        F.count(F.lit(1)).alias("cnt"))
+    assert _rows(got) == _rows(expected)
