@@ -34,6 +34,8 @@ BAND_ROWS = 7
 HASHES = 128
 #: How many standard deviations fewer agreeing signature values than expected at the threshold rule a pair out.
 DEVIATIONS = 5
+#: Counters for how common shingles are; several shingles may share one, which only costs speed.
+COUNTERS = 1 << 17
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,7 +43,7 @@ class _WordHashes(dict):
     """A fixed 64-bit hash per word, computed once per task."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
+        if len(self) > 200_000:
             self.clear()
         value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
         return value
@@ -136,15 +138,21 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _meeting(labelled: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes with different labels that can be similar, judged by their rarest shingles and signatures."""
-    held = sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    counts = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders"))
-    # similar sets share a shingle among so many of either one's rarest
-    rarest = F.col("n") - F.ceil(percent * F.col("n") / 100).cast("int") + 1
-    places = staged(
-        held.join(counts, "shingle").groupBy("id", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("shingles"))
-        .select("id", F.posexplode(F.slice("shingles", F.lit(1), rarest)).alias("place", "rare")).where("rare.holders > 1")
-        .join(labelled, "id").select("id", "label", "one", "place", "rare.shingle"), "rare-shingles")
+    counter = F.pmod(F.col("shingle"), F.lit(COUNTERS)).alias("counter")
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy(counter).agg(F.count(F.lit(1)).alias("n")).toArrow()
+    common = np.zeros(COUNTERS, np.int64)
+    common[counts["counter"].to_numpy()] = counts["n"].to_numpy()
+    common = sets.sparkSession.sparkContext.broadcast(common)
+
+    def start():
+        def rarest(shingles):
+            order = np.lexsort((shingles, common.value[shingles % COUNTERS]))
+            return shingles[order[:len(shingles) - -(-percent * len(shingles) // 100) + 1]]
+        return lambda rows: [(rarest(shingles),) for shingles in rows]
+
+    rare = text_measure({"rare": "array<long>"}, start)(F.col("shingles"))["rare"]
+    places = staged(sets.select("id", rare.alias("rare")).join(labelled, "id")
+                    .select("id", "label", "one", F.posexplode("rare").alias("place", "shingle")), "rare-shingles")
     x, y = places.alias("x"), places.alias("y")
     room = F.least(F.col("x.one.n") - F.col("x.place"), F.col("y.one.n") - F.col("y.place"))
     return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") < F.col("y.label"))

@@ -23,6 +23,8 @@ from tagatlas.llm.wordwise import WordMemo
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
+#: Characters whose words are looked up together.
+SLICE_CHARS = 1_000_000
 PLAN_SCHEMA = "length long, first long, pieces long, sequence long, offset long"
 #: How texts are split before byte pairs are merged, and the token outside the merges.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,7 +91,7 @@ def tokenized_pieces(docs: DataFrame, text: str = "text", carry: tuple[str, ...]
             return rows
         return cut
 
-    measure = text_measure({"lengths": "array<long>", "checksums": "array<long>"}, start)(text)
+    measure = text_measure({"lengths": "array<long>", "checksums": "array<long>"}, start, SLICE_CHARS)(text)
     pieces = docs.select(*carry, measure.alias("_pieces")).select(
         *carry, F.col("_pieces.lengths").alias("_lengths"),
         F.posexplode(F.arrays_zip("_pieces.lengths", "_pieces.checksums")).alias("piece", "_one"))

@@ -18,25 +18,26 @@ _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_()
                 "array<double>": pa.list_(pa.float64())}
 
 
-def _slices(texts: pa.Array) -> Iterator[list]:
+def _slices(texts: pa.Array, chars: int) -> Iterator[list]:
     part, size = [], 0
     for text in texts:
         # arrays of numbers come as numpy arrays
         part.append(text.as_py() if not isinstance(text, pa.ListScalar) or not text.is_valid else text.values.to_numpy())
         size += len(part[-1]) if part[-1] is not None else 0
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield part
             part, size = [], 0
     if part:
         yield part
 
 
-def text_measure(fields: dict[str, str], start: Callable[[], Callable[[list], list[Sequence]]]):
+def text_measure(fields: dict[str, str], start: Callable[[], Callable[[list], list[Sequence]]],
+                 slice_chars: int = SLICE_CHARS):
     """A column function giving each text a struct of ``fields`` (name -> type).
 
     ``start`` runs once per task and returns a function from a list of texts
     (``None`` for null) to one tuple of field values per text.  The function
-    sees whole texts, a few megabytes at a time.
+    sees whole texts, about ``slice_chars`` characters at a time.
     """
     types = [_ARROW_TYPES[kind] for kind in fields.values()]
     names = list(fields)
@@ -44,7 +45,7 @@ def text_measure(fields: dict[str, str], start: Callable[[], Callable[[list], li
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = start()
         for batch in batches:
-            rows = [row for part in _slices(batch) for row in measure(part)]
+            rows = [row for part in _slices(batch, slice_chars) for row in measure(part)]
             columns = zip(*rows, strict=True) if rows else [[] for _ in names]
             yield pa.StructArray.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)], names=names)

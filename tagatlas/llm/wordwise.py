@@ -13,7 +13,7 @@ class WordMemo:
     A long word counts as one for every 64 characters.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = 700_000):
+    def __init__(self, compute: Callable[[list[str]], Sequence], limit: int = 300_000):
         self._compute = compute
         self._limit = limit
         self._known: dict = {}
