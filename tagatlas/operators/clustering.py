@@ -30,23 +30,25 @@ def _fold(points: DataFrame, group: str, x: str, y: str, resolution: float) -> D
 
 
 def _assign(cells: DataFrame, centres: DataFrame, group: str) -> DataFrame:
-    """Each cell with its nearest centre; a group's few centres travel as one array."""
-    per_group = centres.groupBy(group).agg(F.collect_list(F.struct("hotspot", "cx", "cy")).alias("_c"))
+    """Each cell with its nearest centre; ``centres`` has a group's few centres as one array."""
     near = F.array_min(F.transform("_c", lambda c: F.struct(
         ((c["cx"] - F.col("x")) * (c["cx"] - F.col("x"))
          + (c["cy"] - F.col("y")) * (c["cy"] - F.col("y"))).alias("d2"),
         c["hotspot"].alias("hotspot"))))
-    return (cells.join(per_group, group)
+    return (cells.join(centres, group)
                  .withColumn("_n", near)
                  .select(group, "w", "x", "y", F.col("_n.hotspot").alias("hotspot"),
                          F.sqrt(F.col("_n.d2")).alias("dist")))
 
 
 def _local(spark: SparkSession, centres: list[Row], group: str) -> DataFrame:
-    rows = {group: [c[group] for c in centres], "hotspot": [c["hotspot"] for c in centres],
-            "cx": [c["cx"] for c in centres], "cy": [c["cy"] for c in centres]}
-    types = {group: pa.string(), "hotspot": pa.int32(), "cx": pa.float64(), "cy": pa.float64()}
-    return spark.createDataFrame(pa.table(rows, schema=pa.schema(types)))
+    """One row per group with the array ``_c`` of its centres."""
+    by_group: dict = {}
+    for c in centres:
+        by_group.setdefault(c[group], []).append({"hotspot": c["hotspot"], "cx": c["cx"], "cy": c["cy"]})
+    centre = pa.struct([("hotspot", pa.int32()), ("cx", pa.float64()), ("cy", pa.float64())])
+    schema = pa.schema([(group, pa.string()), ("_c", pa.list_(centre))])
+    return spark.createDataFrame(pa.table({group: list(by_group), "_c": list(by_group.values())}, schema=schema))
 
 
 def _settled(cells: DataFrame, centres: list[Row], group: str, tolerance: float) -> list[Row]:
@@ -71,13 +73,13 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
     """Up to ``k`` hotspots per group: centre, number of points and mean distance.
 
     Iterates until no centre moves more than ``tolerance`` degrees, by default
-    a tenth of a cell.
+    the size of a cell, below which points are not told apart.
 
     Output: group, hotspot (1 = largest), centre_lon, centre_lat, photos, spread.
     """
     cells = _fold(points.where(F.col(x).isNotNull() & F.col(y).isNotNull()
                                & ~F.isnan(x) & ~F.isnan(y)), group, x, y, resolution)
-    cells = cells.checkpoint(eager=True)
+    cells = cells.checkpoint(eager=True).coalesce(cells.sparkSession.sparkContext.defaultParallelism)
     coarse = (cells.groupBy(group, F.floor(F.col("x") / seed_resolution).alias("_ix"),
                             F.floor(F.col("y") / seed_resolution).alias("_iy"))
                    .agg(F.sum("w").alias("cnt"),
@@ -87,7 +89,7 @@ def hotspots(points: DataFrame, k: int = 5, group: str = "country", x: str = "lo
                                                       F.col("_iy") + 10**9)))
     seeds = top_k_per_group(coarse, k, group, "cnt", "tag", "hotspot")
     centres = _settled(cells, seeds.select(group, "hotspot", "cx", "cy").collect(), group,
-                       resolution / 10 if tolerance is None else tolerance)
+                       resolution if tolerance is None else tolerance)
     final = _assign(cells, _local(cells.sparkSession, centres, group), group)
     sized = final.groupBy(group, "hotspot").agg(
         F.sum("w").alias("photos"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("centre_lon"),
