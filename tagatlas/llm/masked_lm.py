@@ -1,22 +1,23 @@
 """Scoring documents with a masked language model: how well both sides predict each word.
 
 A small network looks at the words before and after a hidden one and gives
-every symbol of its vocabulary a probability.  A document's score is the sum
-of the log-probabilities of its words, each hidden in turn.
-
-The vocabulary comes from counts over all documents.  Words outside it share a
-symbol with words of the same ending; such a word's probability is that of its
-symbol times the word's share of all words with that symbol.  Training hides a share of the words of
-every document; each task trains on its own documents, and the weights are
-averaged over all tasks, by their number of hidden words, after each round.
+every class of words a probability.  A word's probability is that of its class
+times its share of the class.  A document's score is the sum of the
+log-probabilities of its words, each hidden in turn.
+
+Words are known by a number made of their hash and their ending, so no list of
+words is needed and texts are split only once.  The most used numbers are
+classes of their own; all others are classed by ending.  Numbers are counted
+over all documents.  Training hides every word of every document once: each
+task trains on its own documents, and the weights are averaged over all tasks,
+by their number of words, after each round.
 """
 
 from __future__ import annotations
 
-import string
 import zlib
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -24,34 +25,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.llm.texts import staged, text_measure
-
-FREQUENT_WORDS = 191
-ENDINGS = 64
-#: Symbols: one outside any text, the frequent words, the endings of other words.
-SYMBOLS = 1 + FREQUENT_WORDS + ENDINGS
+from tagatlas.llm.wordwise import WordMemo
+
+FREQUENT_WORDS = 79
+ENDINGS = 48
+#: One class outside any text, the frequent words, the endings of other words.
+CLASSES = 1 + FREQUENT_WORDS + ENDINGS
+#: Numbers for words of one ending.  Words that share a number are counted together.
+HASHES = 1 << 15
 OFFSETS = (-2, -1, 1, 2)
-HIDDEN = 24
-MASK_EVERY = 8
+HIDDEN = 16
+#: Each document is trained on in one of the rounds.
 ROUNDS = 2
-_BATCH = 2048
-#: Matrix products of up to this many multiplications run on the calling thread alone.
-_ONE_THREAD = 1 << 18
-
-
-def _product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """``a @ b`` in blocks of rows, so that no idle threads of the matrix library spin beside the task."""
-    out = np.empty((a.shape[0], b.shape[1]), a.dtype)
-    rows = max(1, _ONE_THREAD // b.size)
-    for i in range(0, len(a), rows):
-        np.matmul(a[i:i + rows], b, out=out[i:i + rows])
-    return out
+_STEP = 512
+_GAP = max(OFFSETS)
 
 
 class WindowNetwork:
     """``softmax(tanh(sum of one vector per neighbour) W)``, with its weights in one flat array."""
 
     def __init__(self, flat: np.ndarray | None = None):
-        shapes = {"near": (len(OFFSETS), SYMBOLS, HIDDEN), "h_bias": (HIDDEN,), "out": (HIDDEN, SYMBOLS), "bias": (SYMBOLS,)}
+        shapes = {"near": (len(OFFSETS), CLASSES, HIDDEN), "h_bias": (HIDDEN,), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
         sizes = [int(np.prod(shape)) for shape in shapes.values()]
         if flat is None:
             flat = np.random.default_rng(5).normal(0, 0.1, sum(sizes))
@@ -60,155 +54,168 @@ class WindowNetwork:
         self.near, self.h_bias, self.out, self.bias = (p.reshape(s) for p, s in zip(parts, shapes.values(), strict=True))
         self._speed = np.full(len(self.flat), 1e-6, np.float32)
 
-    def _forward(self, symbols: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.h_bias + sum(table[symbols[at + k]] for table, k in zip(self.near, OFFSETS, strict=True))
-        hidden = np.tanh(hidden)
-        scores = _product(hidden, self.out)
+    def _forward(self, window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hidden values and class scores of all places in ``window`` but the first and last two."""
+        n = len(window) - 2 * _GAP
+        hidden = self.h_bias + sum(table.take(window[_GAP + k:_GAP + k + n], 0)
+                                   for table, k in zip(self.near, OFFSETS, strict=True))
+        np.tanh(hidden, out=hidden)
+        scores = hidden @ self.out
         scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
         return hidden, scores
 
-    def log_probabilities(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Of the true symbols at places ``at``; two places on either side must exist."""
-        found = np.empty(len(at), np.float32)
-        for i in range(0, len(at), _BATCH):
-            part = at[i:i + _BATCH]
-            _, scores = self._forward(symbols, part)
-            true = scores[np.arange(len(part)), symbols[part]]
-            found[i:i + _BATCH] = true - np.log(np.exp(scores, out=scores).sum(axis=1))
+    def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
+        """Of the class at every place but the first and last two."""
+        found = np.empty(max(len(classes) - 2 * _GAP, 0), np.float32)
+        for i in range(0, len(found), _STEP):
+            window = classes[i:i + _STEP + 2 * _GAP]
+            _, scores = self._forward(window)
+            true = scores[np.arange(len(scores)), window[_GAP:-_GAP]]
+            found[i:i + _STEP] = true - np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
         return found
 
-    def train(self, symbols: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:
-        """One pass over the places ``at``, in steps scaled by each weight's past slopes."""
-        for i in range(0, len(at), 256):
-            part = at[i:i + 256]
-            hidden, scores = self._forward(symbols, part)
-            wrong = np.exp(scores)
-            wrong /= wrong.sum(axis=1, keepdims=True)
-            wrong[np.arange(len(part)), symbols[part]] -= 1
-            wrong /= len(part)
-            back = _product(wrong, self.out.T) * (1 - hidden * hidden)
-            slope = WindowNetwork(np.zeros(len(self.flat), np.float32))
-            for table, k in zip(slope.near, OFFSETS, strict=True):
-                np.add.at(table, symbols[part + k], back)
-            slope.h_bias[:] = back.sum(axis=0)
-            slope.out[:] = _product(hidden.T, wrong)
-            slope.bias[:] = wrong.sum(axis=0)
-            self._speed += slope.flat * slope.flat
-            self.flat -= rate * slope.flat / np.sqrt(self._speed)
-
-
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
-
-
-def frequent_words(docs: DataFrame, text: str = "text", n: int = FREQUENT_WORDS) -> list[bytes]:
-    """The ``n`` most used words of all documents, ties by their bytes."""
-    lowered = F.translate(F.col(text).cast("string"), string.ascii_uppercase, string.ascii_lowercase)
-    words = F.explode(F.split(lowered, r"[ \t-\r]+")).alias("word")
-    counts = docs.select(words).where("word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    return [row["word"].encode() for row in counts.orderBy(F.desc("n"), "word").limit(n).collect()]
-
-
-def _symbols(vocabulary: list[bytes]):
-    """Measures a text's symbols, and its distinct words outside the vocabulary with their symbols and counts."""
-    def start():
-        known = {word: i + 1 for i, word in enumerate(vocabulary)}
-
-        def measure(text: str | None) -> tuple:
-            words = _words(text)
-            others = Counter(word for word in words if word not in known)
-            ending = {word: 1 + FREQUENT_WORDS + zlib.crc32(word[-3:]) % ENDINGS for word in others}
-            symbols = np.fromiter((known.get(word) or ending[word] for word in words), np.int32, len(words))
-            return symbols, [word.decode() for word in others], list(ending.values()), list(others.values())
-        return lambda texts: [measure(text) for text in texts]
-    return start
+    def train(self, classes: np.ndarray, rate: float = 0.05) -> None:
+        """One pass over all places that hold a word, in steps scaled by each weight's past slopes."""
+        for i in range(0, len(classes) - 2 * _GAP, _STEP):
+            window = classes[i:i + _STEP + 2 * _GAP]
+            hidden, wrong = self._forward(window)
+            n = len(wrong)
+            is_class = np.zeros((len(window), CLASSES), np.float32)
+            is_class[np.arange(len(window)), window] = 1
+            np.exp(wrong, out=wrong)
+            wrong /= (wrong @ np.ones(CLASSES, np.float32))[:, None]
+            wrong -= is_class[_GAP:_GAP + n]
+            wrong *= (window[_GAP:_GAP + n] > 0)[:, None] / np.float32(n)
+            back = (wrong @ self.out.T) * (1 - hidden * hidden)
+            slope = np.concatenate([*((is_class[_GAP + k:_GAP + k + n].T @ back).ravel() for k in OFFSETS),
+                                    back.sum(axis=0), (hidden.T @ wrong).ravel(), wrong.sum(axis=0)])
+            self._speed += slope * slope
+            self.flat -= rate * slope / np.sqrt(self._speed)
 
 
-def _log_shares(rows: DataFrame) -> DataFrame:
-    """``row`` and ``log_share``: the summed log P(word | symbol) of its words outside the vocabulary.
+@dataclass
+class WordModel:
+    """A trained network, with each word number's class and the log of its share of that class."""
 
-    Shares come from counts over all documents.  The most used words are not
-    among those joined, so no word holds more than a small part of the rows.
-    """
-    found = rows.select("row", F.explode(F.arrays_zip("others", "endings", "times")).alias("w")).select(
-        "row", F.col("w.others").alias("word"), F.col("w.endings").alias("ending"), F.col("w.times").alias("times"))
-    counts = staged(found.groupBy("word", "ending").agg(F.sum("times").alias("n")), "word-counts")
-    totals = counts.groupBy("ending").agg(F.sum("n").alias("of"))
-    shares = counts.join(F.broadcast(totals), "ending").select("word", F.log(F.col("n") / F.col("of")).alias("share"))
-    return (found.select("row", "word", "times").join(shares, "word")
-            .groupBy("row").agg(F.sum(F.col("times") * F.col("share")).alias("log_share")))
-
-
-def _padded(symbols: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All documents of a batch in one array with gaps between them, the places of their words, and their lengths."""
-    lengths = np.diff(symbols.offsets.to_numpy())
-    flat = symbols.flatten().to_numpy()
-    gap = max(OFFSETS)
-    at = np.arange(len(flat)) + gap * (1 + np.repeat(np.arange(len(lengths)), lengths))
-    padded = np.zeros(len(flat) + gap * (len(lengths) + 1), np.int32)
-    padded[at] = flat
-    return padded, at, lengths
-
-
-def _trained(weights: np.ndarray, turn: int):
+    weights: np.ndarray
+    classes: np.ndarray
+    log_shares: np.ndarray
+
+
+def word_numbers(words: list[bytes]) -> list[int]:
+    """A number below ``HASHES * ENDINGS`` for each word; its remainder by ``ENDINGS`` tells the ending."""
+    return [zlib.crc32(word) % HASHES * ENDINGS + zlib.crc32(word[-3:]) % ENDINGS for word in words]
+
+
+def _numbered() -> Callable[[list[str | None]], list[tuple[bytes]]]:
+    memo = WordMemo(word_numbers, 100_000)
+    return lambda texts: [(np.array(numbers, np.int32).tobytes(),) for numbers in memo.of_texts(
+        [(text or "").encode("utf-8", "replace").lower().split() for text in texts])]
+
+
+def _partial_sums(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(keys.astype(np.int32)), pa.array(sums.astype(float))], names=["i", "total"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(HASHES * ENDINGS, np.int64)
+    for batch in batches:
+        for text in batch.column(0):
+            np.add.at(counts, np.frombuffer(text.as_buffer(), np.int32), 1)
+    used = np.flatnonzero(counts)
+    yield _partial_sums(used, counts[used])
+
+
+def _summed(parts: DataFrame, size: int) -> np.ndarray:
+    """Totals by place, of which there are no more than ``size``, whatever the number of documents."""
+    found = parts.groupBy("i").agg(F.sum("total").alias("total")).toArrow()
+    sums = np.zeros(size)
+    sums[found["i"].to_numpy()] = found["total"].to_numpy()
+    return sums
+
+
+def _word_classes(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    classes = (1 + FREQUENT_WORDS + np.arange(len(counts)) % ENDINGS).astype(np.int32)
+    frequent = np.argsort(-counts, kind="stable")[:FREQUENT_WORDS]
+    classes[frequent] = 1 + np.arange(len(frequent))
+    of_class = np.bincount(classes, counts, CLASSES)
+    return classes, np.log(np.maximum(counts, 1) / np.maximum(of_class[classes], 1))
+
+
+def _joined(texts: list[np.ndarray], classes: np.ndarray) -> np.ndarray:
+    """The classes of all texts' words in one array, with gaps before, between and after the texts."""
+    gap = np.zeros(_GAP, np.int32)
+    return np.concatenate([gap, *(part for numbers in texts for part in (classes[numbers], gap))])
+
+
+def _trained(weights: np.ndarray, classes: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, seen, random = WindowNetwork(weights), 0, np.random.default_rng(turn)
+        network, seen = WindowNetwork(weights), 0
         for batch in batches:
-            symbols, at, _ = _padded(batch.column(0))
-            # drawn at random: a fixed stride would hide the same words of a text that repeats itself
-            hidden = random.permutation(at)[:-(-len(at) // MASK_EVERY)]
-            network.train(symbols, hidden)
-            seen += len(hidden)
-        if seen:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(network.flat.astype(float) * seen),
-                                              pa.array(np.full(len(weights), seen))], names=["i", "total", "seen"])
+            texts = [np.frombuffer(text.as_buffer(), np.int32) for text in batch.column(0)]
+            network.train(_joined(texts, classes))
+            seen += sum(map(len, texts))
+        yield _partial_sums(np.arange(len(weights) + 1), np.append(network.flat.astype(float) * seen, seen))
     return run
 
 
-def train(symbols: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
-    """Weights after ``rounds`` passes over a table with an array column ``symbols``.
+def fit(numbers: DataFrame, rounds: int = ROUNDS) -> WordModel:
+    """A model of a table with a binary column ``numbers`` and a whole number ``row``.
 
-    The driver sees one averaged value per weight and round.
+    What each task learns is summed by Spark; the driver sees one value per
+    word number, and one per weight and round.
     """
+    counts = _summed(numbers.select("numbers").mapInArrow(_counted, "i int, total double"), HASHES * ENDINGS)
+    classes, log_shares = _word_classes(counts)
     weights = WindowNetwork().flat
     for turn in range(rounds):
-        sums = (symbols.select("symbols").mapInArrow(_trained(weights, turn), "i long, total double, seen long")
-                .groupBy("i").agg((F.sum("total") / F.sum("seen")).alias("weight")).toPandas())
-        if len(sums):
-            weights = sums.sort_values("i")["weight"].to_numpy(np.float32)
-    return weights
+        part = numbers.where(F.col("row") % rounds == turn).select("numbers")
+        sums = _summed(part.mapInArrow(_trained(weights, classes), "i int, total double"), len(weights) + 1)
+        if sums[-1]:
+            weights = (sums[:-1] / sums[-1]).astype(np.float32)
+    return WordModel(weights, classes, log_shares)
 
 
-def _scored(weights: np.ndarray):
+def _scored(model: WordModel):
     def start():
-        network = WindowNetwork(weights)
-
-        def score(documents: list[np.ndarray]):
-            arrays = pa.array(documents, pa.list_(pa.int32()))
-            symbols, at, lengths = _padded(arrays)
-            sums = np.concatenate([[0.0], np.cumsum(network.log_probabilities(symbols, at), dtype=float)])
-            ends = np.cumsum(lengths)
-            return [(int(n), float(sums[end] - sums[end - n])) for n, end in zip(lengths, ends, strict=True)]
+        network = WindowNetwork(model.weights)
+
+        def score(rows: list[bytes]) -> list[tuple[int, float]]:
+            texts = [np.frombuffer(row, np.int32) for row in rows]
+            found = network.log_probabilities(_joined(texts, model.classes))
+            result, at = [], 0
+            for numbers in texts:
+                total = found[at:at + len(numbers)].sum(dtype=float) + model.log_shares[numbers].sum()
+                result.append((len(numbers), float(total)))
+                at += len(numbers) + _GAP
+            return result
         return score
     return start
 
 
+def number_words(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``row``, ``doc_id`` and the ``numbers`` of the text's words as 32-bit integers, saved for several passes."""
+    numbered = text_measure({"numbers": "binary"}, _numbered, 1_000_000)
+    return staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
+                              numbered(text)["numbers"].alias("numbers")), "word-numbers")
+
+
+def score_words(numbers: DataFrame, model: WordModel) -> DataFrame:
+    """``doc_id`` and the scores of documents whose words :func:`number_words` has numbered."""
+    score = text_measure({"n": "long", "total": "double"}, _scored(model), 1_000_000)
+    return numbers.select("doc_id", score(F.col("numbers")).alias("s")).select(
+        "doc_id", F.col("s.n").alias("n_words"), F.col("s.total").alias("log_likelihood"),
+        F.when(F.col("s.n") > 0, F.col("s.total") / F.col("s.n")).alias("mean_log_likelihood"))
+
+
 def score_documents(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", rounds: int = ROUNDS) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_likelihood`` and ``mean_log_likelihood`` per document.
 
     The model is trained on the same documents.  Texts without words, and
     nulls, have a sum of 0 and no mean.  Repeated rows are scored alike, up to
-    rounding.
+    rounding.  Texts of any length are scored whole; an empty table gives an
+    empty one, and other columns are ignored.
     """
-    vocabulary = frequent_words(docs, text)
-    measure = text_measure({"symbols": "array<int>", "others": "array<string>", "endings": "array<int>",
-                            "times": "array<int>"}, _symbols(vocabulary))
-    rows = staged(docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
-                              measure(text).alias("m")).select("row", "doc_id", "m.*"), "symbols")
-    weights = train(rows, rounds)
-    score = text_measure({"n": "long", "total": "double"}, _scored(weights))
-    scored = rows.select("row", "doc_id", score(F.col("symbols")).alias("s")).join(_log_shares(rows), "row", "left")
-    total = F.col("s.total") + F.coalesce("log_share", F.lit(0.0))
-    return scored.select("doc_id", F.col("s.n").alias("n_words"), total.alias("log_likelihood"),
-                         F.when(F.col("s.n") > 0, total / F.col("s.n")).alias("mean_log_likelihood"))
+    numbers = number_words(docs, text, doc_id)
+    return score_words(numbers, fit(numbers, rounds))

@@ -15,7 +15,7 @@ SLICE_CHARS = 4_000_000
 
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "double": pa.float64(),
                 "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()), "array<int>": pa.list_(pa.int32()),
-                "array<double>": pa.list_(pa.float64())}
+                "array<double>": pa.list_(pa.float64()), "binary": pa.binary()}
 
 
 def _slices(texts: pa.Array, chars: int) -> Iterator[list]:

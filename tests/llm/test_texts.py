@@ -153,9 +153,32 @@ def test_language_model_prefers_text_in_order(spark, empty):
     assert masked_lm.score_documents(empty).count() == 0
 
 
-def test_language_model_tells_rare_words_of_one_ending_apart(spark):
+def test_language_model_equals_a_plain_loop(spark):
     frequent = " ".join(f"w{i}" for i in range(masked_lm.FREQUENT_WORDS))
-    rows = [(i, frequent) for i in range(30)] + [(100, "w1 w2 Walking w3 w4"), (101, "w1 w2 zzxking w3 w4"), (102, "walking " * 7)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    scores = {r["doc_id"]: r["log_likelihood"] for r in masked_lm.score_documents(docs).collect()}
-    assert scores[100] - scores[101] == pytest.approx(np.log(8 / 1), abs=1e-4)
+    rows = [(i, frequent) for i in range(30)] + [(100, "w1 w2 Walking w3 w4"), (101, "w1 w2 zzxking w3 w4"),
+                                                 (102, "walking " * 700), (103, "é"), (104, None), (100, "w1 w2 Walking w3 w4")]
+    numbers = masked_lm.number_words(spark.createDataFrame(rows, "doc_id long, text string"))
+    model = masked_lm.fit(numbers)
+    scores = [(r["doc_id"], r["n_words"], r["log_likelihood"]) for r in masked_lm.score_words(numbers, model).collect()]
+    texts = {i: (text or "").lower().split() for i, text in rows}
+    known = {word: masked_lm.word_numbers([word.encode()])[0] for words in texts.values() for word in words}
+    counts = Counter(known[word] for _, text in rows for word in (text or "").lower().split())
+    classes = Counter()
+    for number, n in counts.items():
+        classes[model.classes[number]] += n
+    network = masked_lm.WindowNetwork(model.weights)
+
+    def plain(words):
+        found = [known[word] for word in words]
+        around = [0, 0, *(model.classes[number] for number in found), 0, 0]
+        total = 0.0
+        for at, number in enumerate(found, 2):
+            hidden = np.tanh(network.h_bias + sum(network.near[i][around[at + k]] for i, k in enumerate(masked_lm.OFFSETS)))
+            odds = np.exp((hidden @ network.out + network.bias).astype(float))
+            total += np.log(odds[around[at]] / odds.sum() * counts[number] / classes[model.classes[number]])
+        return total
+
+    assert len(scores) == len(rows)
+    for doc_id, n_words, total in scores:
+        assert n_words == len(texts[doc_id])
+        assert total == pytest.approx(plain(texts[doc_id]), rel=1e-4, abs=1e-4)
