@@ -1,6 +1,10 @@
 """Repeated and nearly repeated lines, by a segment-partition edit join.
 
 The longer a line, the more edits it may be away from one that it resembles.
+Edits of short lines are counted in characters, those of long lines in words,
+so that another name or date is one edit.  To compare them alike, a long line
+is spelled with one letter for each of its words.
+
 Lines are classed by length.  A class that allows some edits has one segment
 more than that, at fixed places: a similar line holds one of them unchanged,
 shifted by no more than the edits before it.  So each distinct line is indexed
@@ -17,27 +21,34 @@ from pyspark.sql import functions as F
 from tagatlas.functions.splitting import WHITESPACE
 from tagatlas.llm.texts import staged
 
-#: Shorter lines may differ by one edit.  Of a line of one character nothing would be left, so it has to be equal.
-SHORT_CHARS = 20
-#: From there on a tenth of the characters may differ, and in lines of this length or more, the square root of their
-#: number.  The substrings to look up are about as many as the square of the edits, so that the work for long lines
-#: stays in proportion to their text.
+#: Lines from this length on count their edits in words.
 LONG_CHARS = 100
-#: Least lengths of the classes of short lines.
-_SHORT_CLASSES = (2, 4, 8, 14)
-
-
-def allowed_edits(chars: Column) -> Column:
-    """Edits by which a line may differ from one of ``chars`` characters that is no longer than itself."""
-    return (F.when(chars < _SHORT_CLASSES[0], 0).when(chars < SHORT_CHARS, 1)
-            .when(chars < LONG_CHARS, F.floor(chars / 10).cast("int")).otherwise(F.floor(F.sqrt(chars)).cast("int")))
-
-
-def _least_length(chars: Column) -> Column:
-    """The least length in the class of lines of ``chars`` characters; null if they have to be equal."""
-    short = F.greatest(*(F.when(chars >= low, low) for low in _SHORT_CLASSES))
-    edits = allowed_edits(chars)
-    return F.when(chars < SHORT_CHARS, short).when(chars < LONG_CHARS, edits * 10).otherwise(edits * edits)
+#: Classes of lines by their least number of characters or words, with the edits allowed; below the first, none are.
+CHAR_CLASSES = {2: 1, 4: 1, 8: 1, 14: 1} | {10 * edits: edits for edits in range(2, 10)}
+WORD_CLASSES = {8: 1} | {16 * edits: edits for edits in range(2, 16)}
+#: From there on the square root of the number of words: the substrings to look up are about as many as the square of
+#: the edits, so that the work for long lines stays in proportion to their text.
+MANY_WORDS = 256
+#: Between words; in scripts that don't part their words each character counts as one.
+_BETWEEN_WORDS = r"\s+|(?=[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF])"
+
+
+def _spelled_by_words(line: Column) -> Column:
+    """A string with one letter per word, drawn by hash from nearly a million letters."""
+    letters = F.transform(F.split(line, _BETWEEN_WORDS), lambda w: F.hex(F.lit(0x10000) + F.pmod(F.xxhash64(w), F.lit(0xF0000))))
+    return F.decode(F.unhex(F.concat(F.lit("000"), F.array_join(letters, "000"))), "UTF-32")
+
+
+def _class(by_words: Column, size: Column) -> Column:
+    """``low``, the least size in the class of lines of ``size`` letters, and its ``edits``; null if they have to be equal."""
+    def largest(classes: dict[int, int]) -> Column:
+        found = F.lit(None)
+        for low, edits in sorted(classes.items()):
+            found = F.when(size >= low, F.struct(F.lit(low).alias("low"), F.lit(edits).alias("edits"))).otherwise(found)
+        return found
+    root = F.floor(F.sqrt(size)).cast("int")
+    many = F.struct((root * root).alias("low"), root.alias("edits"))
+    return F.when(~by_words, largest(CHAR_CLASSES)).when(size < MANY_WORDS, largest(WORD_CLASSES)).otherwise(many)
 
 
 def _once(lines: DataFrame, name: str, value: Column) -> DataFrame:
@@ -46,30 +57,50 @@ def _once(lines: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def _keys(lines: DataFrame, shifts: Column) -> DataFrame:
-    """``id`` and ``key`` of what stands in each line at the segments of the class ``low``, moved by ``shifts``."""
-    places = (_once(lines, "edits", allowed_edits(F.col("low")))
-              .withColumn("size", F.floor(F.col("low") / (F.col("edits") + 1)).cast("int"))
+    """``id`` and ``key`` of what stands in each line at the segments of its class, moved by ``shifts``."""
+    low, edits = F.col("class.low"), F.col("class.edits")
+    places = (lines.select("id", "by_words", "size", low.alias("low"), edits.alias("edits"),
+                           F.floor(low / (edits + 1)).cast("int").alias("width"),
+                           F.encode("spelled", "UTF-32").alias("letters"))  # four bytes each
               .withColumn("i", F.explode(F.sequence(F.lit(0), "edits"))).withColumn("shift", F.explode(shifts))
-              .withColumn("start", F.col("i") * F.col("size") + F.col("shift"))
-              .where("start + size <= n_chars"))
-    return places.select("id", F.xxhash64("low", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("key"))
+              .withColumn("start", F.col("i") * F.col("width") + F.col("shift"))
+              .where("start + width <= size"))
+    segment = F.substring("letters", 4 * F.col("start") + 1, 4 * F.col("width"))
+    return places.select("id", F.xxhash64("by_words", "low", "i", segment).alias("key"))
+
+
+def _spelled(lines: DataFrame) -> DataFrame:
+    """``id``, ``by_words``, ``spelled`` and ``size`` of lines as they are compared.
+
+    Lines slightly longer than the short ones are there in both ways, as they can resemble a short one.
+    """
+    short = lines.where(F.col("n_chars") < LONG_CHARS + CHAR_CLASSES[LONG_CHARS - 10]).select(
+        "id", F.lit(False).alias("by_words"), F.col("line").alias("spelled"))
+    long = lines.where(F.col("n_chars") >= LONG_CHARS).select(
+        "id", F.lit(True).alias("by_words"), _spelled_by_words(F.col("line")).alias("spelled"))
+    return short.unionByName(long).withColumn("size", F.length("spelled"))
 
 
 def _similar_lines(lines: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of distinct lines within the edits that the shorter one allows."""
-    own = _once(lines, "low", _least_length(F.col("n_chars"))).where("low is not null")
+    spelled = staged(_spelled(lines), "spelled-lines")
+    own = _once(spelled.where(F.col("by_words") | (F.col("size") < LONG_CHARS)), "class",
+                _class(F.col("by_words"), F.col("size"))).where("class is not null")
     # a line slightly longer than the least of its class can resemble lines of the class below
-    below = (_once(own.withColumn("most", F.col("low") - 1), "low", _least_length(F.col("most")))
-             .where(F.col("low").isNotNull() & (F.col("n_chars") - F.col("most") <= allowed_edits(F.col("most")))).drop("most"))
+    low = _class(F.col("by_words"), F.col("size"))["low"]
+    most = F.when(~F.col("by_words") & (F.col("size") >= LONG_CHARS), LONG_CHARS).otherwise(low) - 1
+    below = (_once(_once(spelled, "most", most), "class", _class(F.col("by_words"), F.col("most")))
+             .where("class is not null and size - most <= class.edits").drop("most"))
     index = _keys(own, F.array(F.lit(0)))
     lookups = _keys(own.unionByName(below), F.sequence(-F.least(F.col("i"), F.col("edits") - F.col("i")), F.col("i")))
     pairs = staged(index.withColumnRenamed("id", "a").join(lookups.withColumnRenamed("id", "b"), "key").where("a != b")
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+    texts = spelled.select("id", "by_words", "spelled")
+    met = (pairs.join(texts.select(F.col("id").alias("a"), "by_words", F.col("spelled").alias("_a")), "a")
+           .join(texts.select(F.col("id").alias("b"), "by_words", F.col("spelled").alias("_b")), ["b", "by_words"]))
     shorter = F.least(F.length("_a"), F.length("_b"))
-    return (pairs.join(lines.select(F.col("id").alias("a"), F.col("line").alias("_a")), "a")
-            .join(lines.select(F.col("id").alias("b"), F.col("line").alias("_b")), "b")
-            .withColumn("edits", allowed_edits(shorter))
-            .where(F.expr("levenshtein(_a, _b, edits) >= 0")).select("a", "b"))
+    return (_once(met.where(F.col("by_words") | (shorter < LONG_CHARS)), "edits", _class(F.col("by_words"), shorter)["edits"])
+            .where(F.expr("levenshtein(_a, _b, edits) >= 0")).select("a", "b").distinct())
 
 
 def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -77,9 +108,11 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id")
 
     ``doc_id`` and ``line_no`` (from 0) give the place, ``line_id`` is equal
     for equal lines, ``copies`` counts them, ``n_similar`` counts the other
-    different lines within the edits that the shorter line allows, and ``kept`` marks lines that
-    neither equal nor resemble one in an earlier place.  Places are in the
-    order in which the table is read.  Null texts have no lines.
+    different lines within the edits that the shorter line allows, and ``kept``
+    marks lines that neither equal nor resemble one in an earlier place.
+    Places are in the order in which the table is read.  Null and empty texts
+    have no lines, an empty table gives an empty one, and rows of equal ids
+    stay apart.
     """
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"),
                            F.posexplode(F.split(F.col(text).cast("string"), "\n")).alias("line_no", "line"))

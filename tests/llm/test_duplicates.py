@@ -1,6 +1,7 @@
 """Duplicate search against brute force over small tables; all texts are made up."""
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -78,33 +79,49 @@ def test_similar_texts_meet_in_a_band_as_often_as_stated():
     assert missed <= 5  # one is expected
 
 
-def test_line_repeats_equal_brute_force(spark, empty):
-    def allowed(n):
-        return int(n ** 0.5) if n >= 100 else n // 10 if n >= 20 else int(n >= 2)
+def _distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
 
-    lines = ["short", "short", "shorx", " ", "a", "b", "ab", "abc", "xbc", "hort", "sho", "sh", "qsh"]
-    for _ in range(12):
-        line = "".join(RANDOM.choice("abcdé ") for _ in range(RANDOM.randint(20, 40))) + "."
-        for edits in (0, 0, 1, 2, 3):
-            chars = list(line)
-            for _ in range(edits):
-                at = RANDOM.randrange(len(chars))
-                chars[at:at + RANDOM.randint(0, 1)] = RANDOM.choice(["x", "", "y"])
-            lines.append("".join(chars))
-    for n in (*range(2, 20), *range(28, 33), 61, 89, 91, 99, 100, 101, 102, 146, 400, 405):
+
+def _similar(a, b):
+    if min(len(a), len(b)) < 100:
+        least = min(len(a), len(b))
+        most = least // 10 if least >= 20 else int(least >= 2)
+    else:
+        a, b = ([w for w in re.split(r"\s+|([一-鿿])", line) if w] for line in (a, b))
+        least = min(len(a), len(b))
+        most = int(least ** 0.5) if least >= 256 else least // 16 if least >= 32 else int(least >= 8)
+    return abs(len(a) - len(b)) <= most and _distance(a, b) <= most
+
+
+def test_line_repeats_equal_brute_force(spark, empty):
+    lines = ["short", "short", "shorx", " ", "a", "b", "ab", "abc", "xbc", "hort", "sho", "sh", "qsh", "x" * 150, "x" * 151]
+    for n in (*range(2, 33, 2), 61, 89, 91, 99, 100, 101, 102, 108, 109):
         line = "".join(RANDOM.choice("abcdefgé ") for _ in range(n - 1)) + "."
-        most = allowed(n)
-        for edits in (0, 1, most - 1, most, most, most, most + 1):
+        for edits in (0, 1, n // 10 - 1, n // 10, n // 10, n // 10 + 1):
             chars = list(line)
             for at in RANDOM.sample(range(n), max(edits, 0)):
                 chars[at] = RANDOM.choice(["x", "", chars[at] + "y"])
             lines.append("".join(chars))
+    for n in (8, 9, 15, 31, 32, 33, 47, 48, 49, 90, 255, 256, 257, 290):
+        words = [RANDOM.choice(WORDS) + "-word-of-some-length" for _ in range(n)]
+        most = int(n ** 0.5) if n >= 256 else max(n // 16, 1)
+        for edits in (0, 1, most - 1, most, most, most, most + 1):
+            changed = list(words)
+            for at in RANDOM.sample(range(n), edits):
+                changed[at] = RANDOM.choice(["other", "", f"{changed[at]} more"])
+            lines.append(" ".join(w for w in changed if w))
+    chinese = [chr(0x4E00 + RANDOM.randrange(3000)) for _ in range(120)]
+    lines += ["".join(chinese), "".join(chinese[:50] + chinese[52:]), "".join(chinese[::-1])]
     lines = [line for line in lines if line.strip() or line == " "]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, None)], "doc_id long, text string")
-    pairs = [(x, y, allowed(min(len(x), len(y)))) for x, y in combinations(sorted(set(lines)), 2)]
-    expected = spark.createDataFrame([p for p in pairs if abs(len(p[0]) - len(p[1])) <= p[2]], "x string, y string, most int")
-    expected = [(r["x"], r["y"]) for r in expected.where(F.levenshtein("x", "y") <= F.col("most")).collect()]
-    assert any(len(x) >= 400 for x, _ in expected)
+    expected = [(x, y) for x, y in combinations(sorted(set(lines)), 2) if _similar(x, y)]
+    assert any(len(x) >= 4000 for x, _ in expected)
     rows = line_dedup.repeated_lines(docs).orderBy("line_no").collect()
     assert len(rows) == len(lines) - 1
     near = {line: set() for line in lines}
