@@ -15,7 +15,6 @@ by their number of words, after each round.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagatlas.llm.texts import staged, text_measure
-from tagatlas.llm.wordwise import WordMemo
 
 FREQUENT_WORDS = 79
 ENDINGS = 48
@@ -39,6 +37,8 @@ HIDDEN = 16
 ROUNDS = 2
 _STEP = 512
 _GAP = max(OFFSETS)
+#: An odd number, so that it has an inverse among 64-bit integers.
+_BASE = 0x100000001B3
 
 
 class WindowNetwork:
@@ -103,15 +103,37 @@ class WordModel:
     log_shares: np.ndarray
 
 
-def word_numbers(words: list[bytes]) -> list[int]:
-    """A number below ``HASHES * ENDINGS`` for each word; its remainder by ``ENDINGS`` tells the ending."""
-    return [zlib.crc32(word) % HASHES * ENDINGS + zlib.crc32(word[-3:]) % ENDINGS for word in words]
+def _scattered(values: np.ndarray, below: int) -> np.ndarray:
+    """Numbers under ``below`` that depend on all bits of 64-bit ``values``."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (values >> np.uint64(33)).astype(np.int64) % below
+
+
+def word_numbers(texts: list[bytes]) -> list[np.ndarray]:
+    """For each text, a number below ``HASHES * ENDINGS`` for each word; its remainder by ``ENDINGS`` tells the ending.
+
+    A word's hash is a polynomial of its bytes, taken from one sum over all texts.
+    """
+    flat = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
+    blank = (flat == 32) | ((flat >= 9) & (flat <= 13))
+    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
+    starts, ends = edges[::2], edges[1::2]
+    firsts = np.cumsum([1, *(len(text) + 1 for text in texts)])
+    if not len(starts):
+        return [np.zeros(0, np.int32) for _ in texts]
+    powers = np.cumprod(np.full(len(flat), _BASE, np.uint64))
+    sums = np.add.reduceat(np.where(blank, np.uint64(0), powers * flat), starts)
+    hashes = sums * np.cumprod(np.full(len(flat), pow(_BASE, -1, 1 << 64), np.uint64))[starts]
+    last = flat[ends - 1].astype(np.uint64)
+    for back in (2, 3):
+        last = last * np.uint64(256) + np.where(ends - back >= starts, flat[ends - back], 0).astype(np.uint64)
+    numbers = (_scattered(hashes, HASHES) * ENDINGS + _scattered(last, ENDINGS)).astype(np.int32)
+    return np.split(numbers, np.searchsorted(starts, firsts[1:-1]))
 
 
 def _numbered() -> Callable[[list[str | None]], list[tuple[bytes]]]:
-    memo = WordMemo(word_numbers, 100_000)
-    return lambda texts: [(np.array(numbers, np.int32).tobytes(),) for numbers in memo.of_texts(
-        [(text or "").encode("utf-8", "replace").lower().split() for text in texts])]
+    return lambda texts: [(numbers.tobytes(),) for numbers in word_numbers(
+        [(text or "").encode("utf-8", "replace").lower() for text in texts])]
 
 
 def _partial_sums(keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:

@@ -161,7 +161,7 @@ def test_language_model_equals_a_plain_loop(spark):
     model = masked_lm.fit(numbers)
     scores = [(r["doc_id"], r["n_words"], r["log_likelihood"]) for r in masked_lm.score_words(numbers, model).collect()]
     texts = {i: (text or "").lower().split() for i, text in rows}
-    known = {word: masked_lm.word_numbers([word.encode()])[0] for words in texts.values() for word in words}
+    known = {word: int(masked_lm.word_numbers([word.encode()])[0][0]) for words in texts.values() for word in words}
     counts = Counter(known[word] for _, text in rows for word in (text or "").lower().split())
     classes = Counter()
     for number, n in counts.items():
