@@ -252,6 +252,31 @@ FROM located WHERE country IS NOT NULL GROUP BY country, country_id
 """
 
 
+def photo_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Located records and distinct owners by country, upload year and media type, with every subtotal.
+
+    A column that a subtotal runs over is null.  Records without an integer
+    upload time are left out.  Records are first counted per owner, so that
+    the eight levels of subtotals are made of fewer rows.
+    """
+    photos = _photos(spark, tables_dir).withColumn("year", upload_year(F.col("date_uploaded")).cast("int"))
+    located = locate(photos.where(F.col("year").isNotNull()), _regions(spark, tables_dir), ("year", "media_marker", "user_id"))
+    per_owner = located.groupBy("country", "year", "media_marker", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_owner.cube("country", "year", "media_marker").agg(
+        F.sum("n").alias("photos"), F.countDistinct("user_id").alias("users")).where("photos is not null")
+
+
+PHOTO_CUBE_SQL = f"""
+WITH {LOCATED_PHOTOS_CTE},
+dated AS (
+  SELECT country, CAST(year(make_timestamp(CAST(trim(date_uploaded) AS BIGINT) * 1000000)) AS INTEGER) AS year,
+         media_marker, user_id
+  FROM located WHERE country IS NOT NULL AND regexp_matches(trim(date_uploaded), '^[+-]?[0-9]+$'))
+SELECT country, year, media_marker, count(*) AS photos, count(DISTINCT user_id) AS users
+FROM dated GROUP BY CUBE (country, year, media_marker) HAVING count(*) > 0
+"""
+
+
 def unlocated_photos(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records with no containing box, counted by why: no coordinates, NaN, outside."""
     photos = _photos(spark, tables_dir).select("photo_id", "longitude", "latitude")

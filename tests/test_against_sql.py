@@ -27,6 +27,7 @@ CASES = {
     "tag_home_countries": (pq.tag_home_countries, pq.TAG_HOME_COUNTRIES_SQL),
     "top_tags_by_country_month": (pq.top_tags_by_country_month, pq.TOP_TAGS_BY_COUNTRY_MONTH_SQL),
     "photos_per_country": (pq.photos_per_country, pq.PHOTOS_PER_COUNTRY_SQL),
+    "photo_cube": (pq.photo_cube, pq.PHOTO_CUBE_SQL),
     "unlocated_photos": (pq.unlocated_photos, pq.UNLOCATED_PHOTOS_SQL),
     "ambiguous_locations": (pq.ambiguous_locations, pq.AMBIGUOUS_LOCATIONS_SQL),
     "region_hit_counts": (pq.region_hit_counts, pq.REGION_HIT_COUNTS_SQL),
