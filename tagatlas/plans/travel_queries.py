@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagatlas.operators.neighbours import nearest_neighbours
 from tagatlas.plans.photo_queries import locate
 from tagatlas.plans.reference_sql import LOCATED_PHOTOS_CTE
 from tagatlas.sources.tables import read_table
@@ -188,3 +189,31 @@ SELECT user_id, CAST(visit AS BIGINT) AS visit, CAST(min(taken) AS TIMESTAMPTZ)
        first(latitude ORDER BY taken, photo_id, longitude, latitude) AS latitude
 FROM numbered GROUP BY user_id, visit
 """
+
+# ---------------------------------------------------------------- photos taken nearby
+
+NEARBY_PHOTOS = 5
+
+
+def nearest_photos(spark: SparkSession, tables_dir: str, k: int = NEARBY_PHOTOS) -> DataFrame:
+    """For every photo with finite coordinates, the ``k`` photos taken nearest to it, to show what else is there.
+
+    A photo recorded at several points counts at the one with the least longitude, then latitude.
+    """
+    finite = (F.abs("longitude") < float("inf")) & (F.abs("latitude") < float("inf"))
+    points = (read_table(spark, tables_dir, "photos").where(finite)
+              .groupBy("photo_id").agg(F.min(F.struct("longitude", "latitude")).alias("at")).select("photo_id", "at.*"))
+    return nearest_neighbours(points, k)
+
+
+NEAREST_PHOTOS_SQL = f"""
+WITH points AS (
+  SELECT photo_id, longitude AS x, latitude AS y FROM photos WHERE isfinite(longitude) AND isfinite(latitude)
+  QUALIFY row_number() OVER (PARTITION BY photo_id ORDER BY longitude, latitude) = 1),
+pairs AS (
+  SELECT a.photo_id, b.photo_id AS near_photo_id, sqrt((a.y - b.y) * (a.y - b.y) + (a.x - b.x) * (a.x - b.x)) AS distance
+  FROM points a JOIN points b ON a.photo_id <> b.photo_id)
+SELECT photo_id, CAST(row_number() OVER (PARTITION BY photo_id ORDER BY distance, near_photo_id) AS INTEGER) AS rnk,
+       near_photo_id, distance
+FROM pairs QUALIFY rnk <= {NEARBY_PHOTOS}
+"""

@@ -60,6 +60,7 @@ CASES = {
     "region_box_audit": (rq.region_box_audit, rq.REGION_BOX_AUDIT_SQL),
     "tag_association_rules": (mq.tag_association_rules, mq.TAG_ASSOCIATION_RULES_SQL),
     "tag_themes": (mq.tag_themes, mq.TAG_THEMES_SQL),
+    "nearest_photos": (vq.nearest_photos, vq.NEAREST_PHOTOS_SQL),
     "photo_visits": (vq.photo_visits, vq.PHOTO_VISITS_SQL),
 }
 
