@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tagatlas.operators.bursts import item_bursts
 from tagatlas.operators.mining import pair_rules, tag_sets, themes
+from tagatlas.operators.spellings import ESCAPED_CHARACTER, main_spellings
+from tagatlas.operators.tokens import explode_tags
 from tagatlas.sources.tables import read_table
 
 MIN_SUPPORT = 0.002
@@ -81,3 +83,19 @@ def tag_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     uses = dated.select("day", F.explode(tags).alias("item")).groupBy("item", "day").agg(F.count(F.lit(1)).alias("n"))
     found = item_bursts(uses, dated.groupBy("day").agg(F.count(F.lit(1)).alias("records")))
     return found.select(F.col("item").alias("tag"), "first_day", "last_day", F.col("n").alias("photos"), "weight")
+
+
+def tag_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tag with its most used spelling, so that rankings need not split one tag into several."""
+    return main_spellings(explode_tags(read_table(spark, tables_dir, "photos")).where("tag != ''"))
+
+
+TAG_SPELLINGS_SQL = f"""
+WITH used AS (SELECT tag, count(*) AS cnt FROM (SELECT unnest(string_split(user_tags, ',')) AS tag FROM photos) WHERE tag <> '' GROUP BY tag),
+plain AS (
+  SELECT *, translate(lower(CASE WHEN contains(regexp_replace(tag, '{ESCAPED_CHARACTER}', '', 'gi'), '%') THEN tag
+                                 ELSE url_decode(replace(tag, '+', ' ')) END), ' -_', '') AS form FROM used)
+SELECT tag, cnt, first(tag) OVER (PARTITION BY form ORDER BY cnt DESC, tag) AS main_tag,
+       CAST(sum(cnt) OVER (PARTITION BY form) AS BIGINT) AS total_cnt
+FROM plain
+"""

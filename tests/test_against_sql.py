@@ -61,6 +61,7 @@ CASES = {
     "tag_association_rules": (mq.tag_association_rules, mq.TAG_ASSOCIATION_RULES_SQL),
     "tag_themes": (mq.tag_themes, mq.TAG_THEMES_SQL),
     "nearest_photos": (vq.nearest_photos, vq.NEAREST_PHOTOS_SQL),
+    "tag_spellings": (mq.tag_spellings, mq.TAG_SPELLINGS_SQL),
     "photo_visits": (vq.photo_visits, vq.PHOTO_VISITS_SQL),
 }
 
