@@ -36,6 +36,8 @@ HASHES = 128
 DEVIATIONS = 5
 #: Counters for how common shingles are; several shingles may share one, which only costs speed.
 COUNTERS = 1 << 17
+#: Up to this many ids (8 MB) are sent to the texts; more are shuffled together with them.
+MAX_BROADCAST_IDS = 1_000_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -123,7 +125,10 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
 
 def _sets(ids: DataFrame, texts: DataFrame, n: int) -> DataFrame:
     """``id`` and ``shingles`` of the classes in ``ids``."""
-    found = texts.join(ids.select("id").distinct(), texts["row"] == F.col("id")).select("id", "text")
+    wanted = ids.select("id").distinct()
+    if wanted.count() <= MAX_BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
+    found = texts.join(wanted, texts["row"] == F.col("id")).select("id", "text")
     hashes = text_measure({"hashes": "array<long>"}, _shingle_sets(n))("text")["hashes"]
     return staged(found.select("id", hashes.alias("shingles")), "shingle-sets")
 
