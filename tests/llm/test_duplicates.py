@@ -134,3 +134,12 @@ def test_line_repeats_equal_brute_force(spark, empty):
         assert (row["copies"], row["n_similar"]) == (lines.count(line), len(near[line]))
         assert row["kept"] == (line not in before and not near[line] & before)
     assert line_dedup.repeated_lines(empty).count() == 0
+
+
+def test_long_lines_are_looked_up_with_few_keys(spark):
+    letters = "".join(chr(0x10000 + RANDOM.randrange(900000)) for _ in range(240))
+    line = spark.createDataFrame([(1, True, letters, 240, (240, 15))],
+                                 "id long, by_words boolean, spelled string, size int, class struct<low: int, edits: int>")
+    nearby = line_dedup._keys(line, -F.col("i"), F.least(F.col("i"), F.col("edits") - F.col("i")))
+    assert line_dedup._keys(line, F.lit(0), F.lit(0)).count() == 16
+    assert nearby.count() < 100  # of 192 places
