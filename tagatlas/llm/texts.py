@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagatlas.session import fresh_path
+from tagatlas.sources.tables import staged as staged
 
 #: Texts of about this many characters are measured together; more only adds memory.
 SLICE_CHARS = 4_000_000
@@ -62,17 +62,3 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
-
-    Later steps then neither repeat its work nor depend on executors that may
-    be lost, and the optimizer knows the table's size when it picks joins.
-    """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-

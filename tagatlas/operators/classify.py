@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagatlas.sources.tables import staged
+
 
 def tag_tokens(df: DataFrame, tags: str = "user_tags", keep: tuple[str, ...] = ()) -> DataFrame:
     """Non-empty verbatim tags of each record, one row per occurrence."""
@@ -36,7 +38,7 @@ class TagCountryModel:
         """Learn from rows with ``country``, ``country_id`` and a tag list."""
         tokens = tag_tokens(labelled, tags, ("country",))
         pair = tokens.groupBy("country", "tag").agg(F.count(F.lit(1)).alias("n"))
-        pair = pair.checkpoint(eager=True)
+        pair = staged(pair, "tag-counts")
         vocab = pair.select("tag").distinct().count()
         docs = labelled.groupBy("country", "country_id").agg(F.count(F.lit(1)).alias("docs"))
         toks = pair.groupBy("country").agg(F.sum("n").alias("tokens"))
@@ -58,35 +60,36 @@ class TagCountryModel:
         if not self.classes:
             return records.select(key, F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("country_id"),
                                   F.lit(None).cast("double").alias("log_score")).limit(0)
-        scored = self._best(records.select(tags).distinct(), tags)
-        return (records.select(key, F.col(tags).alias("_list")).join(scored, F.col("_list").eqNullSafe(F.col(tags)))
-                .select(key, "country", "country_id", "log_score"))
+        # long lists of tags are known by two hashes, so that only those are joined
+        hashed = records.select(key, F.col(tags).alias("_list"), F.xxhash64(tags).alias("_h1"), F.xxhash64(F.lit(1), tags).alias("_h2"))
+        scored = self._best(hashed.select("_h1", "_h2", "_list").distinct())
+        return hashed.select(key, "_h1", "_h2").join(scored, ["_h1", "_h2"]).select(key, "country", "country_id", "log_score")
+
+    def _best(self, lists: DataFrame) -> DataFrame:
+        """Best country of each tag list.
 
-    def _best(self, lists: DataFrame, tags: str) -> DataFrame:
-        """Best country of each tag list."""
+        The weights of a tag travel as one short array and become a row per
+        country only where a list's tags are together already.
+        """
+        length = F.size(F.filter(F.split("_list", ",", -1), lambda tag: tag != ""))
         # numbered and saved once, so every branch below sees the same ids
-        rec = lists.withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
-        tokens = tag_tokens(rec, tags, ("_rid",))
-        length = tokens.groupBy("_rid").agg(F.count(F.lit(1)).alias("_len"))
-        rec = rec.join(length, "_rid", "left").fillna(0, subset=["_len"])
-        table = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(cid).alias("country_id"),
-                                   F.lit(c).alias("country")) for c, cid, a, b in self.classes])
-        base = F.array_max(F.transform(table, lambda p: F.struct(
-            (p["a"] + F.col("_len") * p["b"]).alias("score"), (-p["country_id"]).alias("neg_id"),
-            p["country_id"].alias("country_id"), p["country"].alias("country"))))
-        best_base = rec.select("_rid", tags, "_len", base.alias("_b"))
-        params = self.weights.sparkSession.createDataFrame(
-            [(c, cid, a, b) for c, cid, a, b in self.classes], "country string, country_id int, a double, b double")
-        seen = (tokens.groupBy("_rid", "tag").agg(F.count(F.lit(1)).alias("_n"))
-                      .join(self.weights, "tag")
-                      .groupBy("_rid", "country").agg(F.sum(F.col("_n") * F.col("w")).alias("_s"))
-                      .join(F.broadcast(params), "country")
-                      .join(length, "_rid")
-                      .select("_rid", F.struct((F.col("a") + F.col("_len") * F.col("b") + F.col("_s")).alias("score"),
-                                               (-F.col("country_id")).alias("neg_id"), "country_id",
-                                               "country").alias("_s")))
+        rec = staged(lists.select(F.monotonically_increasing_id().alias("_rid"), "_h1", "_h2", "_list",
+                                  F.when(F.col("_list").isNull(), 0).otherwise(length).alias("_len")), "tag-lists")
+        ordered = sorted(self.classes, key=lambda c: -c[1])  # of equal scores the lowest country_id wins
+        table = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.lit(no).alias("no"))
+                          for no, (_, _, a, b) in enumerate(ordered)])
+        base = F.array_max(F.transform(table, lambda p: F.struct((p["a"] + F.col("_len") * p["b"]).alias("score"), p["no"].alias("no"))))
+        params = F.broadcast(self.weights.sparkSession.createDataFrame(
+            [(no, *one) for no, one in enumerate(ordered)], "no int, country string, country_id int, a double, b double"))
+        by_tag = (self.weights.join(params.select("no", "country"), "country")
+                  .groupBy("tag").agg(F.collect_list(F.struct("no", "w")).alias("_weights")))
+        seen = (tag_tokens(rec, "_list", ("_rid", "_len")).join(by_tag, "tag").select("_rid", "_len", "_weights").repartition("_rid")
+                .select("_rid", "_len", F.inline("_weights"))
+                .groupBy("_rid", "_len", "no").agg(F.sum("w").alias("_s"))
+                .join(params.select("no", "a", "b"), "no")
+                .select("_rid", F.struct((F.col("a") + F.col("_len") * F.col("b") + F.col("_s")).alias("score"), "no").alias("_s")))
         best_seen = seen.groupBy("_rid").agg(F.max("_s").alias("_s"))
-        both = best_base.join(best_seen, "_rid", "left")
-        best = F.when(F.col("_s").isNotNull() & (F.col("_s") > F.col("_b")), F.col("_s")).otherwise(F.col("_b"))
-        return both.select(tags, best["country"].alias("country"), best["country_id"].alias("country_id"),
-                           best["score"].alias("log_score"))
+        both = rec.select("_rid", "_h1", "_h2", base.alias("_b")).join(best_seen, "_rid", "left")
+        best = F.when(F.col("_s").isNotNull() & (F.col("_s.score") > F.col("_b.score")), F.col("_s")).otherwise(F.col("_b"))
+        return (both.select("_h1", "_h2", best["no"].alias("no"), best["score"].alias("log_score"))
+                .join(params.select("no", "country", "country_id"), "no"))
