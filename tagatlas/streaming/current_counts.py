@@ -1,22 +1,18 @@
 """(country, tag) totals that stay true while photos arrive again with other tags or places.
 
-Each photo counts once, by its latest delivery.  Spark keeps what every photo
-last added to the totals as state; a newer delivery takes that back and adds
-its own.  Only these differences leave the stateful step, and each micro-batch
-writes their sums to a folder named by its number.  The totals are the sum
-over all folders.
+Each photo counts once, by its latest delivery.  Each micro-batch saves the
+deliveries that are newer than all earlier ones of their photo, beside what the
+photo added to the totals before; a newer delivery takes that back and adds its
+own.  The sums of these differences go to a folder named by the micro-batch's
+number, and the totals are the sum over all folders.  A micro-batch that runs
+again only looks at earlier ones and writes the same folders again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import Any
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tagatlas.functions.evaluation import with_evaluated_once
 from tagatlas.functions.splitting import split_tags
@@ -27,7 +23,8 @@ from tagatlas.sources.batches import read_batches, write_batch
 from tagatlas.streaming.common import CATCH_UP, arriving_files, run_until_caught_up
 from tagatlas.streaming.running_counts import PHOTO_LINE_SCHEMA, TAG_COUNTS_SCHEMA
 
-STATE_SCHEMA = "received_at long, line_id long, country string, tags array<string>"
+DELIVERY = "struct<received_at: long, line_id: long, country: string, tags: array<string>>"
+PHOTOS_SCHEMA = f"photo_id long, newest {DELIVERY}, before {DELIVERY}"
 
 
 def photo_deliveries(lines: DataFrame, regions: DataFrame) -> DataFrame:
@@ -38,29 +35,42 @@ def photo_deliveries(lines: DataFrame, regions: DataFrame) -> DataFrame:
     return located.select("photo_id", "received_at", "line_id", "country", "tags")
 
 
-def replaced_counts(key: tuple[Any, ...], deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a photo's new deliveries change in the totals: -1 for tags they take back, 1 for tags they add."""
-    rows = [row for part in deliveries for row in part[["received_at", "line_id", "country", "tags"]].itertuples(index=False, name=None)]
-    newest = max(rows, key=lambda row: row[:2])
-    before = state.get if state.exists else None
-    if before is not None and tuple(before[:2]) >= newest[:2]:
-        return
-    received_at, line_id, country, tags = newest
-    country = None if pd.isna(country) else country
-    tags = list(tags) if country is not None else []
-    state.update((int(received_at), int(line_id), country, tags))
-    changes = [(before[2], tag, -1) for tag in before[3]] if before is not None else []
-    yield pd.DataFrame([*changes, *((country, tag, 1) for tag in tags)], columns=["country", "tag", "cnt"])
+def newest_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per photo: ``photo_id`` and its ``newest`` delivery."""
+    return deliveries.groupBy("photo_id").agg(F.max(F.struct("received_at", "line_id", "country", "tags")).alias("newest"))
+
+
+def replacing_deliveries(photos: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``photos`` that are newer than all their ``earlier`` deliveries, with the newest of those as ``before``."""
+    before = (earlier.join(photos, "photo_id", "left_semi").groupBy("photo_id").agg(F.max("newest").alias("before")))
+    newer = F.struct("newest.received_at", "newest.line_id") > F.struct("before.received_at", "before.line_id")
+    return photos.join(before, "photo_id", "left").where(F.col("before").isNull() | newer)
+
+
+def replaced_counts(photos: DataFrame) -> DataFrame:
+    """What newer deliveries change in the totals: -1 for each tag they take back, 1 for each that they add."""
+    taken, added = (photos.where(f"{which}.country is not null").select(
+        f"{which}.country", F.explode(f"{which}.tags").alias("tag"), F.lit(cnt).cast("long").alias("cnt"))
+        for which, cnt in (("before", -1), ("newest", 1)))
+    return merge_counts(taken.unionByName(added)).where("cnt != 0")
 
 
 def start_current_tag_counts(spark: SparkSession, source_dir: str, regions: DataFrame, table_path: str, checkpoint: str,
                              files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Start keeping the totals current over record lines landing in ``source_dir``."""
     lines = arriving_files(spark, source_dir, PHOTO_LINE_SCHEMA, files_per_batch)
-    changes = photo_deliveries(lines, regions).groupBy("photo_id").applyInPandasWithState(
-        replaced_counts, TAG_COUNTS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-    return (changes.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, number: write_batch(merge_counts(batch).where("cnt != 0"), table_path, number))
+    photos_path = f"{table_path}-photos"
+
+    def update(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        earlier = read_batches(session, photos_path, PHOTOS_SCHEMA, "long").where(F.col("batch") < number)
+        photos = newest_deliveries(batch).persist()
+        write_batch(replacing_deliveries(photos, earlier), photos_path, number)
+        photos.unpersist()
+        saved = read_batches(session, photos_path, PHOTOS_SCHEMA, "long").where(F.col("batch") == number)
+        write_batch(replaced_counts(saved), table_path, number)
+
+    return (photo_deliveries(lines, regions).writeStream.foreachBatch(update)
             .option("checkpointLocation", checkpoint).trigger(**(trigger or CATCH_UP)).start())
 
 

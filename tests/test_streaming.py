@@ -144,3 +144,14 @@ def test_totals_take_back_replaced_deliveries(spark, scratch):
     expected = newest.where("country is not null").select("country", F.explode("tags").alias("tag")).groupBy("country", "tag").agg(
         F.count(F.lit(1)).alias("cnt"))
     assert _rows(got) == _rows(expected)
+
+
+def test_newer_deliveries_replace_earlier_ones_without_python_per_photo(spark, capsys):
+    from tagatlas.streaming.current_counts import PHOTOS_SCHEMA, newest_deliveries, replaced_counts, replacing_deliveries
+    schema = "photo_id long, received_at long, line_id long, country string, tags array<string>"
+    earlier = spark.createDataFrame([(1, (5, 1, "A", ["x", "y"]), None), (2, (5, 2, "A", ["x"]), None)], PHOTOS_SCHEMA)
+    batch = spark.createDataFrame([(1, 6, 3, "B", ["x"]), (1, 6, 4, "A", ["y", "y"]), (2, 4, 9, "B", ["z"]), (3, 1, 1, None, ["x"])], schema)
+    changes = replaced_counts(replacing_deliveries(newest_deliveries(batch), earlier))
+    assert sorted(map(tuple, changes.collect())) == [("A", "x", -1), ("A", "y", 1)]
+    changes.explain()
+    assert "Pandas" not in capsys.readouterr().out
