@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from tagatlas.operators import places
 from tagatlas.operators.bursts import item_bursts
 from tagatlas.operators.places import nearest_place
 
@@ -69,3 +70,20 @@ def test_places_equal_a_loop_over_all_boxes(spark):
         expected[n] = min(hits)[1] if hits else None
     assert {r["n"]: r["place_id"] for r in found.collect()} == expected
     assert found.count() == len(rows)
+
+
+def test_few_boxes_are_left_where_many_overlap(spark):
+    boxes = [(i, x, y, x - 0.4, y - 0.4, x + 0.4, y + 0.4, 10, 0, 0)
+             for i, (x, y) in enumerate((RANDOM.uniform(0.45, 0.55), RANDOM.uniform(0.45, 0.55)) for _ in range(1000))]
+    points = [(RANDOM.uniform(0.45, 0.55), RANDOM.uniform(0.45, 0.55)) for _ in range(200)]
+    filed = places._split_crowded(
+        spark.createDataFrame(boxes, "place_id long, centre_lon double, centre_lat double, min_lon double, min_lat double, "
+                                     "max_lon double, max_lat double, _level int, _gx long, _gy long"),
+        spark.createDataFrame(points, "_x double, _y double"))
+    grids = [tuple(row) for row in filed.select("_level", "_splits").distinct().collect()]
+    pairs = places._looked_up(spark.createDataFrame(points, "_x double, _y double"), grids).join(
+        filed, ["_level", "_splits", "_gx", "_gy"]).select("_x", "_y", "place_id").collect()
+    assert len(pairs) < 40 * (200 + 1000)  # of 200 * 1000
+    for x, y in points:
+        nearest = min(boxes, key=lambda box: math.dist(box[1:3], (x, y)))[0]
+        assert (x, y, nearest) in pairs
