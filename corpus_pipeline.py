@@ -35,8 +35,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    name = free_name(docs, "near")
-    return near_dedup.near_duplicates(docs, name=name).where(f"{name}.kept").select(*docs.columns)
+    return near_dedup.drop_near_copies(docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

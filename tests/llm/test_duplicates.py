@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagatlas.llm import exact_dedup, line_dedup, near_dedup
+from tagatlas.llm.texts import where_among
 
 RANDOM = random.Random(5)
 WORDS = [f"w{i}" for i in range(3000)]
@@ -39,6 +40,36 @@ def test_equal_texts_share_a_name_even_if_hashes_agree(spark, empty):
     assert exact_dedup.drop_copies(empty).count() == 0
 
 
+def test_rows_are_found_by_number_where_they_are(spark):
+    numbers = [None, 0, 1, 7, 8, 32767, 32768, 32769, 65536, (3 << 33) + 5, 1 << 40]
+    table = spark.createDataFrame([(n, "bits") for n in numbers], "number long, bits string")
+    wanted = spark.createDataFrame([(n,) for n in [None, 0, 8, 8, 9, 32768, (3 << 33) + 5]], "n long")
+    found = where_among(table, "number", wanted)
+    assert found.columns == table.columns
+    assert {r["number"] for r in found.collect()} == {0, 8, 32768, (3 << 33) + 5}
+    assert {r["number"] for r in where_among(table, "number", wanted, among=False).collect()} == {
+        None, 1, 7, 32767, 32769, 65536, 1 << 40}
+
+
+def test_copies_are_dropped_without_shuffling_all_texts(spark):
+    docs = spark.createDataFrame([(i, f"{i % 50} " * 40) for i in range(60)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if all tables were large
+    try:
+        for left in (exact_dedup.drop_copies(docs), near_dedup.drop_near_copies(docs)):
+            assert left.count() == 50
+            above_texts = left._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+            assert "BroadcastHashJoin" in above_texts and "Exchange" not in above_texts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_blocks_with_a_repeated_hash_are_compared(spark):
+    blocks = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("c", 3), ("d", 3)], "block string, hash int")
+    compared = exact_dedup._repeated_blocks(blocks, blocks.select("hash")).collect()
+    assert sorted(r["block"] for r in compared) == ["b", "b", "c", "d"]
+
+
 def _shingles(text, n):
     words = (text or "").lower().split()
     return {tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))} if words else set()
