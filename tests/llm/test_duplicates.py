@@ -174,3 +174,35 @@ def test_long_lines_are_looked_up_with_few_keys(spark):
     nearby = line_dedup._keys(line, -F.col("i"), F.least(F.col("i"), F.col("edits") - F.col("i")))
     assert line_dedup._keys(line, F.lit(0), F.lit(0)).count() == 16
     assert nearby.count() < 100  # of 192 places
+
+
+def test_edited_short_lines_share_two_thirds_of_a_part():
+    def read(line, place, length):
+        start = place if place >= 0 else len(line) + place
+        return line[max(start, 0):max(start + length, 0)]
+
+    def keys(line, thirds):
+        return {(choice, read(line, *one), read(line, *other)) for choice, *places in thirds for one, other in [(places[:2], places[2:])]}
+
+    for low, edits in line_dedup.CHAR_CLASSES.items():
+        if low < line_dedup.LEAST_IN_PARTS:
+            continue
+        filed, around = (line_dedup._thirds(low, edits, looking) for looking in (False, True))
+        for i in range(2000):
+            size = low + i % 10
+            longer = [chr(0x4E00 + k) for k in range(size)]  # all different, so that nothing is shared by chance
+            even = [(k * size + i // 10 % size) // edits % size for k in range(edits)]
+            shorter = list(longer)
+            for at in even if i % 2 else RANDOM.sample(range(size), edits):
+                shorter[at] = RANDOM.choice(["x", "", "", "x" + shorter[at], shorter[at] + "x"])
+            a, b = sorted(("".join(longer), "".join(shorter)), key=len)
+            if len(a) >= low:
+                assert keys(b, filed) & keys(a, around), (a, b)
+
+
+def test_unlike_short_lines_seldom_meet(spark):
+    syllables = ["the ", "an", "in", "er", "on ", "re", "at", "ed ", "nd", "ha", "th", "ou", "is ", "or", "ti", "es "]
+    lines = ["".join(RANDOM.choice(syllables) for _ in range(40))[:80] for _ in range(4000)]  # made up, of few syllables
+    spelled = spark.createDataFrame([(i, False, line, len(line)) for i, line in enumerate(lines)],
+                                    "id long, by_words boolean, spelled string, size int")
+    assert line_dedup._met_lines(spelled).count() < 4000  # of 8 million pairs, 95,000 of which share a ninth of a line
