gazetteer_lookup: split crowded cells without shuffling copies that are dropped

Symptom: naming photos from a dense gazetteer shuffled 681 MB over 0.10 GB of input, and more per GB as the tables grew.
Evidence: each split copied every box into up to 16 smaller cells and shuffled all copies; about nine in ten were dropped right after the join. Points were also looked up twice in cells of the same size.
Fix: the smaller cells are joined to the boxes of the cell they were cut from, and the join keeps only copies that can be the nearest. Points are looked up once for each size of cells.
Effect: at 1 GB of input CPU 1214 -> 934 s, shuffle 11.39 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.58 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 453 MB; at 6 GB of input CPU 6374 -> 4057 s, shuffle 99.29 -> 21.80 GB, spill 0.00 -> 0.00 GB, read 26.67 -> 15.21 GB, longest task 80 -> 21 s, peak JVM execution memory of a task 847 -> 679 MB; with hot keys, at 1 GB of input CPU 1106 -> 1001 s, shuffle 11.39 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 3.72 -> 2.58 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 419 -> 453 MB.

@@ -10,6 +10,8 @@ in a small cell.  Points that occur many times are looked up once.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,27 +47,36 @@ def _split_crowded(filed: DataFrame, found: DataFrame) -> DataFrame:
     farthest = centre_distance(F.when(y - south > north - y, south).otherwise(north),
                                F.when(x - west > east - x, west).otherwise(east), y, x)
     nearest = centre_distance(F.greatest(south, F.least(y, north)), F.greatest(west, F.least(x, east)), y, x)
+    touches = (F.col("min_lon") < east) & (F.col("max_lon") >= west) & (F.col("min_lat") < north) & (F.col("max_lat") >= south)
+    near = F.col("_bound").isNull() | (F.col("_level") > WORLD_LEVEL) | (nearest <= F.col("_bound"))
     levels = [row["_level"] for row in filed.select("_level").distinct().collect()]
     filed, parts = filed.withColumn("_splits", F.lit(0)), []
     for splits in range(MOST_SPLITS + 1):
+        copies = filed
+        if splits:
+            for name in ("_gx", "_gy"):
+                copies = copies.withColumn(name, F.explode(F.array(*(4 * F.col(name) + i for i in range(4)))))
+            copies = copies.where(touches)
         points = _looked_up(found, [(level, splits) for level in levels]).groupBy(*cell).agg(F.count(F.lit(1)).alias("_points"))
-        cells = filed.groupBy(*cell).agg(F.count(F.lit(1)).alias("_boxes"), F.min(F.when(covers, farthest)).alias("_bound")).join(points, cell)
+        cells = copies.groupBy(*cell).agg(F.count(F.lit(1)).alias("_boxes"), F.min(F.when(covers, farthest)).alias("_bound")).join(points, cell)
         crowded = (F.col("_level") <= WORLD_LEVEL) & (F.col("_boxes") > CROWD) & (F.col("_points") > CROWD)
-        near = F.col("_bound").isNull() | (F.col("_level") > WORLD_LEVEL) | (nearest <= F.col("_bound"))
-        kept = staged(filed.join(cells.select(*cell, "_bound", crowded.alias("_crowded")), cell).where(near).drop("_bound"), "filed-places")
-        if splits == MOST_SPLITS or kept.where("_crowded").isEmpty():
+        cells = cells.select(*cell, "_bound", crowded.alias("_crowded"))
+        if splits:
+            # the new cells come to the boxes of the cell they were cut from, so copies that aren't kept are never shuffled
+            cells = cells.withColumns({"_from_x": F.shiftright("_gx", 2), "_from_y": F.shiftright("_gy", 2)})
+            kept = (filed.withColumnsRenamed({"_gx": "_from_x", "_gy": "_from_y"}).join(cells, ["_level", "_from_x", "_from_y"])
+                    .where(touches & near).drop("_from_x", "_from_y"))
+        else:
+            kept = filed.join(cells, cell).where(near)
+        kept = staged(kept.drop("_bound"), "filed-places")
+        levels = [row["_level"] for row in kept.where("_crowded").select("_level").distinct().collect()]
+        if splits == MOST_SPLITS or not levels:
             parts.append(kept.drop("_crowded"))
             break
         parts.append(kept.where("not _crowded").drop("_crowded"))
-        smaller = kept.where("_crowded").drop("_crowded").withColumn("_splits", F.lit(splits + 1))
-        for name in ("_gx", "_gy"):
-            smaller = smaller.withColumn(name, F.explode(F.array(*(4 * F.col(name) + i for i in range(4)))))
-        filed = smaller.where((F.col("min_lon") < east) & (F.col("max_lon") >= west)
-                               & (F.col("min_lat") < north) & (F.col("max_lat") >= south))
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.unionByName(part)
-    return whole
+        filed = kept.where("_crowded").drop("_crowded").withColumn("_splits", F.lit(splits + 1))
+    # a split cell is a whole one of a finer grid, so points are looked up once for each size of cells
+    return reduce(DataFrame.unionByName, parts).withColumns({"_level": F.col("_level") - 2 * F.col("_splits"), "_splits": F.lit(0)})
 
 
 def _looked_up(found: DataFrame, grids: list[tuple[int, int]]) -> DataFrame:

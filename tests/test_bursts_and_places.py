@@ -5,10 +5,12 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagatlas.operators import places
 from tagatlas.operators.bursts import item_bursts
 from tagatlas.operators.places import nearest_place
+from tagatlas.sources.tables import staged
 
 RANDOM = random.Random(6)
 DAY = datetime.date(2010, 1, 1)
@@ -87,3 +89,40 @@ def test_few_boxes_are_left_where_many_overlap(spark):
     for x, y in points:
         nearest = min(boxes, key=lambda box: math.dist(box[1:3], (x, y)))[0]
         assert (x, y, nearest) in pairs
+
+
+def _boxes_in_one_spot(spark, widths):
+    boxes = [(i, x, y, x - w, y - w, x + w, y + w) for i, (x, y, w) in enumerate(
+        (RANDOM.uniform(0.45, 0.55), RANDOM.uniform(0.45, 0.55), RANDOM.choice(widths)) for _ in range(400))]
+    return spark.createDataFrame(boxes, "place_id long, centre_lon double, centre_lat double, min_lon double, min_lat double, "
+                                        "max_lon double, max_lat double")
+
+
+def test_boxes_are_shuffled_before_they_are_copied_into_split_cells(spark, monkeypatch):
+    written, filed = [], []
+    monkeypatch.setattr(places, "staged", lambda df, name: written.append((name, df)) or staged(df, name))
+    split = places._split_crowded
+    monkeypatch.setattr(places, "_split_crowded", lambda *tables: filed.append(split(*tables)) or filed[0])
+    points = [(RANDOM.uniform(0.45, 0.55), RANDOM.uniform(0.45, 0.55)) for _ in range(300)]
+    nearest_place(spark.createDataFrame(points, "longitude double, latitude double"), _boxes_in_one_spot(spark, [0.01, 0.1])).collect()
+    joins = [df._jdf.queryExecution().optimizedPlan() for name, df in written if name == "filed-places"][1:]
+    assert len(joins) > 2
+    for plan in joins:
+        while plan.nodeName() != "Join":
+            plan = plan.children().head()
+        assert "Generate" not in plan.children().head().toString()
+    sizes = [row["_level"] - 2 * row["_splits"] for row in filed[0].select("_level", "_splits").distinct().collect()]
+    assert len(sizes) == len(set(sizes))  # points are looked up once per size of cells
+
+
+def test_places_with_empty_tables_and_missing_values(spark):
+    boxes = _boxes_in_one_spot(spark, [0.1])
+    points = spark.createDataFrame([(1, 0.5, 0.5), (1, 0.5, 0.5), (2, None, 0.5), (3, 0.5, float("nan")), (None, 0.5, 0.5)],
+                                   "n long, longitude double, latitude double")
+    assert nearest_place(points.limit(0), boxes).count() == 0
+    assert [row["place_id"] for row in nearest_place(points, boxes.limit(0)).collect()] == [None] * 5
+    no_corner = boxes.limit(1).withColumn("max_lon", F.lit(None).cast("double")).withColumn("place_id", F.lit(-1).cast("long"))
+    found = nearest_place(points, boxes.unionByName(boxes).unionByName(no_corner)).collect()
+    nearest = min(boxes.collect(), key=lambda b: (math.dist((b["centre_lon"], b["centre_lat"]), (0.5, 0.5)), b["place_id"]))["place_id"]
+    assert sorted((str(row["n"]), row["place_id"]) for row in found) == [
+        ("1", nearest), ("1", nearest), ("2", None), ("3", None), ("None", nearest)]
