@@ -39,3 +39,29 @@ def test_neighbours_across_cell_edges_and_densities(spark):
 def test_fewer_points_than_neighbours_asked_for(spark, places):
     points = [(i, x, y) for i, (x, y) in enumerate(places)]
     assert _found(spark, points, 5) == _all_pairs(points, 5)
+
+
+def _nodes(plan):
+    yield plan
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def test_lists_of_neighbours_are_not_shuffled(spark):
+    points = spark.createDataFrame([(i, i * 0.5, 1.0) for i in range(9)], "photo_id long, longitude double, latitude double")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = nearest_neighbours(points, 5)._jdf.queryExecution().executedPlan().initialPlan()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = [node.output().mkString(",") for node in _nodes(plan) if node.nodeName() == "Exchange"]
+    assert shuffled
+    assert not [columns for columns in shuffled if "nearest" in columns]
+
+
+def test_an_item_without_a_number_is_nobodys_neighbour(spark):
+    points = [(1, 0.0, 0.0), (2, 0.0, 0.0), (3, 4.0, 0.0), (4, -0.0, 3.0)]
+    assert _found(spark, [*points, (None, 0.0, 0.0)], 5) == _all_pairs(points, 5)
+    assert _found(spark, [*points, (None, 1.0, 0.0)], 5) == _all_pairs(points, 5)
