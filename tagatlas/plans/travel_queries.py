photo_visits: shuffle photos once, and only long visits again

Symptom: cutting owners' photos into visits shuffled 138 MB over 0.08 GB of input.
Evidence: photos were shuffled to drop exact repeats, again to put each month in order, and twice more to count each visit's photos. The first two steps ran twice, because the two uses differed in a filter on null keys.
Fix: repeats are passed over where a month's photos are in order, both uses share one shuffle, and visits that end within a month are counted where they are. Only visits that last into another month are brought together.
Effect: at 1 GB of input CPU 352 -> 348 s, shuffle 1.42 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 126 -> 176 MB; at 6 GB of input CPU 1061 -> 868 s, shuffle 8.60 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.00 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 338 -> 339 s, shuffle 1.37 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 126 -> 176 MB.

@@ -134,16 +134,19 @@ def visits(taken: DataFrame, break_days: float = VISIT_BREAK_DAYS, distance_deg:
     visits are carried on to the next, so that an account with very many
     photos is not one task's work.
     """
-    place = F.struct("taken", "photo_id", "longitude", "latitude")
-    photos = taken.select("user_id", F.trunc("taken", "month").alias("month"), place.alias("at")).distinct()
+    # adding zero makes -0.0 a plain 0.0
+    place = F.struct("taken", "photo_id", *((F.col(axis) + F.lit(0.0)).alias(axis) for axis in ("longitude", "latitude")))
+    photos = (taken.select("user_id", F.trunc("taken", "month").alias("month"), place.alias("at"))
+              .where("user_id is not null and month is not null"))
 
     def apart(before: Column, at: Column) -> Column:
         dlat, dlon = at["latitude"] - before["latitude"], at["longitude"] - before["longitude"]
         late = F.unix_micros(at["taken"]) - F.unix_micros(before["taken"]) > round(break_days * 86_400e6)
         return before.isNull() | late | (F.sqrt(dlat * dlat + dlon * dlon) > distance_deg)
     in_month = Window.partitionBy("user_id", "month").orderBy("at")
+    before, at = F.col("before"), F.col("at")
     started = photos.withColumn("before", F.lag("at").over(in_month)).withColumn(
-        "begins", F.when(F.col("before").isNotNull() & apart(F.col("before"), F.col("at")), 1).otherwise(0))
+        "begins", F.when(before.isNotNull() & (before != at) & apart(before, at), 1).otherwise(0))
     numbered = started.withColumn("in_month", F.sum("begins").over(in_month.rowsBetween(Window.unboundedPreceding, 0)))
 
     months = started.groupBy("user_id", "month").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.sum("begins").alias("more"))
@@ -151,10 +154,16 @@ def visits(taken: DataFrame, break_days: float = VISIT_BREAK_DAYS, distance_deg:
     opens = F.when(apart(F.lag("last").over(by_month), F.col("first")), 1).otherwise(0)
     offsets = (months.withColumn("opens", opens).withColumn(
         "until", F.sum(F.col("opens") + F.col("more")).over(by_month.rowsBetween(Window.unboundedPreceding, 0)))
-        .select("user_id", "month", (F.col("until") - F.col("more")).alias("number")))
-    return (numbered.join(offsets, ["user_id", "month"])
-            .groupBy("user_id", (F.col("number") + F.col("in_month")).alias("visit"))
-            .agg(F.min("at").alias("first"), F.max("at.taken").alias("last_taken"), F.countDistinct("at.photo_id").alias("photos"))
+        .select("user_id", "month", "more", (F.col("until") - F.col("more")).alias("number"), (F.col("opens") == 0).alias("goes_on"),
+                (F.lead("opens", 1, 1).over(by_month) == 0).alias("stays_on")))
+    placed = numbered.join(offsets, ["user_id", "month"]).withColumns(
+        {"visit": F.col("number") + F.col("in_month"), "photo_id": F.col("at.photo_id")})
+
+    # a month's photos are together already, so only visits that last into another month have to be brought together
+    longer = (F.col("goes_on") & (F.col("in_month") == 0)) | (F.col("stays_on") & (F.col("in_month") == F.col("more")))
+    stay = [F.min("at").alias("first"), F.max("at.taken").alias("last_taken"), F.countDistinct("photo_id").alias("photos")]
+    within = placed.where(~longer).groupBy("user_id", "month", "visit").agg(*stay).drop("month")
+    return (within.unionByName(placed.where(longer).groupBy("user_id", "visit").agg(*stay))
             .select("user_id", "visit", F.col("first.taken").alias("first_taken"), "last_taken", "photos",
                     "first.longitude", "first.latitude"))
 

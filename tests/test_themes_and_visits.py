@@ -1,7 +1,9 @@
 """Groups of linked tags and owners' visits against plain loops; all rows are made up."""
 
 import datetime
+import math
 import random
+import re
 from itertools import combinations
 
 from tagatlas.operators.graph import linked_groups
@@ -74,3 +76,25 @@ def test_visits_equal_a_plain_loop(spark):
         expected[-1][4].add(photo)
         before = (user, when, x, y)
     assert sorted(map(tuple, visits(taken).collect())) == sorted((u, n, a, b, len(p), x, y) for u, n, a, b, p, x, y in expected)
+
+
+VISIT_INPUT = "user_id string, photo_id long, longitude double, latitude double, taken timestamp"
+
+
+def test_visits_within_a_month_are_not_shuffled_again(spark):
+    plan = visits(spark.createDataFrame([], VISIT_INPUT))._jdf.queryExecution().executedPlan().initialPlan()
+    while plan.nodeName() != "Union":
+        plan = plan.children().head()
+    keys = re.findall(r"hashpartitioning\((.*?), \d+\)", plan.children().head().toString())
+    assert {re.sub(r"#\d+", "", key) for key in keys} == {"user_id, month", "user_id"}
+
+
+def test_visits_with_repeats_and_missing_values(spark):
+    def day(month, number):
+        return datetime.datetime(2010, month, number)
+    rows = [("a", 1, 1.0, 2.0, day(1, 31)), ("a", 1, 1.0, 2.0, day(1, 31)), ("a", 1, 1.0, 2.0, day(2, 2)), ("a", None, None, 2.0, day(2, 3)),
+            ("a", 3, 9.0, 2.0, day(2, 3)), ("b", 7, math.nan, 1.0, day(1, 5)), ("b", 7, math.nan, 1.0, day(1, 5)),
+            ("c", 8, -0.0, 0.0, day(1, 5)), (None, 5, 0.0, 0.0, day(1, 1)), ("d", 9, 1.0, 1.0, None)]
+    found = sorted(tuple(map(str, row)) for row in visits(spark.createDataFrame(rows, VISIT_INPUT)).collect())
+    assert found == [tuple(map(str, row)) for row in [
+        ("a", 1, day(1, 31), day(2, 3), 2, 1.0, 2.0), ("b", 1, day(1, 5), day(1, 5), 1, math.nan, 1.0), ("c", 1, day(1, 5), day(1, 5), 1, 0.0, 0.0)]]
